@@ -1,8 +1,10 @@
-"""Validation of stored ``term<TAB>count`` and one-number lines.
+r"""Validation of stored ``term<TAB>count`` and one-number lines.
 
 A valid count line is a non-empty term without TAB, one TAB, then 1 to 19
 ASCII digits whose value fits a signed 64-bit integer, and nothing else.  A
 valid number line is 1 to 19 ASCII digits that fit a signed 64-bit integer.
+The patterns end in ``\z`` because a Java ``$`` also matches before a final
+CR or LF, which would accept a line with a trailing CR.
 """
 
 from __future__ import annotations
@@ -10,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COUNT_LINE = r"^([^\t]+)\t([0-9]{1,19})$"
-NUMBER_LINE = r"^[0-9]{1,19}$"
+COUNT_LINE = r"^([^\t]+)\t([0-9]{1,19})\z"
+NUMBER_LINE = r"^[0-9]{1,19}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -184,10 +184,14 @@ def term_weights(model: BinaryModel) -> DataFrame:
     )
 
 
-def joined_terms(model: BinaryModel, docs: DataFrame) -> DataFrame:
-    """Document term vectors joined to the model weights (NULL when unseen)."""
+def joined_terms(model: BinaryModel, docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+    """Document term vectors joined to the model weights (NULL when unseen).
+
+    ``terms`` (doc_path, label, term, tf) are used when given; otherwise the
+    vectors are counted from the ``text`` of ``docs``.
+    """
     return join_terms(
-        doc_terms(docs),
+        doc_terms(docs) if terms is None else terms,
         term_weights(model),
         model_rows=model.vocab_size,
         freq_col="n_all",
@@ -195,13 +199,13 @@ def joined_terms(model: BinaryModel, docs: DataFrame) -> DataFrame:
     )
 
 
-def score_parts(model: BinaryModel, docs: DataFrame) -> DataFrame:
+def score_parts(model: BinaryModel, docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """Per document: n_tokens, s (sum of tf*w) and s_masked.
 
-    Every row of ``docs`` appears once, including documents without tokens,
-    which come from a union with zero rows rather than a join.
+    Every row of ``docs`` (doc_path, label) appears once, including documents
+    without tokens, which come from a union with zero rows rather than a join.
     """
-    rows = joined_terms(model, docs).select(
+    rows = joined_terms(model, docs, terms).select(
         "doc_path",
         "label",
         F.col("tf").alias("n_tokens"),
@@ -234,11 +238,15 @@ def predicted_expr(model: BinaryModel, log_odds):
 
 
 def score(
-    model: BinaryModel, docs: DataFrame, mass: str = "tokens", mask_positive_only: bool = False
+    model: BinaryModel,
+    docs: DataFrame,
+    mass: str = "tokens",
+    mask_positive_only: bool = False,
+    terms: DataFrame | None = None,
 ) -> DataFrame:
     """doc_path, label, log_odds, predicted for every row of ``docs``."""
     lo = log_odds_expr(model, mass, mask_positive_only)
-    return score_parts(model, docs).select(
+    return score_parts(model, docs, terms).select(
         "doc_path", "label", lo.alias("log_odds"), predicted_expr(model, lo).alias("predicted")
     )
 

@@ -243,6 +243,153 @@ SELECT doc_path, rank::INTEGER AS rank, term, tf, evidence FROM (
   SELECT *, row_number() OVER (PARTITION BY doc_path ORDER BY abs(evidence) DESC, term ASC) AS rank FROM ev
 ) WHERE rank <= 5"""
 
+# Stored files: validated class counts, class totals, document vectors, listing.
+_STORED = r"""
+count_lines AS (
+  SELECT file_path, line_no, line, split_part(file_path, '/', 2) AS label,
+         regexp_full_match(line, '[^\t]+\t[0-9]{1,19}')
+           AND TRY_CAST(split_part(line, chr(9), 2) AS BIGINT) IS NOT NULL AS ok,
+         split_part(line, chr(9), 1) AS term,
+         TRY_CAST(split_part(line, chr(9), 2) AS BIGINT) AS n
+  FROM model_lines
+  WHERE len(string_split(file_path, '/')) = 3 AND split_part(file_path, '/', 1) = 'output'
+    AND split_part(file_path, '/', 2) NOT IN ('TOTAL', 'test', 'vocabulary')
+),
+count_file_terms AS (
+  SELECT file_path, label, term, min(n) AS n_min, max(n) AS n_max FROM count_lines WHERE ok
+  GROUP BY file_path, label, term
+),
+stored_counts AS (
+  SELECT label, term, sum(n_min)::BIGINT AS n FROM count_file_terms WHERE n_min = n_max GROUP BY label, term
+),
+vec_lines AS (
+  SELECT file_path, line_no, line, split_part(file_path, '/', 3) AS label,
+         split_part(file_path, '/', 4) AS doc_file,
+         regexp_full_match(line, '[^\t]+\t[0-9]{1,19}')
+           AND TRY_CAST(split_part(line, chr(9), 2) AS BIGINT) IS NOT NULL AS ok,
+         split_part(line, chr(9), 1) AS term,
+         TRY_CAST(split_part(line, chr(9), 2) AS BIGINT) AS tf
+  FROM vector_lines
+  WHERE len(string_split(file_path, '/')) = 5 AND split_part(file_path, '/', 1) = 'output'
+    AND split_part(file_path, '/', 2) = 'test'
+),
+vec_file_terms AS (
+  SELECT file_path, label, doc_file, term, min(tf) AS n_min, max(tf) AS n_max FROM vec_lines WHERE ok
+  GROUP BY file_path, label, doc_file, term
+),
+stored_vectors AS (
+  SELECT label, doc_file, term, sum(n_min)::BIGINT AS tf FROM vec_file_terms WHERE n_min = n_max
+  GROUP BY label, doc_file, term
+),
+mass_files AS (
+  SELECT file_path, split_part(file_path, '/', 3) AS label, count(*) AS n_lines,
+         count(*) FILTER (WHERE regexp_full_match(line, '[0-9]{1,19}') AND TRY_CAST(line AS BIGINT) IS NOT NULL) AS n_valid,
+         max(TRY_CAST(line AS BIGINT)) AS value
+  FROM model_lines
+  WHERE len(string_split(file_path, '/')) = 4 AND split_part(file_path, '/', 1) = 'output'
+    AND split_part(file_path, '/', 2) = 'vocabulary' AND split_part(file_path, '/', 3) <> 'TOTAL'
+  GROUP BY file_path, label
+),
+stored_mass AS (
+  SELECT label, sum(value)::BIGINT AS mass, count(*)::BIGINT AS n_files FROM mass_files
+  WHERE n_lines = 1 AND n_valid = 1 GROUP BY label
+),
+listing AS (
+  SELECT doc_path, n_bytes, split_part(doc_path, '/', 2) AS split, split_part(doc_path, '/', 3) AS label
+  FROM file_listing
+  WHERE len(string_split(doc_path, '/')) = 4 AND split_part(doc_path, '/', 1) = 'input'
+    AND NOT (starts_with(split_part(doc_path, '/', 4), '.') OR starts_with(split_part(doc_path, '/', 4), '_'))
+)"""
+
+# The stored two-class model of the default pair, scored on the stored vectors.
+_STORED_PAIR = r"""
+task AS (SELECT positive AS pos, negative AS neg FROM class_pairs ORDER BY task_id LIMIT 1),
+wide AS (
+  SELECT term,
+         sum(CASE WHEN label = task.pos THEN n ELSE 0 END)::BIGINT AS n_pos,
+         sum(CASE WHEN label = task.neg THEN n ELSE 0 END)::BIGINT AS n_neg
+  FROM stored_counts, task WHERE label IN (task.pos, task.neg) GROUP BY term
+),
+stats AS (
+  SELECT
+    (SELECT count(*) FROM listing, task WHERE split = 'train' AND label = task.pos)::DOUBLE AS d_pos,
+    (SELECT count(*) FROM listing, task WHERE split = 'train' AND label = task.neg)::DOUBLE AS d_neg,
+    (SELECT coalesce(sum(n_pos), 0) FROM wide)::DOUBLE AS tok_pos,
+    (SELECT coalesce(sum(n_neg), 0) FROM wide)::DOUBLE AS tok_neg,
+    (SELECT sum(mass) FROM stored_mass, task WHERE label = task.pos)::DOUBLE AS lin_pos,
+    (SELECT sum(mass) FROM stored_mass, task WHERE label = task.neg)::DOUBLE AS lin_neg,
+    (SELECT count(*) FROM wide)::DOUBLE AS v
+),
+vdocs AS (SELECT DISTINCT label, doc_file FROM vec_lines, task WHERE label IN (task.pos, task.neg)),
+parts AS (
+  SELECT d.label, d.doc_file,
+         coalesce(sum(t.tf), 0) AS n_tokens,
+         coalesce(sum(t.tf * (ln(coalesce(w.n_pos, 0) + 1) - ln(coalesce(w.n_neg, 0) + 1))), 0) AS s,
+         coalesce(sum(t.tf * (ln(CASE WHEN coalesce(w.n_neg, 0) > 0 THEN w.n_pos ELSE 0 END + 1)
+                              - ln(coalesce(w.n_neg, 0) + 1))), 0) AS s_masked
+  FROM vdocs d
+  LEFT JOIN stored_vectors t ON t.label = d.label AND t.doc_file = d.doc_file
+  LEFT JOIN wide w ON w.term = t.term
+  GROUP BY d.label, d.doc_file
+)"""
+
+READ_STORED_COUNTS_SQL = _with(_STORED) + "SELECT label, term, n FROM stored_counts"
+
+READ_STORED_VECTORS_SQL = _with(_STORED) + "SELECT label, doc_file, term, tf FROM stored_vectors"
+
+READ_STORED_MASS_SQL = _with(_STORED) + "SELECT label, mass, n_files FROM stored_mass"
+
+LISTING_DOC_COUNTS_SQL = _with(_STORED) + """
+SELECT split, label, count(*)::BIGINT AS n_files, count(*) FILTER (WHERE n_bytes = 0)::BIGINT AS n_zero_byte
+FROM listing GROUP BY split, label"""
+
+EVALUATE_STORED_MODEL_SQL = _with(_STORED, _STORED_PAIR, """
+predictions AS (
+  SELECT p.label,
+         CASE WHEN ln(d_pos / d_neg) + s - n_tokens * (ln(tok_pos + v) - ln(tok_neg + v)) >= -1e-9
+              THEN task.pos ELSE task.neg END AS predicted
+  FROM parts p, stats, task
+)""") + _METRICS
+
+EVALUATE_STORED_MODEL_COMPAT_SQL = _with(_STORED, _STORED_PAIR, """
+predictions AS (
+  SELECT p.label,
+         CASE WHEN ln(d_pos / d_neg) + s_masked - n_tokens * (ln(lin_pos + v) - ln(lin_neg + v)) >= -1e-9
+              THEN task.pos ELSE task.neg END AS predicted
+  FROM parts p, stats, task
+)""") + _METRICS
+
+SCORE_WITH_STORED_MODEL_SQL = _with(_CORPUS, _STORED, r"""
+task AS (SELECT positive AS pos, negative AS neg FROM class_pairs ORDER BY task_id LIMIT 1),
+wide AS (
+  SELECT term,
+         sum(CASE WHEN label = task.pos THEN n ELSE 0 END)::BIGINT AS n_pos,
+         sum(CASE WHEN label = task.neg THEN n ELSE 0 END)::BIGINT AS n_neg
+  FROM stored_counts, task WHERE label IN (task.pos, task.neg) GROUP BY term
+),
+stats AS (
+  SELECT
+    (SELECT count(*) FROM listing, task WHERE split = 'train' AND label = task.pos)::DOUBLE AS d_pos,
+    (SELECT count(*) FROM listing, task WHERE split = 'train' AND label = task.neg)::DOUBLE AS d_neg,
+    (SELECT coalesce(sum(n_pos), 0) FROM wide)::DOUBLE AS tok_pos,
+    (SELECT coalesce(sum(n_neg), 0) FROM wide)::DOUBLE AS tok_neg,
+    (SELECT count(*) FROM wide)::DOUBLE AS v
+),
+test AS (SELECT d.* FROM docs d, task WHERE d.split = 'test' AND d.label IN (task.pos, task.neg)),
+doc_terms AS (
+  SELECT doc_path, term, count(*) AS tf FROM (SELECT doc_path, unnest(toks) AS term FROM test)
+  GROUP BY doc_path, term
+),
+parts AS (
+  SELECT t.doc_path, t.label, coalesce(sum(dt.tf), 0) AS n_tokens,
+         coalesce(sum(dt.tf * (ln(coalesce(w.n_pos, 0) + 1) - ln(coalesce(w.n_neg, 0) + 1))), 0) AS s
+  FROM test t LEFT JOIN doc_terms dt ON dt.doc_path = t.doc_path LEFT JOIN wide w ON w.term = dt.term
+  GROUP BY t.doc_path, t.label
+)""") + """
+SELECT doc_path, label, log_odds, CASE WHEN log_odds >= -1e-9 THEN task.pos ELSE task.neg END AS predicted
+FROM (SELECT doc_path, label, ln(d_pos / d_neg) + s - n_tokens * (ln(tok_pos + v) - ln(tok_neg + v)) AS log_odds
+      FROM parts, stats), task"""
+
 # Name of each job and its reference SQL.
 BY_JOB = {
     "corpus_scan": CORPUS_SCAN_SQL,
@@ -271,4 +418,11 @@ BY_JOB = {
     "oov_rates": OOV_RATES_SQL,
     "most_indicative_terms": MOST_INDICATIVE_TERMS_SQL,
     "prediction_explanations": PREDICTION_EXPLANATIONS_SQL,
+    "read_stored_counts": READ_STORED_COUNTS_SQL,
+    "read_stored_vectors": READ_STORED_VECTORS_SQL,
+    "read_stored_mass": READ_STORED_MASS_SQL,
+    "listing_doc_counts": LISTING_DOC_COUNTS_SQL,
+    "evaluate_stored_model": EVALUATE_STORED_MODEL_SQL,
+    "evaluate_stored_model_compat": EVALUATE_STORED_MODEL_COMPAT_SQL,
+    "score_with_stored_model": SCORE_WITH_STORED_MODEL_SQL,
 }
