@@ -390,6 +390,185 @@ SELECT doc_path, label, log_odds, CASE WHEN log_odds >= -1e-9 THEN task.pos ELSE
 FROM (SELECT doc_path, label, ln(d_pos / d_neg) + s - n_tokens * (ln(tok_pos + v) - ln(tok_neg + v)) AS log_odds
       FROM parts, stats), task"""
 
+# Every class with training documents, and per-document per-class sums.
+_CLASSES = r"""
+train_all AS (SELECT * FROM docs WHERE split = 'train'),
+test_all AS (SELECT * FROM docs WHERE split = 'test'),
+ct_all AS (
+  SELECT label, term, count(*)::BIGINT AS n FROM (SELECT label, unnest(toks) AS term FROM train_all)
+  GROUP BY label, term
+),
+cls AS (SELECT label, count(*)::DOUBLE AS d FROM train_all GROUP BY label),
+ctok AS (SELECT label, sum(n)::DOUBLE AS ntok, count(*)::DOUBLE AS nterms FROM ct_all GROUP BY label),
+dt_all AS (
+  SELECT doc_path, term, count(*)::BIGINT AS tf FROM (SELECT doc_path, unnest(toks) AS term FROM test_all)
+  GROUP BY doc_path, term
+),
+doc_s AS (
+  SELECT dt.doc_path, ct.label AS cls, sum(dt.tf * ln(ct.n + 1)) AS s
+  FROM dt_all dt JOIN ct_all ct ON ct.term = dt.term GROUP BY dt.doc_path, ct.label
+)"""
+
+_MULTI = r"""
+mscores AS (
+  SELECT t.doc_path, t.label, c.label AS cls,
+         ln(c.d / (SELECT sum(d) FROM cls)) + coalesce(s.s, 0)
+           - len(t.toks) * ln(coalesce(k.ntok, 0) + (SELECT count(DISTINCT term) FROM ct_all)) AS score
+  FROM test_all t CROSS JOIN cls c
+  LEFT JOIN ctok k ON k.label = c.label
+  LEFT JOIN doc_s s ON s.doc_path = t.doc_path AND s.cls = c.label
+),
+mbest AS (SELECT doc_path, label, max(score) AS best FROM mscores GROUP BY doc_path, label),
+mpred AS (
+  SELECT b.doc_path, b.label, min(m.cls) AS predicted, b.best AS score
+  FROM mbest b JOIN mscores m ON m.doc_path = b.doc_path AND m.score >= b.best - 1e-9
+  GROUP BY b.doc_path, b.label, b.best
+)"""
+
+# Scores of arbitrary (key, pos, neg) tasks over the classes, from the per-class sums.
+_TASK_SCORES = r"""
+pair_v AS (
+  SELECT t.key, count(DISTINCT ct.term)::DOUBLE AS v
+  FROM tasks t JOIN ct_all ct ON ct.label IN (t.pos, t.neg) GROUP BY t.key
+),
+runnable AS (
+  SELECT t.key FROM tasks t
+  WHERE t.pos <> t.neg AND t.pos IN (SELECT label FROM cls) AND t.neg IN (SELECT label FROM cls)
+    AND (SELECT v FROM pair_v WHERE pair_v.key = t.key) > 0
+),
+tpred AS (
+  SELECT t.key, d.label,
+         CASE WHEN ln(cp.d / cn.d) + coalesce(sp.s, 0) - coalesce(sn.s, 0)
+                   - len(d.toks) * (ln(coalesce(kp.ntok, 0) + pv.v) - ln(coalesce(kn.ntok, 0) + pv.v)) >= -1e-9
+              THEN t.pos ELSE t.neg END AS predicted
+  FROM tasks t
+  JOIN runnable r ON r.key = t.key
+  JOIN pair_v pv ON pv.key = t.key
+  JOIN test_all d ON d.label IN (t.pos, t.neg)
+  JOIN cls cp ON cp.label = t.pos JOIN cls cn ON cn.label = t.neg
+  LEFT JOIN ctok kp ON kp.label = t.pos LEFT JOIN ctok kn ON kn.label = t.neg
+  LEFT JOIN doc_s sp ON sp.doc_path = d.doc_path AND sp.cls = t.pos
+  LEFT JOIN doc_s sn ON sn.doc_path = d.doc_path AND sn.cls = t.neg
+),
+tcounts AS (
+  SELECT t.key, t.pos, t.neg,
+         CASE WHEN t.key IN (SELECT key FROM runnable) THEN
+           (SELECT count(*) FROM tpred p WHERE p.key = t.key AND p.label = t.pos AND p.predicted = t.pos) END::BIGINT AS tp,
+         CASE WHEN t.key IN (SELECT key FROM runnable) THEN
+           (SELECT count(*) FROM tpred p WHERE p.key = t.key AND p.label = t.neg AND p.predicted = t.pos) END::BIGINT AS fp,
+         CASE WHEN t.key IN (SELECT key FROM runnable) THEN
+           (SELECT count(*) FROM tpred p WHERE p.key = t.key AND p.label = t.neg AND p.predicted = t.neg) END::BIGINT AS tn,
+         CASE WHEN t.key IN (SELECT key FROM runnable) THEN
+           (SELECT count(*) FROM tpred p WHERE p.key = t.key AND p.label = t.pos AND p.predicted = t.neg) END::BIGINT AS fn
+  FROM tasks t
+)"""
+
+_RATIOS = """
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+       CASE WHEN tp + fp > 0 AND tp + fn > 0 AND tp > 0
+            THEN 2 * (tp / (tp + fp)) * (tp / (tp + fn)) / ((tp / (tp + fp)) + (tp / (tp + fn))) END AS f1"""
+
+_ACCURACY = """,
+       CASE WHEN tp + fp + tn + fn > 0 THEN (tp + tn) / (tp + fp + tn + fn) END AS accuracy"""
+
+MULTICLASS_PREDICT_SQL = _with(_CORPUS, _CLASSES, _MULTI) + "SELECT doc_path, label, predicted, score FROM mpred"
+
+MULTICLASS_CONFUSION_SQL = _with(_CORPUS, _CLASSES, _MULTI) + """
+SELECT label, predicted, count(*)::BIGINT AS n_docs FROM mpred GROUP BY label, predicted"""
+
+ONE_VS_REST_METRICS_SQL = _with(_CORPUS, _CLASSES, _MULTI, """
+ovr AS (
+  SELECT c.cls AS label,
+         (SELECT count(*) FROM mpred WHERE label = c.cls AND predicted = c.cls)::BIGINT AS tp,
+         (SELECT count(*) FROM mpred WHERE label <> c.cls AND predicted = c.cls)::BIGINT AS fp,
+         (SELECT count(*) FROM mpred WHERE label = c.cls AND predicted <> c.cls)::BIGINT AS fn,
+         (SELECT count(*) FROM mpred WHERE label <> c.cls AND predicted <> c.cls)::BIGINT AS tn
+  FROM (SELECT label AS cls FROM mpred UNION SELECT predicted FROM mpred) c
+)""") + "SELECT label, tp, fp, fn, tn," + _RATIOS + " FROM ovr"
+
+EVALUATE_ALL_PAIRS_SQL = _with(_CORPUS, _CLASSES, """
+tasks AS (SELECT task_id AS key, positive AS pos, negative AS neg FROM class_pairs)""", _TASK_SCORES) + """
+SELECT key AS task_id, pos AS positive, neg AS negative, tp, fp, tn, fn,""" + _RATIOS + _ACCURACY + " FROM tcounts"
+
+ALL_CLASS_PAIRS_F1_SQL = _with(_CORPUS, _CLASSES, """
+tasks AS (
+  SELECT row_number() OVER (ORDER BY a.label, b.label) AS key, a.label AS pos, b.label AS neg
+  FROM cls a JOIN cls b ON a.label < b.label
+)""", _TASK_SCORES) + """
+SELECT pos AS positive, neg AS negative, tp, fp, tn, fn,""" + _RATIOS + " FROM tcounts"
+
+CROSS_VALIDATED_METRICS_SQL = _with(_CORPUS, r"""
+task AS (SELECT positive AS pos, negative AS neg FROM class_pairs ORDER BY task_id LIMIT 1),
+pd AS (
+  SELECT d.*, ((row_number() OVER (ORDER BY d.doc_path) - 1) % 5)::INTEGER AS fold
+  FROM docs d, task WHERE d.label IN (task.pos, task.neg)
+),
+folds AS (SELECT range::INTEGER AS k FROM range(5)),
+fct AS (
+  SELECT fold, label, term, count(*)::BIGINT AS n FROM (SELECT fold, label, unnest(toks) AS term FROM pd)
+  GROUP BY fold, label, term
+),
+wide AS (
+  SELECT f.k, c.term,
+         sum(CASE WHEN c.label = task.pos THEN c.n ELSE 0 END) AS n_pos,
+         sum(CASE WHEN c.label = task.neg THEN c.n ELSE 0 END) AS n_neg
+  FROM folds f JOIN fct c ON c.fold <> f.k, task GROUP BY f.k, c.term
+),
+st AS (
+  SELECT f.k,
+         (SELECT count(*) FROM pd, task WHERE pd.fold <> f.k AND pd.label = task.pos)::DOUBLE AS d_pos,
+         (SELECT count(*) FROM pd, task WHERE pd.fold <> f.k AND pd.label = task.neg)::DOUBLE AS d_neg,
+         (SELECT count(*) FROM wide w WHERE w.k = f.k)::DOUBLE AS v,
+         (SELECT coalesce(sum(n_pos), 0) FROM wide w WHERE w.k = f.k)::DOUBLE AS tok_pos,
+         (SELECT coalesce(sum(n_neg), 0) FROM wide w WHERE w.k = f.k)::DOUBLE AS tok_neg
+  FROM folds f
+),
+dt AS (
+  SELECT doc_path, term, count(*)::BIGINT AS tf FROM (SELECT doc_path, unnest(toks) AS term FROM pd)
+  GROUP BY doc_path, term
+),
+parts AS (
+  SELECT p.doc_path, p.fold, p.label, coalesce(sum(dt.tf), 0) AS n_tokens,
+         coalesce(sum(dt.tf * (ln(coalesce(w.n_pos, 0) + 1) - ln(coalesce(w.n_neg, 0) + 1))), 0) AS s
+  FROM pd p LEFT JOIN dt ON dt.doc_path = p.doc_path LEFT JOIN wide w ON w.k = p.fold AND w.term = dt.term
+  GROUP BY p.doc_path, p.fold, p.label
+),
+pred AS (
+  SELECT parts.fold, parts.label,
+         CASE WHEN ln(d_pos / d_neg) + s - n_tokens * (ln(tok_pos + v) - ln(tok_neg + v)) >= -1e-9
+              THEN task.pos ELSE task.neg END AS predicted
+  FROM parts JOIN st ON st.k = parts.fold, task
+  WHERE st.d_pos > 0 AND st.d_neg > 0 AND st.v > 0
+),
+fc AS (
+  SELECT st.k AS fold,
+         CASE WHEN d_pos > 0 AND d_neg > 0 AND v > 0 THEN
+           (SELECT count(*) FROM pred, task WHERE pred.fold = st.k AND label = task.pos AND predicted = task.pos) END::BIGINT AS tp,
+         CASE WHEN d_pos > 0 AND d_neg > 0 AND v > 0 THEN
+           (SELECT count(*) FROM pred, task WHERE pred.fold = st.k AND label = task.neg AND predicted = task.pos) END::BIGINT AS fp,
+         CASE WHEN d_pos > 0 AND d_neg > 0 AND v > 0 THEN
+           (SELECT count(*) FROM pred, task WHERE pred.fold = st.k AND label = task.neg AND predicted = task.neg) END::BIGINT AS tn,
+         CASE WHEN d_pos > 0 AND d_neg > 0 AND v > 0 THEN
+           (SELECT count(*) FROM pred, task WHERE pred.fold = st.k AND label = task.pos AND predicted = task.neg) END::BIGINT AS fn
+  FROM st
+)""") + "SELECT fold, tp, fp, tn, fn," + _RATIOS + _ACCURACY + " FROM fc"
+
+VALIDATE_CLASS_PAIRS_SQL = _with(_CORPUS, _STORED) + """
+SELECT t.task_id,
+       (SELECT count(*) FROM docs WHERE split = 'train' AND label = t.positive)::BIGINT AS n_train_pos,
+       (SELECT count(*) FROM docs WHERE split = 'train' AND label = t.negative)::BIGINT AS n_train_neg,
+       (SELECT count(*) FROM docs WHERE split = 'test' AND label = t.positive)::BIGINT AS n_test_pos,
+       (SELECT count(*) FROM docs WHERE split = 'test' AND label = t.negative)::BIGINT AS n_test_neg,
+       (t.positive IN (SELECT label FROM stored_counts) AND t.negative IN (SELECT label FROM stored_counts))
+         AS has_stored_model,
+       (SELECT min(o.task_id) FROM class_pairs o
+        WHERE o.positive = t.positive AND o.negative = t.negative AND o.task_id < t.task_id) AS repeat_of,
+       (t.positive <> t.negative
+        AND (SELECT count(*) FROM docs WHERE split = 'train' AND label = t.positive) >= 1
+        AND (SELECT count(*) FROM docs WHERE split = 'train' AND label = t.negative) >= 1) AS runnable
+FROM class_pairs t"""
+
 # Name of each job and its reference SQL.
 BY_JOB = {
     "corpus_scan": CORPUS_SCAN_SQL,
@@ -425,4 +604,11 @@ BY_JOB = {
     "evaluate_stored_model": EVALUATE_STORED_MODEL_SQL,
     "evaluate_stored_model_compat": EVALUATE_STORED_MODEL_COMPAT_SQL,
     "score_with_stored_model": SCORE_WITH_STORED_MODEL_SQL,
+    "multiclass_predict": MULTICLASS_PREDICT_SQL,
+    "multiclass_confusion": MULTICLASS_CONFUSION_SQL,
+    "one_vs_rest_metrics": ONE_VS_REST_METRICS_SQL,
+    "evaluate_all_pairs": EVALUATE_ALL_PAIRS_SQL,
+    "all_class_pairs_f1": ALL_CLASS_PAIRS_F1_SQL,
+    "cross_validated_metrics": CROSS_VALIDATED_METRICS_SQL,
+    "validate_class_pairs": VALIDATE_CLASS_PAIRS_SQL,
 }

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from doclabel.plans import corpus_jobs, pair_jobs, reference_sql, stored_jobs
+from doclabel.plans import corpus_jobs, multi_jobs, pair_jobs, reference_sql, stored_jobs
 from tests.oracle import assert_same_rows, duck_rows
 
-MODULES = [corpus_jobs, pair_jobs, stored_jobs]
+MODULES = [corpus_jobs, pair_jobs, stored_jobs, multi_jobs]
 
 
 def job(name):
