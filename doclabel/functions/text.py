@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Characters that separate tokens: space, tab, LF, CR, form feed (Java regex).
 TOKEN_SEPARATORS = r"[ \t\n\r\f]+"
+# One character that belongs to a token (Java regex).
+TOKEN_CHAR = r"[^ \t\n\r\f]"
 # One line with its terminator, or a final unterminated run (Java regex).
 LINE_PATTERN = r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+"
 # A line terminator at the end of a matched line.

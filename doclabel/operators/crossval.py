@@ -2,9 +2,7 @@
 
 Documents are put in folds by their rank in ascending byte order of path:
 the document at 0-based position ``i`` is in fold ``i mod k``.  The rank is
-computed without a single-partition window: paths are range-partitioned and
-sorted, each row gets its partition id and position, and per-partition
-counts (one number per partition) turn into offsets.
+computed without a single-partition window (see :mod:`doclabel.operators.ranking`).
 
 Term counts are collected once per (term, fold, class).  For fold ``f`` the
 training count of a term is its total minus its count in fold ``f``, so all
@@ -21,35 +19,13 @@ from pyspark.sql import functions as F
 from doclabel.functions.ratios import quality_columns
 from doclabel.operators.documents import document_tokens
 from doclabel.operators.model import TIE_TOLERANCE
+from doclabel.operators.ranking import positions
 from doclabel.operators.term_join import join_terms
 
-_ROW_BITS = 33
-
-
 def assign_folds(docs: DataFrame, k: int, path: str, partitions: int) -> DataFrame:
     """doc_path and fold of every document; the ranking is written to ``path``."""
-    spark = docs.sparkSession
-    (
-        docs.select("doc_path")
-        .repartitionByRange(partitions, "doc_path")
-        .sortWithinPartitions("doc_path")
-        .select(
-            "doc_path",
-            F.spark_partition_id().alias("_pid"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
-    ranked = spark.read.parquet(path)
-    sizes = sorted((r["_pid"], r["n"]) for r in ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, start = [], 0
-    for pid, n in sizes:
-        offsets.append((pid, start))
-        start += n
-    offset = F.create_map(*[x for pid, off in offsets for x in (F.lit(pid), F.lit(off).cast("long"))])
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _ROW_BITS)
-    return ranked.select("doc_path", ((offset[F.col("_pid")] + local) % k).cast("int").alias("fold"))
+    ranked = positions(docs.select("doc_path"), [], ["doc_path"], path, partitions)
+    return ranked.select("doc_path", (F.col("_pos") % k).cast("int").alias("fold"))
 
 
 def _fold_cols(prefix: str, k: int) -> list[str]:

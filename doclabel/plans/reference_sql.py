@@ -569,6 +569,146 @@ SELECT t.task_id,
         AND (SELECT count(*) FROM docs WHERE split = 'train' AND label = t.negative) >= 1) AS runnable
 FROM class_pairs t"""
 
+DUPLICATE_DOCUMENTS_SQL = _with(_CORPUS) + """
+SELECT min(doc_path) AS first_path, count(*)::BIGINT AS n_docs, count(DISTINCT label)::BIGINT AS n_labels,
+       count(DISTINCT split)::BIGINT AS n_splits
+FROM docs WHERE len(toks) > 0 GROUP BY text HAVING count(*) >= 2"""
+
+SPLIT_LEAKAGE_SQL = _with(_CORPUS) + """
+SELECT t.doc_path, t.label, count(*)::BIGINT AS n_train_copies,
+       count(*) FILTER (WHERE r.label <> t.label)::BIGINT AS n_other_label
+FROM docs t JOIN docs r ON r.text = t.text AND r.split = 'train' AND len(r.toks) > 0
+WHERE t.split = 'test' AND len(t.toks) > 0
+GROUP BY t.doc_path, t.label"""
+
+CORPUS_QUALITY_REPORT_SQL = r"""
+WITH rd AS (SELECT DISTINCT read_id, doc_path, split, label, body, modified_at, ingested_at FROM wire_docs),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_path
+                                 ORDER BY modified_at DESC, ingested_at DESC, read_id DESC) AS rn FROM rd
+  ) WHERE rn = 1
+),
+per_path AS (SELECT doc_path, count(*) AS k FROM rd GROUP BY doc_path)
+SELECT f.split, f.label,
+       (SELECT count(*) FROM wire_docs w WHERE w.split = f.split AND w.label = f.label)::BIGINT AS n_rows,
+       (SELECT count(*) FROM rd WHERE rd.split = f.split AND rd.label = f.label)::BIGINT AS n_reads,
+       (SELECT count(*) FROM newest n WHERE n.split = f.split AND n.label = f.label)::BIGINT AS n_paths,
+       (SELECT count(*) FROM newest n JOIN per_path p USING (doc_path)
+        WHERE n.split = f.split AND n.label = f.label AND p.k >= 2)::BIGINT AS n_versioned,
+       (SELECT count(*) FROM rd WHERE rd.split = f.split AND rd.label = f.label
+          AND ingested_at > modified_at + INTERVAL 24 HOURS)::BIGINT AS n_late,
+       (SELECT count(*) FROM newest n WHERE n.split = f.split AND n.label = f.label AND body IS NULL)::BIGINT
+         AS n_null_body,
+       (SELECT count(*) FROM newest n WHERE n.split = f.split AND n.label = f.label AND body IS NOT NULL
+          AND len(list_filter(regexp_split_to_array(body, '[ \t\n\r\f]+'), lambda x: x <> '')) = 0)::BIGINT
+         AS n_no_tokens
+FROM (SELECT DISTINCT split, label FROM wire_docs) f"""
+
+LISTING_RECONCILIATION_SQL = r"""
+WITH l AS (
+  SELECT doc_path, n_bytes FROM file_listing
+  WHERE NOT (starts_with(regexp_extract(doc_path, '[^/]*$'), '.') OR starts_with(regexp_extract(doc_path, '[^/]*$'), '_'))
+),
+r AS (
+  SELECT doc_path, n_bytes FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_path
+                                 ORDER BY modified_at DESC, ingested_at DESC, read_id DESC) AS rn
+    FROM wire_docs
+    WHERE NOT (starts_with(regexp_extract(doc_path, '[^/]*$'), '.') OR starts_with(regexp_extract(doc_path, '[^/]*$'), '_'))
+  ) WHERE rn = 1
+)
+SELECT coalesce(l.doc_path, r.doc_path) AS doc_path, l.n_bytes AS listed_bytes, r.n_bytes AS read_bytes
+FROM l FULL OUTER JOIN r ON l.doc_path = r.doc_path
+WHERE l.n_bytes IS NULL OR r.n_bytes IS NULL OR l.n_bytes <> r.n_bytes"""
+
+SCORE_NEW_DOCUMENTS_SQL = _with(_CORPUS, _PAIR, r"""
+unsorted AS (
+  SELECT doc_path, label, list_filter(regexp_split_to_array(coalesce(body, ''), '[ \t\n\r\f]+'), lambda x: x <> '') AS toks
+  FROM (
+    SELECT *, regexp_extract(doc_path, '[^/]*$') AS fname,
+           row_number() OVER (PARTITION BY doc_path ORDER BY modified_at DESC, ingested_at DESC, read_id DESC) AS rn
+    FROM wire_docs WHERE split NOT IN ('train', 'test')
+  ) WHERE rn = 1 AND NOT (starts_with(fname, '.') OR starts_with(fname, '_'))
+),
+udt AS (
+  SELECT doc_path, term, count(*) AS tf FROM (SELECT doc_path, unnest(toks) AS term FROM unsorted)
+  GROUP BY doc_path, term
+),
+uparts AS (
+  SELECT u.doc_path, u.label, coalesce(sum(d.tf), 0) AS n_tokens,
+         coalesce(sum(d.tf * (ln(coalesce(w.n_pos, 0) + 1) - ln(coalesce(w.n_neg, 0) + 1))), 0) AS s
+  FROM unsorted u LEFT JOIN udt d ON d.doc_path = u.doc_path LEFT JOIN wide w ON w.term = d.term
+  GROUP BY u.doc_path, u.label
+)""") + """
+SELECT doc_path, label, log_odds, CASE WHEN log_odds >= -1e-9 THEN task.pos ELSE task.neg END AS predicted
+FROM (SELECT doc_path, label, ln(d_pos / d_neg) + s - n_tokens * (ln(tok_pos + v) - ln(tok_neg + v)) AS log_odds
+      FROM uparts, stats), task"""
+
+EXPORT_COUNTS_TSV_SQL = _with(_CORPUS, _PAIR) + """
+SELECT label, row_number() OVER (PARTITION BY label ORDER BY term)::BIGINT AS line_no,
+       term || chr(9) || n::VARCHAR AS line
+FROM class_terms"""
+
+EXPORT_REFERENCE_LAYOUT_SQL = _with(_CORPUS, _PAIR, r"""
+layout AS (
+  SELECT 'output/' || label || '/part-r-00000' AS file_path, term AS k, term || chr(9) || n::VARCHAR AS line
+  FROM class_terms
+  UNION ALL
+  SELECT 'output/TOTAL/part-r-00000', term, term || chr(9) || (n_pos + n_neg)::VARCHAR FROM wide
+  UNION ALL
+  SELECT 'output/vocabulary/' || task.pos || '/part-r-00000', '', lin_pos::BIGINT::VARCHAR FROM task, stats
+  UNION ALL
+  SELECT 'output/vocabulary/' || task.neg || '/part-r-00000', '', lin_neg::BIGINT::VARCHAR FROM task, stats
+  UNION ALL
+  SELECT 'output/vocabulary/TOTAL/part-r-00000', '', v::BIGINT::VARCHAR FROM stats
+  UNION ALL
+  SELECT 'output/test/' || t.label || '/' || t.file_name || '/part-r-00000', dt.term, dt.term || chr(9) || dt.tf::VARCHAR
+  FROM doc_terms dt JOIN test t ON t.doc_path = dt.doc_path
+)""") + """
+SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY k)::BIGINT AS line_no, line FROM layout"""
+
+# Quarantined stored lines without the free-text reason.
+QUARANTINED_LINES_SQL = r"""
+WITH kinds AS (
+  SELECT file_path, line_no, line,
+         CASE WHEN len(string_split(file_path, '/')) = 3 AND split_part(file_path, '/', 1) = 'output'
+                   AND split_part(file_path, '/', 2) NOT IN ('test', 'vocabulary') THEN 'count'
+              WHEN len(string_split(file_path, '/')) = 4 AND split_part(file_path, '/', 1) = 'output'
+                   AND split_part(file_path, '/', 2) = 'vocabulary' THEN 'mass'
+              ELSE 'other' END AS kind
+  FROM model_lines
+  UNION ALL
+  SELECT file_path, line_no, line, 'count' FROM vector_lines
+),
+parsed AS (
+  SELECT *, kind = 'count' AND regexp_full_match(line, '[^\t]+\t[0-9]{1,19}')
+              AND TRY_CAST(split_part(line, chr(9), 2) AS BIGINT) IS NOT NULL AS ok_count,
+         split_part(line, chr(9), 1) AS term, TRY_CAST(split_part(line, chr(9), 2) AS BIGINT) AS n
+  FROM kinds
+),
+conflicts AS (SELECT file_path, term FROM parsed WHERE ok_count GROUP BY file_path, term HAVING min(n) <> max(n))
+SELECT file_path, line_no::INTEGER AS line_no, line FROM parsed
+WHERE (kind = 'count' AND NOT ok_count)
+   OR (kind = 'mass' AND NOT (regexp_full_match(line, '[0-9]{1,19}') AND TRY_CAST(line AS BIGINT) IS NOT NULL))
+   OR kind = 'other'
+UNION ALL
+SELECT p.file_path, p.line_no::INTEGER, p.line FROM parsed p JOIN conflicts c USING (file_path, term) WHERE p.ok_count"""
+
+STORED_MODEL_PROFILE_SQL = _with(_STORED) + """
+SELECT l.label,
+       (SELECT count(DISTINCT file_path) FROM count_lines c WHERE c.label = l.label)::BIGINT AS n_files,
+       (SELECT count(*) FROM stored_counts s WHERE s.label = l.label)::BIGINT AS n_terms,
+       (SELECT coalesce(sum(n), 0) FROM stored_counts s WHERE s.label = l.label)::BIGINT AS n_tokens,
+       (SELECT mass FROM stored_mass m WHERE m.label = l.label) AS mass,
+       ((SELECT count(*) FROM count_lines c WHERE c.label = l.label AND NOT c.ok)
+        + (SELECT count(*) FROM count_lines c JOIN count_file_terms f USING (file_path, term)
+           WHERE c.label = l.label AND c.ok AND f.n_min <> f.n_max))::BIGINT AS n_bad_lines,
+       (SELECT coalesce(sum(k - 1), 0) FROM (
+          SELECT file_path, line, count(*) AS k FROM count_lines c WHERE c.label = l.label AND c.ok
+          GROUP BY file_path, line))::BIGINT AS n_repeated_lines
+FROM (SELECT label FROM count_lines UNION SELECT label FROM mass_files) l"""
+
 # Name of each job and its reference SQL.
 BY_JOB = {
     "corpus_scan": CORPUS_SCAN_SQL,
@@ -611,4 +751,14 @@ BY_JOB = {
     "all_class_pairs_f1": ALL_CLASS_PAIRS_F1_SQL,
     "cross_validated_metrics": CROSS_VALIDATED_METRICS_SQL,
     "validate_class_pairs": VALIDATE_CLASS_PAIRS_SQL,
+    "duplicate_documents": DUPLICATE_DOCUMENTS_SQL,
+    "split_leakage": SPLIT_LEAKAGE_SQL,
+    "corpus_quality_report": CORPUS_QUALITY_REPORT_SQL,
+    "listing_reconciliation": LISTING_RECONCILIATION_SQL,
+    "upsert_corpus_versions": CORPUS_SCAN_SQL,
+    "merge_model_counts": CLASS_TERM_COUNTS_ALL_SQL,
+    "score_new_documents": SCORE_NEW_DOCUMENTS_SQL,
+    "export_counts_tsv": EXPORT_COUNTS_TSV_SQL,
+    "export_reference_layout": EXPORT_REFERENCE_LAYOUT_SQL,
+    "stored_model_profile": STORED_MODEL_PROFILE_SQL,
 }

@@ -1,0 +1,87 @@
+"""An append-only log of document versions, merged by path when read.
+
+Each batch of reads is reduced to the newest version per path within the
+batch and written once to its own folder ``<root>/<batch_key>-<id>``.  A batch
+whose folder is already complete (has ``_SUCCESS``) is skipped, so rerunning a
+batch changes nothing, and a folder left half-written by a stopped run is
+ignored and written again under a new id.  The current table is the newest
+version of every path over all complete batches: because "newest wins" is
+order-independent, batches may arrive in any order, and an older version
+arriving late never replaces a newer one.
+
+Nothing is overwritten or deleted, so a stop at any point loses no data.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from doclabel.functions.text import file_name
+from doclabel.sources.corpus import CORPUS_COLUMNS, newest_reads, visible_reads
+
+VERSION_COLUMNS = ["doc_path", "split", "label", "body", "modified_at", "ingested_at", "read_id"]
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def complete_batches(spark: SparkSession, root: str) -> dict[str, str]:
+    """batch key -> folder of every complete batch under ``root``."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return {}
+    out: dict[str, str] = {}
+    for status in fs.listStatus(p):
+        if not status.isDirectory():
+            continue
+        name = status.getPath().getName()
+        key = name.rsplit("-", 1)[0]
+        success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if key not in out and fs.exists(success):
+            out[key] = status.getPath().toString()
+    return out
+
+
+def batch_versions(reads: DataFrame) -> DataFrame:
+    """Newest visible train/test version of each path within ``reads``."""
+    return newest_reads(visible_reads(reads), VERSION_COLUMNS)
+
+
+def append_batch(reads: DataFrame, root: str, batch_key: str) -> bool:
+    """Write the batch's versions under ``root`` once; False when already applied."""
+    spark = reads.sparkSession
+    if "-" in batch_key or "/" in batch_key:
+        raise ValueError("batch keys may not contain '-' or '/'")
+    if batch_key in complete_batches(spark, root):
+        return False
+    folder = f"{root}/{batch_key}-{uuid.uuid4().hex[:12]}"
+    batch_versions(reads).write.mode("errorifexists").parquet(folder)
+    return True
+
+
+def current_versions(spark: SparkSession, root: str) -> DataFrame | None:
+    """Newest version of every path over all complete batches, or None if empty."""
+    folders = sorted(complete_batches(spark, root).values())
+    if not folders:
+        return None
+    logged = spark.read.parquet(*folders).select(*VERSION_COLUMNS)
+    return newest_reads(logged, VERSION_COLUMNS)
+
+
+def current_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus table held by the log (columns as the corpus)."""
+    versions = current_versions(spark, root)
+    if versions is None:
+        from doclabel.sources.corpus_table import CORPUS_SCHEMA
+
+        return spark.createDataFrame([], CORPUS_SCHEMA).select(*CORPUS_COLUMNS)
+    return versions.select(
+        "doc_path", "split", "label", file_name("doc_path").alias("file_name"),
+        F.coalesce(F.col("body"), F.lit("")).alias("text"), "modified_at",
+    )

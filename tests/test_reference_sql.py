@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from doclabel.plans import corpus_jobs, multi_jobs, pair_jobs, reference_sql, stored_jobs
+from doclabel.plans import corpus_jobs, maintenance_jobs, multi_jobs, pair_jobs, reference_sql, stored_jobs
 from tests.oracle import assert_same_rows, duck_rows
 
-MODULES = [corpus_jobs, pair_jobs, stored_jobs, multi_jobs]
+MODULES = [corpus_jobs, pair_jobs, stored_jobs, multi_jobs, maintenance_jobs]
 
 
 def job(name):
@@ -41,3 +41,10 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got = job(name)(spark, odd_dir)
     expected = duck_rows(odd_dir, reference_sql.BY_JOB[name])
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
+def test_quarantined_lines_match_reference_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    got = stored_jobs.quarantine_count_lines(spark, folder).select("file_path", "line_no", "line")
+    assert_same_rows(got, duck_rows(folder, reference_sql.QUARANTINED_LINES_SQL))
