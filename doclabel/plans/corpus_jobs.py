@@ -16,7 +16,7 @@ from doclabel.operators.documents import line_scan as _line_scan
 from doclabel.operators.documents import word_count as _word_count
 from doclabel.plans.common import Run, corpus
 from doclabel.sources.corpus import training_documents
-from doclabel.sources.corpus_table import read_corpus, write_corpus
+from doclabel.sources.corpus_table import read_corpus, write_corpus, write_table
 
 
 def corpus_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +60,35 @@ def class_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training documents per class, and how many of them have no tokens."""
     stats = class_doc_stats(training_documents(corpus(spark, tables_dir)))
     return stats.select("label", F.col("n_docs").cast("long"), F.col("n_empty").cast("long"))
+
+
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct terms over all training documents (profiling, not scoring)."""
+    from doclabel.operators.profiling import approx_vocabulary_size as estimate
+
+    return estimate(training_documents(corpus(spark, tables_dir)))
+
+
+def approx_distinct_terms_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct training terms of every class."""
+    from doclabel.operators.profiling import approx_distinct_terms_per_class as estimate
+
+    return estimate(training_documents(corpus(spark, tables_dir)))
+
+
+def approx_document_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of training document length per class."""
+    from doclabel.operators.profiling import approx_length_quantiles
+
+    return approx_length_quantiles(training_documents(corpus(spark, tables_dir)))
+
+
+def approx_frequent_terms(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Terms holding at least about 0.1% of their class's training tokens, with counts."""
+    from doclabel.operators.profiling import frequent_terms
+
+    run = Run(spark, "approx_frequent_terms", out_dir)
+    counts = write_table(class_term_counts(training_documents(corpus(spark, tables_dir))),
+                         run.path("class_terms"))
+    totals = {r["label"]: r["n"] for r in counts.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    return frequent_terms(counts, totals)

@@ -709,6 +709,20 @@ SELECT l.label,
           GROUP BY file_path, line))::BIGINT AS n_repeated_lines
 FROM (SELECT label FROM count_lines UNION SELECT label FROM mass_files) l"""
 
+# Distinct reads with their UTC modification day; a read is late after midnight UTC of day + 4.
+_INTAKE = r"""
+WITH r AS (SELECT DISTINCT read_id, doc_path, label, modified_at, ingested_at FROM wire_docs),
+d AS (SELECT *, CAST(modified_at AS DATE) AS day,
+             ingested_at > CAST(CAST(modified_at AS DATE) AS TIMESTAMPTZ) + INTERVAL 4 DAYS AS late FROM r)
+"""
+
+STREAM_DAILY_INTAKE_SQL = _INTAKE + """
+SELECT day, label, count(*)::BIGINT AS n_reads, count(DISTINCT doc_path)::BIGINT AS n_paths
+FROM d WHERE NOT late GROUP BY day, label"""
+
+STREAM_LATE_READS_SQL = _INTAKE + """
+SELECT read_id, doc_path, label, modified_at, ingested_at FROM d WHERE late"""
+
 # Name of each job and its reference SQL.
 BY_JOB = {
     "corpus_scan": CORPUS_SCAN_SQL,
@@ -761,4 +775,10 @@ BY_JOB = {
     "export_counts_tsv": EXPORT_COUNTS_TSV_SQL,
     "export_reference_layout": EXPORT_REFERENCE_LAYOUT_SQL,
     "stored_model_profile": STORED_MODEL_PROFILE_SQL,
+    "resume_train_and_evaluate": TRAIN_AND_EVALUATE_SQL,
+    "stream_ingest_corpus": CORPUS_SCAN_SQL,
+    "stream_class_term_counts": CLASS_TERM_COUNTS_ALL_SQL,
+    "stream_score_documents": SCORE_TEST_DOCUMENTS_SQL,
+    "stream_daily_intake": STREAM_DAILY_INTAKE_SQL,
+    "stream_late_reads": STREAM_LATE_READS_SQL,
 }

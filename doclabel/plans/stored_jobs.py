@@ -211,3 +211,39 @@ def stored_model_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("n_bad_lines", F.lit(0)).cast("long").alias("n_bad_lines"),
         F.coalesce("n_repeated_lines", F.lit(0)).cast("long").alias("n_repeated_lines"),
     )
+
+
+def float_product_compat_scoring(spark: SparkSession, tables_dir: str, positive: str | None = None,
+                                 negative: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score stored test vectors with the legacy 32-bit running product, overflow and all.
+
+    Priors count every listing entry of the training folders (the legacy
+    scorer counted all directory entries), class totals are the stored line
+    counts, and lines are applied in file order.  Returns one row per stored
+    test document: doc_path, label, odds (the float product) and predicted;
+    the metrics row is written beside the predictions.
+    """
+    from doclabel.operators.float_product import float_product_scores
+
+    p, n = pair(spark, tables_dir, positive, negative)
+    run = Run(spark, "float_product_compat_scoring", out_dir)
+    model = stored_model(spark, tables_dir, p, n, need_mass=True)
+    parts = F.split(F.col("doc_path"), "/", -1)
+    listing = file_listing(spark, tables_dir).where(
+        (F.size(parts) == 4) & (parts[0] == "input") & (parts[1] == "train") & parts[2].isin(p, n)
+    )
+    entries = {r["label"]: r["k"] for r in listing.groupBy(parts[2].alias("label"))
+               .agg(F.count(F.lit(1)).alias("k")).collect()}
+    lines = vector_file_lines(vector_lines(spark, tables_dir)).where(F.col("label").isin(p, n))
+    key = F.concat_ws("/", F.lit("output/test"), F.col("label"), F.col("doc_file"))
+    docs = lines.select(key.alias("doc_path"), "label").distinct()
+    valid = parse_count_lines(lines).where(F.col("reason").isNull()).select(
+        key.alias("doc_path"), "file_path", "line_no", "term", F.col("n").alias("tf")
+    )
+    scores = float_product_scores(
+        valid, model.term_table(), docs, p, n,
+        (entries.get(p, 0), entries.get(n, 0)), (model.pos.n_lines, model.neg.n_lines), model.vocab_size,
+    )
+    preds = write_table(scores, run.path("predictions"))
+    write_table(evaluate(preds, p, n).coalesce(1), run.path("metrics"))
+    return preds

@@ -53,25 +53,39 @@ def batch_versions(reads: DataFrame) -> DataFrame:
     return newest_reads(visible_reads(reads), VERSION_COLUMNS)
 
 
-def append_batch(reads: DataFrame, root: str, batch_key: str) -> bool:
-    """Write the batch's versions under ``root`` once; False when already applied."""
-    spark = reads.sparkSession
+def is_applied(spark: SparkSession, root: str, batch_key: str) -> bool:
+    """Whether batch ``batch_key`` has a complete folder under ``root``."""
+    return batch_key in complete_batches(spark, root)
+
+
+def append_once(rows: DataFrame, root: str, batch_key: str) -> bool:
+    """Write ``rows`` as batch ``batch_key`` under ``root`` once; False when already there."""
+    spark = rows.sparkSession
     if "-" in batch_key or "/" in batch_key:
         raise ValueError("batch keys may not contain '-' or '/'")
-    if batch_key in complete_batches(spark, root):
+    if is_applied(spark, root, batch_key):
         return False
-    folder = f"{root}/{batch_key}-{uuid.uuid4().hex[:12]}"
-    batch_versions(reads).write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").parquet(f"{root}/{batch_key}-{uuid.uuid4().hex[:12]}")
     return True
 
 
+def logged_rows(spark: SparkSession, root: str) -> DataFrame | None:
+    """Union of all complete batches under ``root``, or None when there is none."""
+    folders = sorted(complete_batches(spark, root).values())
+    return spark.read.parquet(*folders) if folders else None
+
+
+def append_batch(reads: DataFrame, root: str, batch_key: str) -> bool:
+    """Write the batch's newest versions under ``root`` once; False when already applied."""
+    return append_once(batch_versions(reads), root, batch_key)
+
+
 def current_versions(spark: SparkSession, root: str) -> DataFrame | None:
     """Newest version of every path over all complete batches, or None if empty."""
-    folders = sorted(complete_batches(spark, root).values())
-    if not folders:
+    logged = logged_rows(spark, root)
+    if logged is None:
         return None
-    logged = spark.read.parquet(*folders).select(*VERSION_COLUMNS)
-    return newest_reads(logged, VERSION_COLUMNS)
+    return newest_reads(logged.select(*VERSION_COLUMNS), VERSION_COLUMNS)
 
 
 def current_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from doclabel.plans import corpus_jobs, maintenance_jobs, multi_jobs, pair_jobs, reference_sql, stored_jobs
+from doclabel.plans import corpus_jobs, maintenance_jobs, multi_jobs, pair_jobs, reference_sql, resume, stored_jobs
+from doclabel.streaming import jobs as streaming_jobs
 from tests.oracle import assert_same_rows, duck_rows
 
-MODULES = [corpus_jobs, pair_jobs, stored_jobs, multi_jobs, maintenance_jobs]
+MODULES = [corpus_jobs, pair_jobs, stored_jobs, multi_jobs, maintenance_jobs, resume, streaming_jobs]
 
 
 def job(name):
