@@ -35,6 +35,16 @@ def tokens(text: Column | str) -> Column:
     return F.array_remove(parts, "")
 
 
+def split_pieces(text: Column | str) -> Column:
+    """``text`` split on separator runs; may hold an empty first or last piece."""
+    return F.split(F.coalesce(_col(text), F.lit("")), TOKEN_SEPARATORS, -1)
+
+
+def has_tokens(text: Column | str) -> Column:
+    """True when ``text`` holds at least one token (a regex find, no split)."""
+    return F.coalesce(_col(text), F.lit("")).rlike(TOKEN_CHAR)
+
+
 def token_count(text: Column | str) -> Column:
     """Number of tokens in ``text`` (0 for NULL or blank text)."""
     return F.size(tokens(text)).cast("long")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclabel.functions.text import line_count, token_count
+from doclabel.functions.text import has_tokens, line_count, token_count
 from doclabel.operators.documents import document_tokens
 
 
@@ -43,6 +43,19 @@ def class_doc_stats(train_docs: DataFrame) -> DataFrame:
     )
 
 
+def class_doc_counts(train_docs: DataFrame) -> DataFrame:
+    """Per label: documents, documents without tokens and lines, without tokenizing.
+
+    Emptiness is a regular-expression find for one token character, and
+    lines are counted from terminator occurrences, so this pass is cheap.
+    """
+    return train_docs.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.count_if(~has_tokens("text")).alias("n_empty"),
+        F.sum(line_count("text")).cast("long").alias("n_lines"),
+    )
+
+
 def pair_term_table(class_terms: DataFrame, positive: str, negative: str) -> DataFrame:
     """The two-class model side by side: term, n_pos, n_neg (0 when absent)."""
     lab = F.col("label")

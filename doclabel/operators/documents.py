@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclabel.functions.text import line_count, lines, strip_terminator, token_count, tokens
+from doclabel.functions.text import line_count, lines, split_pieces, strip_terminator, token_count, tokens
 
 
 def document_tokens(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per token occurrence: columns ``keep`` plus ``term``."""
-    return docs.select(*keep, F.explode(tokens("text")).alias("term"))
+    """One row per token occurrence: columns ``keep`` plus ``term``.
+
+    The split pieces are exploded and empty pieces (from leading or trailing
+    separators) dropped afterwards, which is cheaper than removing them from
+    the array first.
+    """
+    return docs.select(*keep, F.explode(split_pieces("text")).alias("term")).where(F.col("term") != "")
 
 
 def doc_terms(docs: DataFrame, keep: tuple[str, ...] = ("doc_path", "label")) -> DataFrame:

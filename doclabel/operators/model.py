@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from doclabel.operators.counts import class_doc_stats, class_term_counts, pair_term_table
+from doclabel.operators.counts import class_doc_counts, class_term_counts, pair_term_table
 from doclabel.operators.documents import doc_terms
 from doclabel.operators.term_join import join_terms
 
@@ -112,9 +112,9 @@ class BinaryModel:
 
 
 def _collect_class_numbers(train_docs: DataFrame, positive: str, negative: str) -> dict[str, dict]:
-    rows = class_doc_stats(train_docs.where(F.col("label").isin(positive, negative))).collect()
+    rows = class_doc_counts(train_docs.where(F.col("label").isin(positive, negative))).collect()
     found = {r["label"]: r.asDict() for r in rows}
-    zero = {"n_docs": 0, "n_empty": 0, "n_tokens": 0, "n_lines": 0}
+    zero = {"n_docs": 0, "n_empty": 0, "n_lines": 0}
     return {lab: found.get(lab, dict(zero, label=lab)) for lab in (positive, negative)}
 
 
@@ -122,7 +122,9 @@ def fit(train_docs: DataFrame, positive: str, negative: str, model_dir: str) ->
     """Train on ``train_docs`` (label, text) and write the model to ``model_dir``.
 
     Fails before writing anything when a class has no training document or
-    neither class has a token.
+    neither class has a token.  The text is tokenized once, for the term
+    counts; document and line totals come from a cheap pass without
+    tokenizing, and token totals from the written counts.
     """
     if positive == negative:
         raise ValueError("positive and negative must be different classes")
@@ -132,7 +134,7 @@ def fit(train_docs: DataFrame, positive: str, negative: str, model_dir: str) ->
     for lab in (positive, negative):
         if numbers[lab]["n_docs"] == 0:
             raise EmptyClassError(f"class {lab!r} has no training documents")
-    if numbers[positive]["n_tokens"] + numbers[negative]["n_tokens"] == 0:
+    if all(numbers[lab]["n_empty"] == numbers[lab]["n_docs"] for lab in (positive, negative)):
         raise EmptyClassError("neither class has a token")
 
     class_terms_path = f"{model_dir}/class_terms"
@@ -142,12 +144,14 @@ def fit(train_docs: DataFrame, positive: str, negative: str, model_dir: str) ->
     terms = pair_term_table(class_terms, positive, negative).agg(
         F.count_if(F.col("n_pos") > 0).alias("pos_terms"),
         F.count_if(F.col("n_neg") > 0).alias("neg_terms"),
+        F.coalesce(F.sum("n_pos"), F.lit(0)).alias("pos_tokens"),
+        F.coalesce(F.sum("n_neg"), F.lit(0)).alias("neg_tokens"),
         F.count(F.lit(1)).alias("vocab_size"),
     ).first()
     model = BinaryModel(
-        pos=ClassStats(positive, numbers[positive]["n_docs"], numbers[positive]["n_tokens"],
+        pos=ClassStats(positive, numbers[positive]["n_docs"], terms["pos_tokens"],
                        numbers[positive]["n_lines"], terms["pos_terms"]),
-        neg=ClassStats(negative, numbers[negative]["n_docs"], numbers[negative]["n_tokens"],
+        neg=ClassStats(negative, numbers[negative]["n_docs"], terms["neg_tokens"],
                        numbers[negative]["n_lines"], terms["neg_terms"]),
         vocab_size=terms["vocab_size"],
         class_terms=class_terms,

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doclabel.functions.text import TOKEN_CHAR, file_name, is_hidden_name
+from doclabel.functions.text import file_name, is_hidden_name
+from doclabel.functions.text import has_tokens as text_has_tokens
 from doclabel.sources.corpus import newest_reads, version_order
 
 DAY_MICROS = 86_400_000_000
@@ -26,8 +27,7 @@ def text_key(text: Column | str = "text") -> Column:
 
 def has_tokens(text: Column | str = "text") -> Column:
     """True when ``text`` holds at least one token."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(t, F.lit("")).rlike(TOKEN_CHAR)
+    return text_has_tokens(text)
 
 
 def duplicate_groups(corpus: DataFrame) -> DataFrame:

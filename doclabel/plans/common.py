@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclabel.sources.corpus import CORPUS_SPLITS, corpus_from_reads
-from doclabel.sources.corpus_table import read_corpus, write_corpus
+from doclabel.sources.corpus_table import STAGE_PARTITIONS, read_corpus, write_corpus
 from doclabel.sources.tables import resolve_pair, wire_docs
 from doclabel.workspace import new_run_dir
 
@@ -41,7 +41,7 @@ def class_corpus(spark: SparkSession, tables_dir: str, labels: list[str]) -> Dat
 def ingest_pair(run: Run, tables_dir: str, positive: str, negative: str) -> DataFrame:
     """Write the train and test documents of the two classes and read them back."""
     path = run.path("corpus")
-    write_corpus(class_corpus(run.spark, tables_dir, [positive, negative]), path)
+    write_corpus(class_corpus(run.spark, tables_dir, [positive, negative]), path, partition_by=STAGE_PARTITIONS)
     return read_corpus(run.spark, path)
 
 

@@ -23,7 +23,7 @@ from doclabel.operators.evaluation import evaluate
 from doclabel.operators.model import fit, load_model, score
 from doclabel.plans.common import Run, class_corpus, pair
 from doclabel.sources.corpus import test_documents, training_documents
-from doclabel.sources.corpus_table import read_corpus, write_corpus
+from doclabel.sources.corpus_table import STAGE_PARTITIONS, read_corpus, write_corpus
 from doclabel.sources.export import path_exists
 
 STAGES = ("corpus", "model", "doc_terms", "predictions", "metrics")
@@ -87,7 +87,8 @@ def resume_train_and_evaluate(spark: SparkSession, tables_dir: str, positive: st
     fp = input_fingerprint(spark, tables, {"positive": p, "negative": n, "job": "train_and_evaluate"})
     run = StagedRun(spark, root, fp)
 
-    corpus_dir = run.stage("corpus", lambda f: write_corpus(class_corpus(spark, tables_dir, [p, n]), f))
+    corpus_dir = run.stage("corpus", lambda f: write_corpus(class_corpus(spark, tables_dir, [p, n]), f,
+                                                             partition_by=STAGE_PARTITIONS))
     docs = read_corpus(spark, corpus_dir)
     model_dir = run.stage("model", lambda f: fit(training_documents(docs, [p, n]), p, n, f))
     model = load_model(spark, model_dir)

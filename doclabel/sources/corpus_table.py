@@ -24,12 +24,19 @@ CORPUS_SCHEMA = T.StructType(
 )
 
 
-def write_corpus(corpus: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``corpus`` to ``path`` partitioned by split and label."""
+# Layout of the published corpus table, and of corpus stages inside a job run
+# (fewer, larger files; the label stays a column that filters can use).
+TABLE_PARTITIONS = ("split", "label")
+STAGE_PARTITIONS = ("split",)
+
+
+def write_corpus(corpus: DataFrame, path: str, mode: str = "errorifexists",
+                 partition_by: tuple[str, ...] = TABLE_PARTITIONS) -> None:
+    """Write ``corpus`` to ``path`` partitioned by ``partition_by``."""
     (
         corpus.select(*[f.name for f in CORPUS_SCHEMA.fields])
         .write.mode(mode)
-        .partitionBy("split", "label")
+        .partitionBy(*partition_by)
         .parquet(path)
     )
 
