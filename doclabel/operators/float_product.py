@@ -29,6 +29,19 @@ def _as_float(c: F.Column) -> F.Column:
     return c.cast("float")
 
 
+def ieee_divide(num: F.Column, den: F.Column) -> F.Column:
+    """``num / den`` for non-negative doubles with IEEE results for a zero divisor.
+
+    ANSI mode raises on division by zero; the legacy arithmetic instead gets
+    infinity for x / 0 and NaN for 0 / 0.
+    """
+    return (
+        F.when(den != 0, num / den)
+        .when(num > 0, F.lit(float("inf")))
+        .otherwise(F.lit(float("nan")))
+    )
+
+
 def float_product_scores(
     lines: DataFrame,
     pair_terms: DataFrame,
@@ -56,7 +69,7 @@ def float_product_scores(
     p_pos = _as_float(_as_float(first + 1).cast("double") / den_pos).cast("double")
     p_neg = _as_float(_as_float(second + 1).cast("double") / den_neg).cast("double")
     tf = F.col("tf").cast("double")
-    factor = F.pow(p_pos, tf) / F.pow(p_neg, tf)
+    factor = ieee_divide(F.pow(p_pos, tf), F.pow(p_neg, tf))
     steps = (
         lines.join(pair_terms, "term", "left")
         .select("doc_path", F.struct("file_path", "line_no", factor.alias("f")).alias("step"))
