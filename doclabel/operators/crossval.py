@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doclabel.functions.ratios import quality_columns
-from doclabel.operators.documents import document_tokens
+from doclabel.operators.documents import by_document, document_tokens
 from doclabel.operators.model import TIE_TOLERANCE
 from doclabel.operators.ranking import positions
 from doclabel.operators.term_join import join_terms
@@ -35,7 +35,7 @@ def _fold_cols(prefix: str, k: int) -> list[str]:
 def cross_validate(docs: DataFrame, folds: DataFrame, positive: str, negative: str, k: int) -> DataFrame:
     """Per fold: tp, fp, tn, fn and quality figures; NULL where training lacks a class."""
     spark = docs.sparkSession
-    data = docs.join(folds, "doc_path")
+    data = by_document(docs.join(folds, "doc_path"))
     fold, lab = F.col("fold"), F.col("label")
     toks = document_tokens(data, ["fold", "label"])
     per_term = toks.groupBy("term").agg(

@@ -1,9 +1,9 @@
 """Per-document operators: term vectors, lengths and lines.
 
 Term vectors are aggregated per (document, term) before anything joins on the
-term, which caps a frequent term at one row per document.  When the input is
-the output of the corpus construction it is already hash-partitioned by
-``doc_path``, so the per-document aggregation runs without another shuffle.
+term, which caps a frequent term at one row per document.  Documents are
+first co-located by path (see :func:`by_document`), so the per-(document,
+term) and per-document aggregations add no shuffle.
 """
 
 from __future__ import annotations
@@ -24,9 +24,23 @@ def document_tokens(docs: DataFrame, keep: list[str]) -> DataFrame:
     return docs.select(*keep, F.explode(split_pieces("text")).alias("term")).where(F.col("term") != "")
 
 
+def by_document(docs: DataFrame) -> DataFrame:
+    """``docs`` hash-partitioned by ``doc_path``.
+
+    Moving each document's text once is cheaper than moving its term vector,
+    whose rows repeat the path for every distinct term; afterwards term
+    counting and every per-document sum run without another shuffle.  When
+    the input is already partitioned by path (the output of choosing
+    versions), Spark drops this step.
+    """
+    return docs.repartition("doc_path")
+
+
 def doc_terms(docs: DataFrame, keep: tuple[str, ...] = ("doc_path", "label")) -> DataFrame:
     """Term vectors: one row per (document, term) with ``tf`` occurrences."""
     keep = list(keep)
+    if "doc_path" in keep:
+        docs = by_document(docs)
     return (
         document_tokens(docs, keep)
         .groupBy(*keep, "term")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doclabel.operators.counts import class_doc_counts, class_term_counts, pair_term_table
-from doclabel.operators.documents import doc_terms
+from doclabel.operators.documents import by_document, doc_terms
 from doclabel.operators.term_join import join_terms
 
 TIE_TOLERANCE = 1e-9
@@ -208,7 +208,10 @@ def score_parts(model: BinaryModel, docs: DataFrame, terms: DataFrame | None = N
 
     Every row of ``docs`` (doc_path, label) appears once, including documents
     without tokens, which come from a union with zero rows rather than a join.
+    With a broadcast model and no precomputed vectors, both sides of the
+    union are partitioned by path, so the final sum needs no shuffle.
     """
+    docs = by_document(docs)
     rows = joined_terms(model, docs, terms).select(
         "doc_path",
         "label",
