@@ -1,7 +1,8 @@
 """An append-only log of document versions, merged by path when read.
 
 Each batch of reads is reduced to the newest version per path within the
-batch and written once to its own folder ``<root>/<batch_key>-<id>``.  A batch
+batch and written once to its own folder ``<root>/batch=<batch_key>-<id>``,
+partitioned by a hash bucket of the path.  A batch
 whose folder is already complete (has ``_SUCCESS``) is skipped, so rerunning a
 batch changes nothing, and a folder left half-written by a stopped run is
 ignored and written again under a new id.  The current table is the newest
@@ -23,6 +24,15 @@ from doclabel.functions.text import file_name
 from doclabel.sources.corpus import CORPUS_COLUMNS, newest_reads, visible_reads
 
 VERSION_COLUMNS = ["doc_path", "split", "label", "body", "modified_at", "ingested_at", "read_id"]
+# Version batches are partitioned by a hash bucket of the path, so looking up
+# the current versions of a few paths reads only their buckets.
+PATH_BUCKETS = 64
+
+
+def path_bucket(path: str | F.Column = "doc_path") -> F.Column:
+    """Bucket number of a document path."""
+    c = F.col(path) if isinstance(path, str) else path
+    return F.pmod(F.xxhash64(c), F.lit(PATH_BUCKETS)).cast("int")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -38,10 +48,10 @@ def complete_batches(spark: SparkSession, root: str) -> dict[str, str]:
         return {}
     out: dict[str, str] = {}
     for status in fs.listStatus(p):
-        if not status.isDirectory():
-            continue
         name = status.getPath().getName()
-        key = name.rsplit("-", 1)[0]
+        if not status.isDirectory() or not name.startswith("batch="):
+            continue
+        key = name[len("batch="):].rsplit("-", 1)[0]
         success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
         if key not in out and fs.exists(success):
             out[key] = status.getPath().toString()
@@ -58,26 +68,35 @@ def is_applied(spark: SparkSession, root: str, batch_key: str) -> bool:
     return batch_key in complete_batches(spark, root)
 
 
-def append_once(rows: DataFrame, root: str, batch_key: str) -> bool:
-    """Write ``rows`` as batch ``batch_key`` under ``root`` once; False when already there."""
+def append_once(rows: DataFrame, root: str, batch_key: str, by_path: bool = False) -> bool:
+    """Write ``rows`` as batch ``batch_key`` under ``root`` once; False when already there.
+
+    With ``by_path`` the batch is partitioned by :func:`path_bucket`.
+    """
     spark = rows.sparkSession
     if "-" in batch_key or "/" in batch_key:
         raise ValueError("batch keys may not contain '-' or '/'")
     if is_applied(spark, root, batch_key):
         return False
-    rows.write.mode("errorifexists").parquet(f"{root}/{batch_key}-{uuid.uuid4().hex[:12]}")
+    folder = f"{root}/batch={batch_key}-{uuid.uuid4().hex[:12]}"
+    if by_path:
+        rows.withColumn("_bucket", path_bucket()).write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+    else:
+        rows.write.mode("errorifexists").parquet(folder)
     return True
 
 
 def logged_rows(spark: SparkSession, root: str) -> DataFrame | None:
     """Union of all complete batches under ``root``, or None when there is none."""
     folders = sorted(complete_batches(spark, root).values())
-    return spark.read.parquet(*folders) if folders else None
+    if not folders:
+        return None
+    return spark.read.option("basePath", root).parquet(*folders).drop("batch")
 
 
 def append_batch(reads: DataFrame, root: str, batch_key: str) -> bool:
     """Write the batch's newest versions under ``root`` once; False when already applied."""
-    return append_once(batch_versions(reads), root, batch_key)
+    return append_once(batch_versions(reads), root, batch_key, by_path=True)
 
 
 def current_versions(spark: SparkSession, root: str) -> DataFrame | None:
@@ -88,6 +107,23 @@ def current_versions(spark: SparkSession, root: str) -> DataFrame | None:
     return newest_reads(logged.select(*VERSION_COLUMNS), VERSION_COLUMNS)
 
 
+def versions_of(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame | None:
+    """Current versions of the paths in ``paths`` (a doc_path column), reading only their buckets.
+
+    The bucket list is at most ``PATH_BUCKETS`` numbers; it becomes a
+    partition filter, and the path semi-join is applied before versions are
+    compared.
+    """
+    logged = logged_rows(spark, root)
+    if logged is None:
+        return None
+    buckets = [r["b"] for r in paths.select(path_bucket().alias("b")).distinct().collect()]
+    if not buckets:
+        return None
+    wanted = logged.where(F.col("_bucket").isin(*buckets)).join(paths.select("doc_path"), "doc_path", "left_semi")
+    return newest_reads(wanted.select(*VERSION_COLUMNS), VERSION_COLUMNS)
+
+
 def current_corpus(spark: SparkSession, root: str) -> DataFrame:
     """The corpus table held by the log (columns as the corpus)."""
     versions = current_versions(spark, root)

@@ -25,7 +25,7 @@ from doclabel.sources.version_log import (
     append_once,
     batch_versions,
     current_corpus,
-    current_versions,
+    versions_of,
     is_applied,
     logged_rows,
 )
@@ -96,14 +96,14 @@ def count_handler(versions_root: str, deltas_root: str):
         key = f"b{batch_id}"
         if not is_applied(spark, deltas_root, key):
             incoming = batch_versions(batch)
-            previous = current_versions(spark, versions_root)
+            previous = versions_of(spark, versions_root, incoming.select("doc_path"))
             v = F.struct("modified_at", "ingested_at", "read_id")
             added_cols = ["label", F.coalesce("body", F.lit("")).alias("text")]
             if previous is None:
                 removed = incoming.limit(0).select(*added_cols)
                 added = incoming.where(F.col("split") == "train").select(*added_cols)
             else:
-                old = previous.join(incoming.select("doc_path"), "doc_path", "left_semi").select(
+                old = previous.select(
                     "doc_path", v.alias("_old_v"), F.col("split").alias("_old_split"),
                     F.col("label").alias("_old_label"), F.col("body").alias("_old_body"),
                 )
