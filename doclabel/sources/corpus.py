@@ -72,3 +72,11 @@ def test_documents(corpus: DataFrame, labels: list[str] | None = None) -> DataFr
     """Test split of the corpus, optionally restricted to ``labels``."""
     df = corpus.where(F.col("split") == "test")
     return df.where(F.col("label").isin(*labels)) if labels is not None else df
+
+
+def union_corpora(*corpora: DataFrame) -> DataFrame:
+    """All rows of several corpora (for example one per class folder), matched by column name."""
+    out = corpora[0]
+    for c in corpora[1:]:
+        out = out.unionByName(c)
+    return out
