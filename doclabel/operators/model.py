@@ -13,7 +13,8 @@ and is put in the positive class when ``log_odds >= 0`` (within 1e-9, a tie).
 Terms never seen in training keep their occurrences and still count.  The
 optional mask treats ``n_pos(w)`` as 0 for terms the negative class lacks.
 
-The model is two tables: ``class_terms(label, term, n)`` and
+The model is stored as ``class_terms(label, term, n)``, the same counts side
+by side as ``term_table(term, n_pos, n_neg)`` (the form scoring joins), and
 ``class_stats(label, class_order, n_docs, n_tokens, n_lines, n_terms,
 vocab_size)``.  Only the few numbers of ``class_stats`` reach the driver; they
 become literals in the scoring expressions.  Term counts stay distributed.
@@ -28,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from doclabel.operators.counts import class_doc_counts, class_term_counts, pair_term_table
-from doclabel.operators.documents import by_document, doc_terms
+from doclabel.operators.counts import class_doc_counts, pair_term_table
+from doclabel.operators.documents import by_document, doc_terms, document_tokens
 from doclabel.operators.term_join import join_terms
 
 TIE_TOLERANCE = 1e-9
@@ -74,6 +75,7 @@ class BinaryModel:
     neg: ClassStats
     vocab_size: int
     class_terms: DataFrame
+    pair_terms: DataFrame | None = None
 
     @property
     def positive(self) -> str:
@@ -101,6 +103,8 @@ class BinaryModel:
 
     def term_table(self) -> DataFrame:
         """term, n_pos, n_neg (0 when absent) over the vocabulary."""
+        if self.pair_terms is not None:
+            return self.pair_terms
         return pair_term_table(self.class_terms, self.positive, self.negative)
 
     def stats_frame(self, spark: SparkSession) -> DataFrame:
@@ -137,11 +141,19 @@ def fit(train_docs: DataFrame, positive: str, negative: str, model_dir: str) ->
     if all(numbers[lab]["n_empty"] == numbers[lab]["n_docs"] for lab in (positive, negative)):
         raise EmptyClassError("neither class has a token")
 
-    class_terms_path = f"{model_dir}/class_terms"
-    class_term_counts(docs).write.mode("errorifexists").parquet(class_terms_path)
+    lab = F.col("label")
+    pair_path, class_terms_path = f"{model_dir}/term_table", f"{model_dir}/class_terms"
+    (
+        document_tokens(docs, ["label"])
+        .groupBy("term")
+        .agg(F.count_if(lab == positive).alias("n_pos"), F.count_if(lab == negative).alias("n_neg"))
+        .write.mode("errorifexists").parquet(pair_path)
+    )
+    pair_terms = spark.read.parquet(pair_path)
+    long_form(pair_terms, positive, negative).write.mode("errorifexists").parquet(class_terms_path)
     class_terms = spark.read.parquet(class_terms_path)
 
-    terms = pair_term_table(class_terms, positive, negative).agg(
+    terms = pair_terms.agg(
         F.count_if(F.col("n_pos") > 0).alias("pos_terms"),
         F.count_if(F.col("n_neg") > 0).alias("neg_terms"),
         F.coalesce(F.sum("n_pos"), F.lit(0)).alias("pos_tokens"),
@@ -155,11 +167,23 @@ def fit(train_docs: DataFrame, positive: str, negative: str, model_dir: str) ->
                        numbers[negative]["n_lines"], terms["neg_terms"]),
         vocab_size=terms["vocab_size"],
         class_terms=class_terms,
+        pair_terms=pair_terms,
     ).validate()
     model.stats_frame(spark).write.mode("errorifexists").parquet(f"{model_dir}/class_stats")
     return model
 
 
+def long_form(pair_terms: DataFrame, positive: str, negative: str) -> DataFrame:
+    """label, term, n from the side-by-side table, one row per class that holds the term."""
+    return pair_terms.select(
+        "term",
+        F.explode(F.array(
+            F.struct(F.lit(positive).alias("label"), F.col("n_pos").alias("n")),
+            F.struct(F.lit(negative).alias("label"), F.col("n_neg").alias("n")),
+        )).alias("c"),
+    ).where(F.col("c.n") > 0).select("c.label", "term", F.col("c.n").cast("long").alias("n"))
+
+
 def load_model(spark: SparkSession, model_dir: str) -> BinaryModel:
     """Read a model written by :func:`fit`; the class order comes from the table."""
     stats = spark.read.parquet(f"{model_dir}/class_stats").orderBy("class_order").collect()
@@ -167,7 +191,8 @@ def load_model(spark: SparkSession, model_dir: str) -> BinaryModel:
         raise ValueError(f"{model_dir} does not hold a two-class model")
     cs = [ClassStats(r["label"], r["n_docs"], r["n_tokens"], r["n_lines"], r["n_terms"]) for r in stats]
     return BinaryModel(cs[0], cs[1], stats[0]["vocab_size"],
-                       spark.read.parquet(f"{model_dir}/class_terms")).validate()
+                       spark.read.parquet(f"{model_dir}/class_terms"),
+                       spark.read.parquet(f"{model_dir}/term_table")).validate()
 
 
 def term_weights(model: BinaryModel) -> DataFrame:
