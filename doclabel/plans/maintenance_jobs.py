@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doclabel.functions.text import tokens
+from doclabel.functions.text import token_count, tokens
 from doclabel.operators import quality
 from doclabel.operators.quality import DAY_MICROS
 from doclabel.operators.counts import class_term_counts
@@ -91,12 +91,11 @@ def _signed_terms(docs: DataFrame, sign: int) -> DataFrame:
     return docs.select("label", F.explode(tokens("text")).alias("term"), F.lit(sign).alias("d"))
 
 
-def merge_counts(base_counts: DataFrame, base_versions: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Apply newer versions in ``incoming`` to ``base_counts`` (label, term, n).
+def _changed_versions(base_versions: DataFrame, incoming: DataFrame):
+    """(removed, added) training documents when ``incoming`` versions replace ``base_versions``.
 
-    A new training document adds its counts; a newer version of a known path
-    first retracts the counts of the version it replaces.  Repeated or older
-    reads change nothing.  Rows whose count reaches 0 disappear.
+    Only versions newer than the stored one count; repeated or older reads
+    change nothing.
     """
     key = F.struct("modified_at", "ingested_at", "read_id")
     old = base_versions.select(
@@ -112,16 +111,42 @@ def merge_counts(base_counts: DataFrame, base_versions: DataFrame, incoming: Dat
     added = changed.where(F.col("split") == "train").select(
         "label", F.coalesce("body", F.lit("")).alias("text")
     )
+    return removed, added
+
+
+def merge_counts(base_counts: DataFrame, base_versions: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Apply newer versions in ``incoming`` to ``base_counts`` (label, term, n).
+
+    A new training document adds its counts; a newer version of a known path
+    first retracts the counts of the version it replaces.  Repeated or older
+    reads change nothing.  Rows whose count reaches 0 disappear.
+    """
+    removed, added = _changed_versions(base_versions, incoming)
     deltas = _signed_terms(removed, -1).unionByName(_signed_terms(added, 1))
     merged = base_counts.select("label", "term", F.col("n").alias("d")).unionByName(deltas)
     return merged.groupBy("label", "term").agg(F.sum("d").cast("long").alias("n")).where(F.col("n") != 0)
 
 
+def merge_doc_totals(base_totals: DataFrame, base_versions: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Apply newer versions to per-class training totals (label, n_docs, n_tokens)."""
+    removed, added = _changed_versions(base_versions, incoming)
+
+    def signed(docs: DataFrame, sign: int) -> DataFrame:
+        return docs.select("label", F.lit(sign).cast("long").alias("n_docs"),
+                           (F.lit(sign) * token_count("text")).cast("long").alias("n_tokens"))
+
+    rows = base_totals.select("label", "n_docs", "n_tokens").unionByName(signed(removed, -1)).unionByName(
+        signed(added, 1))
+    return rows.groupBy("label").agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).where(
+        F.col("n_docs") != 0)
+
+
 def merge_model_counts(spark: SparkSession, tables_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
     """Build training counts from reads up to ``cutoff``, then merge the later reads in.
 
     ``cutoff`` defaults to the (approximate) median ingestion time; the final
-    counts do not depend on it.
+    counts do not depend on it.  Per-class document counts and token totals
+    are merged the same way and written as ``class_totals`` beside the counts.
     """
     run = Run(spark, "merge_model_counts", out_dir)
     reads = wire_docs(spark, tables_dir)
@@ -136,9 +161,16 @@ def merge_model_counts(spark: SparkSession, tables_dir: str, cutoff=None, out_di
     base_docs = base_versions.select(
         "label", "split", F.coalesce("body", F.lit("")).alias("text")
     )
-    base_counts = write_table(class_term_counts(training_documents(base_docs)), run.path("base_counts"))
-    merged = merge_counts(base_counts, base_versions, batch_versions(later))
-    return write_table(merged, run.path("class_terms"))
+    base_train = training_documents(base_docs)
+    base_counts = write_table(class_term_counts(base_train), run.path("base_counts"))
+    base_totals = write_table(
+        base_train.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"),
+                                        F.sum(token_count("text")).cast("long").alias("n_tokens")),
+        run.path("base_totals"),
+    )
+    incoming = batch_versions(later)
+    write_table(merge_doc_totals(base_totals, base_versions, incoming), run.path("class_totals"))
+    return write_table(merge_counts(base_counts, base_versions, incoming), run.path("class_terms"))
 
 
 def score_new_documents(spark: SparkSession, tables_dir: str, positive: str | None = None,

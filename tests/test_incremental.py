@@ -45,11 +45,18 @@ def test_upsert_job_equals_corpus(spark, odd_dir):
     assert _rows(got) == _rows(corpus_jobs.corpus_scan(spark, odd_dir))
 
 
-def test_merge_counts_for_any_cutoff(spark, odd_dir):
-    expected = _rows(class_term_counts(training_documents(corpus_from_reads(wire_docs(spark, odd_dir)))))
-    for cutoff in ("2026-01-01 00:00:00", "2026-03-15 12:00:00", "2027-01-01 00:00:00"):
-        got = maintenance_jobs.merge_model_counts(spark, odd_dir, cutoff=cutoff)
+def test_merge_counts_for_any_cutoff(spark, odd_dir, tmp_path):
+    from doclabel.functions.text import token_count
+
+    train = training_documents(corpus_from_reads(wire_docs(spark, odd_dir)))
+    expected = _rows(class_term_counts(train))
+    totals = _rows(train.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"),
+                                              F.sum(token_count("text")).cast("long").alias("n_tokens")))
+    for i, cutoff in enumerate(("2026-01-01 00:00:00", "2026-03-15 12:00:00", "2027-01-01 00:00:00")):
+        out = str(tmp_path / f"run{i}")
+        got = maintenance_jobs.merge_model_counts(spark, odd_dir, cutoff=cutoff, out_dir=out)
         assert _rows(got) == expected, cutoff
+        assert _rows(spark.read.parquet(out + "/class_totals")) == totals, cutoff
 
 
 def _write_source_files(spark, reads, folder, parts):
