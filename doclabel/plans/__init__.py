@@ -1,0 +1 @@
+"""End-to-end jobs: each reads a folder of input tables and returns a DataFrame."""
