@@ -1,7 +1,7 @@
 """Run one job from the command line and save or show its result.
 
-    spark-submit -m doclabel.cli train_and_evaluate --tables /data/tables --show
     python -m doclabel.cli word_count --tables /data/tables --out /data/results/word_count
+    spark-submit --py-files doclabel.zip doclabel/cli.py train_and_evaluate --tables /data/tables --show
 
 Jobs that take a class pair accept ``--positive`` and ``--negative``.  The
 session comes from the environment (``spark-submit`` settings); stage tables
