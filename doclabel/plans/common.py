@@ -22,18 +22,35 @@ class Run:
         return f"{self.dir}/{name}"
 
 
+# Session setting naming an ingested corpus table (see ``ingest_corpus``).  When
+# set, jobs read the corpus from it, and a class filter prunes its split/label
+# partitions, instead of choosing versions from the whole read log again.
+CORPUS_TABLE_SETTING = "doclabel.corpus.table"
+
+
+def ingested_corpus(spark: SparkSession) -> DataFrame | None:
+    """The corpus table named by the session setting, or None."""
+    path = spark.conf.get(CORPUS_TABLE_SETTING, None)
+    return read_corpus(spark, path) if path else None
+
+
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current corpus built from the read log."""
-    return corpus_from_reads(wire_docs(spark, tables_dir))
+    """The current corpus: the ingested table if the session names one, else built from the read log."""
+    table = ingested_corpus(spark)
+    return table if table is not None else corpus_from_reads(wire_docs(spark, tables_dir))
 
 
 def class_corpus(spark: SparkSession, tables_dir: str, labels: list[str]) -> DataFrame:
     """The corpus restricted to ``labels``.
 
-    Split and label are path components, so every version of a path carries
-    the same ones and the filter can run before choosing versions; it is
-    pushed into the Parquet scan.
+    From an ingested table the filter prunes label partitions.  From the read
+    log: split and label are path components, so every version of a path
+    carries the same ones and the filter runs before choosing versions, in
+    the Parquet scan.
     """
+    table = ingested_corpus(spark)
+    if table is not None:
+        return table.where(F.col("label").isin(*labels))
     reads = wire_docs(spark, tables_dir).where(F.col("label").isin(*labels))
     return corpus_from_reads(reads)
 
