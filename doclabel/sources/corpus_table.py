@@ -32,13 +32,18 @@ STAGE_PARTITIONS = ("split",)
 
 def write_corpus(corpus: DataFrame, path: str, mode: str = "errorifexists",
                  partition_by: tuple[str, ...] = TABLE_PARTITIONS) -> None:
-    """Write ``corpus`` to ``path`` partitioned by ``partition_by``."""
-    (
-        corpus.select(*[f.name for f in CORPUS_SCHEMA.fields])
-        .write.mode(mode)
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    """Write ``corpus`` to ``path`` partitioned by ``partition_by``.
+
+    The published layout is first range-partitioned on (split, label,
+    doc_path): each task then holds a contiguous slice, writes into one or
+    two folders instead of every folder, and a large class spreads over many
+    evenly sized files.
+    """
+    rows = corpus.select(*[f.name for f in CORPUS_SCHEMA.fields])
+    if tuple(partition_by) == TABLE_PARTITIONS:
+        partitions = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(partitions, "split", "label", "doc_path")
+    rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
