@@ -132,3 +132,28 @@ def test_resume_rebuilds_partial_and_stale_stages(spark, sf_tiny, tmp_path, monk
     resume.resume_train_and_evaluate(spark, sf_tiny, "KESTL", "MORAV", run_dir=run_dir)
     corpora = [d for d in os.listdir(run_dir) if d.startswith("corpus-") and d != "corpus-halfwritten"]
     assert len(corpora) == 2
+
+
+def test_daily_intake_emits_each_day_once_after_it_closes(spark, odd_dir, tmp_path):
+    from doclabel.operators.quality import DAY_MICROS
+
+    reads = wire_docs(spark, odd_dir)
+    src = str(tmp_path / "src")
+    _write_source_files(spark, reads, src, 8)
+    root = str(tmp_path / "intake")
+    stream = streaming.read_log_stream(spark, src, 1)
+    streaming._run_to_end(stream, streaming.intake_handler(root), str(tmp_path / "ck"))
+    emitted = streaming.logged_rows(spark, f"{root}/daily")
+    per_batch = emitted.withColumn("batch", F.input_file_name()).select("day", "label").collect()
+    assert len(per_batch) == len(set(per_batch))
+    # Every day emitted during the stream had closed by the latest ingestion time seen then.
+    seen = spark.read.parquet(f"{root}/progress").agg(F.max("seen")).first()[0]
+    closes = [((r.day.toordinal() - 719163) + 4) * DAY_MICROS for r in emitted.select("day").distinct().collect()]
+    latest = int(seen.timestamp() * 1_000_000)
+    assert all(c < latest for c in closes)
+    streaming.emit_closed_days(spark, root, "end", flush=True)
+    final = streaming.daily_intake(spark, root)
+    from tests.oracle import duck_rows
+    from doclabel.plans.reference_sql import STREAM_DAILY_INTAKE_SQL
+
+    assert_same_rows(final, duck_rows(odd_dir, STREAM_DAILY_INTAKE_SQL))
