@@ -149,3 +149,24 @@ def test_shuffle_join_path_gives_same_scores(spark, model, monkeypatch):
     got = {r["doc_path"]: r["log_odds"] for r in score(model, _docs(spark, TEST)).collect()}
     for doc, expected in EXPECTED.items():
         assert got[doc] == pytest.approx(expected[0], abs=1e-6), doc
+
+
+def test_many_class_shuffle_join_path_matches_broadcast(spark, tmp_path, monkeypatch):
+    from doclabel.operators import multiclass, term_join
+
+    docs = _docs(spark, TRAIN + [("e1", "C", "tea tea coal")])
+    table = multiclass.fit_classes(docs, str(tmp_path / "m"))
+    test = _docs(spark, TEST)
+    broadcast = {r.doc_path: [r[f"_s{i}"] for i in range(3)] for r in multiclass.class_sums(table, test).collect()}
+    real = term_join.join_terms
+
+    def no_broadcast(*args, **kwargs):
+        kwargs["broadcast_max_terms"] = 0
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(multiclass, "join_terms", no_broadcast)
+    monkeypatch.setattr(term_join, "HOT_TERMS_MAX", 2)
+    salted = {r.doc_path: [r[f"_s{i}"] for i in range(3)] for r in multiclass.class_sums(table, test).collect()}
+    assert broadcast.keys() == salted.keys()
+    for doc in broadcast:
+        assert broadcast[doc] == pytest.approx(salted[doc])
