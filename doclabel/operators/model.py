@@ -233,10 +233,12 @@ def score_parts(model: BinaryModel, docs: DataFrame, terms: DataFrame | None = N
 
     Every row of ``docs`` (doc_path, label) appears once, including documents
     without tokens, which come from a union with zero rows rather than a join.
-    With a broadcast model and no precomputed vectors, both sides of the
-    union are partitioned by path, so the final sum needs no shuffle.
+    Without precomputed vectors the documents are co-located by path first;
+    with a broadcast model both sides of the union then stay partitioned by
+    path, so the final sum needs no shuffle.
     """
-    docs = by_document(docs)
+    if terms is None:
+        docs = by_document(docs)
     rows = joined_terms(model, docs, terms).select(
         "doc_path",
         "label",
