@@ -5,7 +5,7 @@ document, counts terms per class and per document, trains an add-one smoothed
 multinomial bag-of-words model stored as ordinary tables, scores documents with
 distributed joins and reports confusion counts with precision, recall, F1 and
 accuracy.  Every step is a DataFrame transformation; nothing is collected to
-the driver except bounded control values (a handful of class statistics, class
+the Spark driver except bounded control values (a handful of class statistics, class
 and task lists).
 
 Subpackages:

@@ -16,7 +16,7 @@ optional mask treats ``n_pos(w)`` as 0 for terms the negative class lacks.
 The model is stored as ``class_terms(label, term, n)``, the same counts side
 by side as ``term_table(term, n_pos, n_neg)`` (the form scoring joins), and
 ``class_stats(label, class_order, n_docs, n_tokens, n_lines, n_terms,
-vocab_size)``.  Only the few numbers of ``class_stats`` reach the driver; they
+vocab_size)``.  Only the few numbers of ``class_stats`` reach the Spark driver; they
 become literals in the scoring expressions.  Term counts stay distributed.
 """
 

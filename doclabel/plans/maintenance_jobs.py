@@ -34,11 +34,11 @@ def export_counts_tsv(spark: SparkSession, tables_dir: str, positive: str | None
     return write_table(lines, run.path("lines"))
 
 
-def export_reference_layout(spark: SparkSession, tables_dir: str, positive: str | None = None,
+def export_legacy_layout(spark: SparkSession, tables_dir: str, positive: str | None = None,
                             negative: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Write the trained model and test vectors as the legacy output tree."""
     p, n = pair(spark, tables_dir, positive, negative)
-    run = Run(spark, "export_reference_layout", out_dir)
+    run = Run(spark, "export_legacy_layout", out_dir)
     docs = ingest_pair(run, tables_dir, p, n)
     model = fit(training_documents(docs, [p, n]), p, n, run.path("model"))
     test_terms = doc_terms(test_documents(docs, [p, n]), ("label", "file_name"))
@@ -190,7 +190,7 @@ __all__ = [
     "corpus_quality_report",
     "duplicate_documents",
     "export_counts_tsv",
-    "export_reference_layout",
+    "export_legacy_layout",
     "listing_reconciliation",
     "merge_counts",
     "merge_model_counts",

@@ -650,7 +650,7 @@ SELECT label, row_number() OVER (PARTITION BY label ORDER BY term)::BIGINT AS li
        term || chr(9) || n::VARCHAR AS line
 FROM class_terms"""
 
-EXPORT_REFERENCE_LAYOUT_SQL = _with(_CORPUS, _PAIR, r"""
+EXPORT_LEGACY_LAYOUT_SQL = _with(_CORPUS, _PAIR, r"""
 layout AS (
   SELECT 'output/' || label || '/part-r-00000' AS file_path, term AS k, term || chr(9) || n::VARCHAR AS line
   FROM class_terms
@@ -773,7 +773,7 @@ BY_JOB = {
     "merge_model_counts": CLASS_TERM_COUNTS_ALL_SQL,
     "score_new_documents": SCORE_NEW_DOCUMENTS_SQL,
     "export_counts_tsv": EXPORT_COUNTS_TSV_SQL,
-    "export_reference_layout": EXPORT_REFERENCE_LAYOUT_SQL,
+    "export_legacy_layout": EXPORT_LEGACY_LAYOUT_SQL,
     "stored_model_profile": STORED_MODEL_PROFILE_SQL,
     "resume_train_and_evaluate": TRAIN_AND_EVALUATE_SQL,
     "stream_ingest_corpus": CORPUS_SCAN_SQL,

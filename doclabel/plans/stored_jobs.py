@@ -154,7 +154,7 @@ def evaluate_stored_model(spark: SparkSession, tables_dir: str, positive: str |
 
 def evaluate_stored_model_compat(spark: SparkSession, tables_dir: str, positive: str | None = None,
                                  negative: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Metrics of the stored model scored as the original did: stored line totals, masking."""
+    """Metrics of the stored model scored as the legacy scorer did: stored line totals, masking."""
     return _evaluate_stored(spark, tables_dir, positive, negative, out_dir, True,
                             "evaluate_stored_model_compat")
 

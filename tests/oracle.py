@@ -49,7 +49,7 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-7, abs_to
     assert list(expected.columns) == cols, f"columns differ: {cols} vs {list(expected.columns)}"
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     exp = [tuple(_norm(v) for v in r) for r in expected.itertuples(index=False, name=None)]
-    assert len(got) == len(exp), f"row counts differ: spark {len(got)} vs reference {len(exp)}"
+    assert len(got) == len(exp), f"row counts differ: spark {len(got)} vs SQL {len(exp)}"
 
     def key(row):
         return tuple(
