@@ -157,3 +157,15 @@ def test_daily_intake_emits_each_day_once_after_it_closes(spark, odd_dir, tmp_pa
     from doclabel.plans.reference_sql import STREAM_DAILY_INTAKE_SQL
 
     assert_same_rows(final, duck_rows(odd_dir, STREAM_DAILY_INTAKE_SQL))
+
+
+def test_saved_model_scores_new_documents_like_the_model_in_memory(spark, sf_small, tmp_path):
+    from doclabel.operators.model import fit, score
+    from doclabel.plans.common import class_corpus
+
+    got = maintenance_jobs.score_new_documents(spark, sf_small, out_dir=str(tmp_path / "run"))
+    docs = class_corpus(spark, sf_small, ["MORAV", "KESTL"])
+    model = fit(training_documents(docs, ["MORAV", "KESTL"]), "MORAV", "KESTL", str(tmp_path / "mem"))
+    unsorted = corpus_from_reads(wire_docs(spark, sf_small), ~F.col("split").isin("train", "test"))
+    assert got.count() == unsorted.count() > 0
+    assert_same_rows(got, score(model, unsorted).toPandas())
