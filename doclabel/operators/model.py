@@ -25,7 +25,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,23 +143,27 @@ def fit(train_docs: DataFrame, positive: str, negative: str, model_dir: str) ->
 
     lab = F.col("label")
     pair_path, class_terms_path = f"{model_dir}/term_table", f"{model_dir}/class_terms"
+    # The term statistics are observed while the table is written: no second pass.
+    observed = Observation("term_statistics")
     (
         document_tokens(docs, ["label"])
         .groupBy("term")
         .agg(F.count_if(lab == positive).alias("n_pos"), F.count_if(lab == negative).alias("n_neg"))
+        .observe(
+            observed,
+            F.count_if(F.col("n_pos") > 0).alias("pos_terms"),
+            F.count_if(F.col("n_neg") > 0).alias("neg_terms"),
+            F.coalesce(F.sum("n_pos"), F.lit(0)).alias("pos_tokens"),
+            F.coalesce(F.sum("n_neg"), F.lit(0)).alias("neg_tokens"),
+            F.count(F.lit(1)).alias("vocab_size"),
+        )
         .write.mode("errorifexists").parquet(pair_path)
     )
+    terms = observed.get
     pair_terms = spark.read.parquet(pair_path)
     long_form(pair_terms, positive, negative).write.mode("errorifexists").parquet(class_terms_path)
     class_terms = spark.read.parquet(class_terms_path)
 
-    terms = pair_terms.agg(
-        F.count_if(F.col("n_pos") > 0).alias("pos_terms"),
-        F.count_if(F.col("n_neg") > 0).alias("neg_terms"),
-        F.coalesce(F.sum("n_pos"), F.lit(0)).alias("pos_tokens"),
-        F.coalesce(F.sum("n_neg"), F.lit(0)).alias("neg_tokens"),
-        F.count(F.lit(1)).alias("vocab_size"),
-    ).first()
     model = BinaryModel(
         pos=ClassStats(positive, numbers[positive]["n_docs"], terms["pos_tokens"],
                        numbers[positive]["n_lines"], terms["pos_terms"]),
