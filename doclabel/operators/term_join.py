@@ -16,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest model, in rows, that is shipped whole to every executor.
+# Largest model, in rows, that is shipped whole to every executor; a session
+# can lower or raise it with the setting below.
 BROADCAST_MAX_TERMS = 2_000_000
+BROADCAST_SETTING = "doclabel.broadcast.maxTerms"
 # At most this many terms are treated as hot, which bounds the salted copies.
 HOT_TERMS_MAX = 4_096
 # Number of tasks a hot term's document rows are spread over.
@@ -31,7 +33,7 @@ def join_terms(
     freq_col: str,
     total_freq: int,
     how: str = "left",
-    broadcast_max_terms: int = BROADCAST_MAX_TERMS,
+    broadcast_max_terms: int | None = None,
 ) -> DataFrame:
     """Join ``doc_terms`` to ``model_terms`` on ``term``.
 
@@ -40,6 +42,9 @@ def join_terms(
     ``total_freq / threshold`` terms can reach the hot threshold, which keeps
     the salted copies under ``HOT_TERMS_MAX * HOT_TERM_SALTS`` rows.
     """
+    if broadcast_max_terms is None:
+        setting = doc_terms.sparkSession.conf.get(BROADCAST_SETTING, None)
+        broadcast_max_terms = int(setting) if setting else BROADCAST_MAX_TERMS
     if model_rows <= broadcast_max_terms:
         return doc_terms.join(F.broadcast(model_terms), "term", how)
 

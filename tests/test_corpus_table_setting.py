@@ -19,3 +19,18 @@ def test_jobs_use_ingested_table(spark, sf_small, tmp_path):
         assert corpus_jobs.corpus_scan(spark, sf_small).count() == ingested.count()
     finally:
         spark.conf.unset(CORPUS_TABLE_SETTING)
+
+
+def test_shuffle_join_setting_gives_same_results(spark, sf_small):
+    from doclabel.operators.term_join import BROADCAST_SETTING
+    from doclabel.plans import multi_jobs, reference_sql
+    from tests.oracle import assert_same_rows, duck_rows
+
+    spark.conf.set(BROADCAST_SETTING, "0")
+    try:
+        assert_same_rows(pair_jobs.score_test_documents(spark, sf_small),
+                         duck_rows(sf_small, reference_sql.SCORE_TEST_DOCUMENTS_SQL))
+        assert_same_rows(multi_jobs.multiclass_predict(spark, sf_small),
+                         duck_rows(sf_small, reference_sql.MULTICLASS_PREDICT_SQL))
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
