@@ -12,11 +12,11 @@ from doclabel.operators.counts import class_term_counts
 from doclabel.operators.documents import doc_terms
 from doclabel.operators.model import fit, load_model, score
 from doclabel.plans.common import Run, class_corpus, corpus, ingest_pair, pair
-from doclabel.sources.corpus import corpus_from_reads, newest_reads, test_documents, training_documents
+from doclabel.sources.corpus import corpus_from_reads, test_documents, training_documents
 from doclabel.sources.corpus_table import write_table
 from doclabel.sources.export import legacy_layout_lines, write_counts_tsv, write_legacy_layout
 from doclabel.sources.tables import file_listing, wire_docs
-from doclabel.sources.version_log import VERSION_COLUMNS, append_batch, batch_versions, current_corpus
+from doclabel.sources.version_log import append_batch, batch_versions, current_corpus
 
 
 def _partitions(spark: SparkSession) -> int:
@@ -183,19 +183,3 @@ def score_new_documents(spark: SparkSession, tables_dir: str, positive: str | No
     model = load_model(spark, run.path("model"))
     unsorted = corpus_from_reads(wire_docs(spark, tables_dir), ~F.col("split").isin("train", "test"))
     return write_table(score(model, unsorted), run.path("predictions"))
-
-
-__all__ = [
-    "VERSION_COLUMNS",
-    "corpus_quality_report",
-    "duplicate_documents",
-    "export_counts_tsv",
-    "export_legacy_layout",
-    "listing_reconciliation",
-    "merge_counts",
-    "merge_model_counts",
-    "newest_reads",
-    "score_new_documents",
-    "split_leakage",
-    "upsert_corpus_versions",
-]

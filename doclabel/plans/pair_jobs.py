@@ -7,10 +7,11 @@ and label are path components, so the filter reaches the Parquet scan.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from doclabel.operators.counts import (
     class_doc_stats,
@@ -131,8 +132,6 @@ def prior_odds(spark: SparkSession, tables_dir: str, positive: str | None = None
     n_pos, n_neg = counts.get(p, 0), counts.get(n, 0)
     if n_pos == 0 or n_neg == 0:
         raise EmptyClassError(f"no training documents for {p if n_pos == 0 else n!r}")
-    import math
-
     return spark.createDataFrame(
         [(p, n, n_pos, n_neg, math.log(n_pos / n_neg))],
         "positive string, negative string, n_pos bigint, n_neg bigint, log_prior double",
@@ -288,8 +287,6 @@ def most_indicative_terms(spark: SparkSession, tables_dir: str, positive: str |
     """The k terms with the largest smoothed log-likelihood ratio for each class."""
     _, _, model = _fitted(spark, tables_dir, "most_indicative_terms", positive, negative)
     v = model.vocab_size
-    import math
-
     lp_pos = F.log1p("n_pos") - F.lit(math.log(model.pos.n_tokens + v))
     lp_neg = F.log1p("n_neg") - F.lit(math.log(model.neg.n_tokens + v))
     t = model.term_table()
@@ -324,5 +321,3 @@ def prediction_explanations(spark: SparkSession, tables_dir: str, positive: str
         .select("doc_path", F.col("rank").cast("int"), "term", "tf", "evidence")
     )
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "T"}]
