@@ -50,3 +50,19 @@ def test_model_and_vector_trees(spark, tmp_path):
     assert numbered[("output/B/part-r-00000", 1)] == "x\t4\r"
     vectors = sorted(tuple(r) for r in stored_vectors(read_vector_tree(spark, root)).collect())
     assert vectors == [("A", "d1.txt", "a\\b", 1), ("A", "d1.txt", "x", 2)]
+
+
+def test_legacy_layout_round_trip(spark, sf_small, tmp_path):
+    from doclabel.plans import maintenance_jobs, pair_jobs
+
+    out = str(tmp_path / "export")
+    maintenance_jobs.export_legacy_layout(spark, sf_small, out_dir=out)
+    tree = f"{out}/tree"
+    lines = read_model_tree(spark, tree)
+    counts = sorted(tuple(r) for r in stored_counts(lines).collect())
+    assert counts == sorted(tuple(r) for r in pair_jobs.train_model(spark, sf_small).collect())
+    mass = {r.label: r.mass for r in stored_mass(lines).collect()}
+    stats = {r.label: r.n_lines for r in pair_jobs.class_mass(spark, sf_small).collect()}
+    assert mass == stats
+    table = spark.read.parquet(f"{tree}/lines")
+    assert table.where("file_path like 'output/test/%'").count() > 0
