@@ -91,16 +91,18 @@ def stored_model(spark: SparkSession, tables_dir: str, positive: str, negative:
         F.coalesce(F.sum("n_neg"), F.lit(0)).alias("neg_tokens"),
         F.count(F.lit(1)).alias("vocab_size"),
     ).first()
-    docs = {
-        r["label"]: r["n"]
-        for r in listing_entries(file_listing(spark, tables_dir))
+    # Prior counts and stored totals: a few numbers, collected together in one job.
+    listed = (
+        listing_entries(file_listing(spark, tables_dir))
         .where((F.col("split") == "train") & F.col("label").isin(*labels))
-        .groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    mass = {
-        r["label"]: r["mass"]
-        for r in stored_mass(model_lines(spark, tables_dir)).where(F.col("label").isin(*labels)).collect()
-    }
+        .groupBy("label").agg(F.count(F.lit(1)).alias("value"))
+        .select(F.lit("docs").alias("kind"), "label", "value")
+    )
+    totals = stored_mass(model_lines(spark, tables_dir)).where(F.col("label").isin(*labels)).select(
+        F.lit("mass").alias("kind"), "label", F.col("mass").alias("value"))
+    numbers = listed.unionByName(totals).collect()
+    docs = {r["label"]: r["value"] for r in numbers if r["kind"] == "docs"}
+    mass = {r["label"]: r["value"] for r in numbers if r["kind"] == "mass"}
     if need_mass:
         for lab in labels:
             if lab not in mass:
