@@ -37,7 +37,9 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 # Lengths from this share of a sequence on count as large.
 LARGE_SHARE = 0.12
-GROUPS = 96
+GROUPS = 24
+# Relative gain per sequence below which the program counts as solved.
+TOLERANCE = 0.01
 
 
 def _knapsack(sizes: np.ndarray, values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -68,7 +70,7 @@ def _knapsack(sizes: np.ndarray, values: np.ndarray, capacity: int) -> tuple[flo
 def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, float]]:
     """Columns (counts per size) and how often to use each, covering ``demand`` with the fewest sequences.
 
-    Solves the linear program exactly by the revised simplex method with one
+    Solves the linear program by the revised simplex method with one
     basis column per size.
     """
     basis = np.diag(capacity // sizes).astype(float)
@@ -76,7 +78,7 @@ def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list
     for _ in range(60 * len(sizes)):
         prices = np.linalg.solve(basis.T, np.ones(len(sizes)))
         value, column = _knapsack(sizes, prices, capacity)
-        if value <= 1 + 1e-7:
+        if value <= 1 + TOLERANCE:
             break
         direction = np.linalg.solve(basis, column.astype(float))
         steps = np.where(direction > 1e-9, use / np.where(direction > 1e-9, direction, 1), np.inf)

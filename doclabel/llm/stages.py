@@ -50,11 +50,10 @@ def _bit(key: Column) -> tuple[Column, Column]:
     return F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
 
 
-def possible_matches(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` may occur in ``wanted``: all that do, and a few others.
+def _marked(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """``df`` with ``_maybe``: false only if ``key`` does not occur in ``wanted``.
 
     ``wanted`` is folded into a bitmap of fixed size, the only thing broadcast.
-    It keeps most rows of ``df`` out of the shuffle of the exact join that follows.
     """
     word, place = _bit(F.col(wanted_key))
     bits = (
@@ -66,7 +65,26 @@ def possible_matches(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str
     return (
         df.withColumn("_word", word)
         .withColumn("_at", place)
-        .join(F.broadcast(bits), "_word")
-        .where(F.expr("(shiftrightunsigned(_bits, _at) & 1L) = 1L"))
+        .join(F.broadcast(bits), "_word", "left")
+        .withColumn("_maybe", F.expr("(shiftrightunsigned(coalesce(_bits, 0L), _at) & 1L) = 1L"))
         .drop("_word", "_at", "_bits")
     )
+
+
+def possible_matches(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` may occur in ``wanted``: all that do, and a few others.
+
+    It keeps most rows of ``df`` out of the shuffle of the exact join that follows.
+    """
+    return _marked(df, key, wanted, wanted_key).where("_maybe").drop("_maybe")
+
+
+def without(df: DataFrame, key: str, removed: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is not in the only column of ``removed``.
+
+    Only rows that may be removed are shuffled; the others pass where they are.
+    """
+    marked = _marked(df, key, removed, removed.columns[0])
+    unsure = marked.where("_maybe")
+    unsure = unsure.join(removed, unsure[key] == removed[removed.columns[0]], "left_anti")
+    return marked.where("not _maybe").unionByName(unsure).drop("_maybe").select(df.columns)
