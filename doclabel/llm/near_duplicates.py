@@ -160,7 +160,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFram
             keep.append(100 * common >= percent * (len(x) + len(y) - common))
         return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("end"))
+    ends = pairs.select(F.col("a").alias("end")).union(pairs.select("b"))
     texts = possible_matches(texts, "doc_id", ends, "end")
     side = lambda k: texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
     joined = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
