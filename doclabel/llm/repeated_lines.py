@@ -6,7 +6,8 @@ candidate, and of the candidates within every 50 words the smallest is selected.
 So two texts that share a run of lines of 50 words or more always have a selected
 fingerprint in common, wherever the run stands.
 
-Each selected fingerprint is joined with its first occurrence in order of
+Whole copies of an earlier document are found by the text's hash and need no
+fingerprints.  Each selected fingerprint is joined with its first occurrence in order of
 document and position.  From there the match is extended line by line both ways,
 and a run of 50 words or more is deleted from the later place.  The first
 occurrence of every line stays.
@@ -86,12 +87,14 @@ class Lines:
 def _lines(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Line hashes, word counts and fingerprints of each document."""
     columns: list[list] = [[], [], [], []]
+    n_words: list[int] = []
     for block in W.scan(batch["text"].to_pylist(), lower=False):
         lines = Lines(block)
         chosen, value = lines.fingerprints()
         inside = np.searchsorted(lines.text[chosen], np.arange(block.n_texts + 1))
         for k in range(block.n_texts):
             a, b, c, d = *lines.bounds[k : k + 2], *inside[k : k + 2]
+            n_words.append(int(lines.words[a:b].sum()))
             columns[0].append(lines.hashes[a:b].tobytes())
             columns[1].append(lines.words[a:b].astype(np.int32).tobytes())
             columns[2].append((chosen[c:d] - a).astype(np.int32))
@@ -100,12 +103,13 @@ def _lines(batch: pa.RecordBatch) -> pa.RecordBatch:
         [
             batch["doc_id"],
             batch["version"],
+            pa.array(n_words, pa.int64()),
             pa.array(columns[0], pa.binary()),
             pa.array(columns[1], pa.binary()),
             pa.array(columns[2], pa.list_(pa.int32())),
             pa.array(columns[3], pa.list_(pa.int64())),
         ],
-        names=["doc_id", "version", "hashes", "words", "lines", "prints"],
+        names=["doc_id", "version", "n_words", "hashes", "words", "lines", "prints"],
     )
 
 
@@ -175,16 +179,29 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         map_batches(
             texts,
             _lines,
-            "doc_id long, version long, hashes binary, words binary, lines array<int>, prints array<long>",
-        ),
+            "doc_id long, version long, n_words long, hashes binary, words binary, lines array<int>, prints array<long>",
+        ).withColumn("key", F.xxhash64("doc_id", "version")),
         "lines",
     )
+    # Whole copies: all lines go, if they are enough words.
+    texts_once = lines.groupBy("version").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    texts_once = texts_once.where("first_id < last_id").select("version", "first_id")
+    copies = (
+        lines.where(F.col("n_words") >= RUN_WORDS)
+        .select("doc_id", "version", "key", (F.octet_length("hashes") / 8).cast("int").alias("to"))
+        .join(texts_once, "version")
+        .where("doc_id > first_id")
+        .select("doc_id", "version", F.lit(0).alias("from"), "to", "key")
+    )
+    copies = staged(copies, "copies")
+    lines = without(lines, "key", copies.select(F.col("key").alias("copy_key")))
+
     prints = lines.select(
         "doc_id", "version", F.explode(F.arrays_zip("prints", "lines")).alias("p")
     ).select("doc_id", "version", F.col("p.prints").alias("print"), F.col("p.lines").alias("line"))
     place = F.struct("doc_id", "version", "line")
-    first = prints.groupBy("print").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    first = first.where("first != last").select("print", "first")
+    first = prints.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    first = staged(first.where("n > 1").select("print", "first"), "first-places")
     matches = (
         possible_matches(prints, "print", first, "print")
         .join(first, "print")
@@ -204,7 +221,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         _runs,
         "doc_id long, version long, from int, to int",
     )
-    runs = runs.groupBy("doc_id", "version").agg(F.collect_set(F.struct("from", "to")).alias("runs"))
+    runs = runs.unionByName(copies.drop("key")).groupBy("doc_id", "version").agg(F.collect_set(F.struct("from", "to")).alias("runs"))
     return staged(runs, "runs")
 
 
