@@ -21,6 +21,12 @@ REMEMBERED = 600_000
 _OTHER_SPACE = re.compile(r"[^\S ]")
 _NONE = np.iinfo(np.int64).max
 
+_SLOTS = 1 << 19
+
+
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(45)).astype(np.int64)
+
 
 class Encoder:
     """Token ids of whole texts under a BPE vocabulary file of the ``tokenizers`` library.
@@ -51,15 +57,48 @@ class Encoder:
             self._last[point] = vocabulary[chr(point) + self._suffix]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         keys = np.array([vocabulary[a] * self._size + vocabulary[b] for a, b in pairs])
-        order = np.argsort(keys)
-        self._keys, self._ranks = keys[order], order
+        self._place_pairs(keys)
         self._merged = np.array([vocabulary[a + b] for a, b in pairs])
         # The file's own split rule, which also yields the spaces between pieces.
         rule = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._pattern = regex.compile(f"{rule}| ")
+        # Most pieces are plain ASCII, which a lower-casing normaliser treats like Python.
+        probe = "".join(map(chr, range(33, 127)))
+        self._normalize_ascii = str.lower if self._normalize(probe) == probe.lower() else self._normalize
         self._known: dict[str, bytes] = {"": b""}  # by piece of text between spaces
         self._known_tokens: dict[str, bytes] = {}  # by pre-token
 
+    def _place_pairs(self, keys: np.ndarray) -> None:
+        """Put pairs in a hash table: each at the first free slot from its own on."""
+        self._slots = np.full(_SLOTS, -1, dtype=np.int64)
+        self._slot_ranks = np.zeros(_SLOTS, dtype=np.int64)
+        self._probes = 0
+        waiting = np.arange(len(keys))
+        while len(waiting):
+            slot = (_slot(keys[waiting]) + self._probes) & (_SLOTS - 1)
+            slot, first = np.unique(slot, return_index=True)
+            free = self._slots[slot] < 0
+            taken = waiting[first[free]]
+            self._slots[slot[free]] = keys[taken]
+            self._slot_ranks[slot[free]] = taken
+            waiting = np.setdiff1d(waiting, taken)
+            self._probes += 1
+
+    def _rank(self, keys: np.ndarray) -> np.ndarray:
+        """Merge rank of each pair, or _NONE."""
+        ranks = np.full(len(keys), _NONE)
+        slot = _slot(keys)
+        left = np.arange(len(keys))
+        for _ in range(self._probes):
+            held = self._slots[slot]
+            found = held == keys[left]
+            ranks[left[found]] = self._slot_ranks[slot[found]]
+            more = ~found & (held >= 0)
+            left, slot = left[more], (slot[more] + 1) & (_SLOTS - 1)
+            if not len(left):
+                break
+        return ranks
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as bytes."""
         pieces = [text.replace("\n", " ").split(" ") for text in texts]
@@ -83,8 +122,8 @@ class Encoder:
         spaced = [p for p in pieces if _OTHER_SPACE.search(p)] if _OTHER_SPACE.search(joined) else []
         rest = set(pieces).difference(special, spaced) if special or spaced else pieces
         ascii_only = [p for p in rest if p.isascii()]
-        self._together(ascii_only, self._pattern.findall)
-        self._together([p for p in rest if not p.isascii()], self._split_marked)
+        self._together(ascii_only, self._normalize_ascii, self._pattern.findall)
+        self._together([p for p in rest if not p.isascii()], self._normalize, self._split_marked)
         self._one_by_one(set(spaced).difference(special))
         for piece in special:
             parts = self._special_pattern.split(piece)
@@ -106,10 +145,12 @@ class Encoder:
             end = stop
         return out
 
-    def _together(self, pieces: list[str], split: Callable[[str], list[str]]) -> None:
+    def _together(
+        self, pieces: list[str], normalize: Callable[[str], str], split: Callable[[str], list[str]]
+    ) -> None:
         """Learn pieces that hold no white space, in one pass over all."""
         if pieces:
-            tokens = split(self._normalize(" ".join(pieces)))
+            tokens = split(normalize(" ".join(pieces)))
             self._merge_new(tokens)
             known = self._known_tokens
             ids, at = [b""] * len(pieces), 0
@@ -146,10 +187,8 @@ class Encoder:
         done_ids, done_owner = [], []
         while len(symbols):
             ranks = np.full(len(symbols), _NONE)
-            keys = symbols[:-1] * self._size + symbols[1:]
-            at = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
-            pair = (self._keys[at] == keys) & (owner[1:] == owner[:-1])
-            ranks[:-1][pair] = self._ranks[at[pair]]
+            pair = np.flatnonzero(owner[1:] == owner[:-1])
+            ranks[pair] = self._rank(symbols[pair] * self._size + symbols[pair + 1])
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
             lowest = np.minimum.reduceat(ranks, starts)
             lowest = np.repeat(lowest, np.diff(starts, append=len(owner)))
