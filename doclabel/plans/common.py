@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doclabel.sources.corpus import CORPUS_SPLITS, corpus_from_reads
+from doclabel.sources.corpus import CORPUS_SPLITS, corpus_from_reads, visible_reads
 from doclabel.sources.corpus_table import STAGE_PARTITIONS, read_corpus, write_corpus
 from doclabel.sources.tables import resolve_pair, wire_docs
 from doclabel.workspace import new_run_dir
@@ -21,6 +23,10 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """A folder not used before, for results written again when a run continues in its folder."""
+        return f"{self.dir}/{name}-{uuid.uuid4().hex[:12]}"
+
 
 # Session setting naming an ingested corpus table (see ``ingest_corpus``).  When
 # set, jobs read the corpus from it, and a class filter prunes its split/label
@@ -55,6 +61,28 @@ def class_corpus(spark: SparkSession, tables_dir: str, labels: list[str]) -> Dat
     return corpus_from_reads(reads)
 
 
+def training_corpus(spark: SparkSession, tables_dir: str, labels: list[str] | None = None) -> DataFrame:
+    """Training documents, optionally of ``labels`` only.
+
+    Split and label are path components, so both filters run in the scan and
+    texts of other documents are never read or shuffled.
+    """
+    table = ingested_corpus(spark)
+    source = table if table is not None else wire_docs(spark, tables_dir)
+    source = source.where(F.col("split") == "train")
+    if labels is not None:
+        source = source.where(F.col("label").isin(*labels))
+    return source if table is not None else corpus_from_reads(source)
+
+
+def document_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_path, split and label of every corpus document, without reading any text."""
+    table = ingested_corpus(spark)
+    if table is not None:
+        return table.select("doc_path", "split", "label")
+    return visible_reads(wire_docs(spark, tables_dir)).select("doc_path", "split", "label").distinct()
+
+
 def ingest_pair(run: Run, tables_dir: str, positive: str, negative: str) -> DataFrame:
     """Write the train and test documents of the two classes and read them back."""
     path = run.path("corpus")
@@ -66,4 +94,6 @@ def pair(spark: SparkSession, tables_dir: str, positive: str | None, negative: s
     return resolve_pair(spark, tables_dir, positive, negative)
 
 
-__all__ = ["CORPUS_SPLITS", "Run", "class_corpus", "corpus", "ingest_pair", "pair"]
+__all__ = [
+    "CORPUS_SPLITS", "Run", "class_corpus", "corpus", "document_labels", "ingest_pair", "pair", "training_corpus",
+]

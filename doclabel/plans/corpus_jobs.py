@@ -14,9 +14,10 @@ from doclabel.operators.counts import class_doc_stats, class_term_counts
 from doclabel.operators.documents import document_lengths as _document_lengths
 from doclabel.operators.documents import line_scan as _line_scan
 from doclabel.operators.documents import word_count as _word_count
-from doclabel.plans.common import Run, corpus
-from doclabel.sources.corpus import training_documents
+from doclabel.plans.common import Run, corpus, training_corpus
+from doclabel.sources.corpus import corpus_from_reads
 from doclabel.sources.corpus_table import read_corpus, write_corpus, write_table
+from doclabel.sources.tables import wire_docs
 
 
 def corpus_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,11 +29,12 @@ def ingest_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Write the current corpus as a table partitioned by split and label.
 
     Hidden files and folders other than train and test are left out; the
-    newest version of each path is kept and repeated reads count once.
+    newest version of each path is kept and repeated reads count once.  The read
+    log is always the source, also when the session names an ingested table.
     """
     run = Run(spark, "ingest_corpus", out_dir)
     path = run.path("corpus")
-    write_corpus(corpus(spark, tables_dir), path)
+    write_corpus(corpus_from_reads(wire_docs(spark, tables_dir)), path)
     return read_corpus(spark, path)
 
 
@@ -53,12 +55,12 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_term_counts_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training term counts of every class at once."""
-    return class_term_counts(training_documents(corpus(spark, tables_dir)))
+    return class_term_counts(training_corpus(spark, tables_dir))
 
 
 def class_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training documents per class, and how many of them have no tokens."""
-    stats = class_doc_stats(training_documents(corpus(spark, tables_dir)))
+    stats = class_doc_stats(training_corpus(spark, tables_dir))
     return stats.select("label", F.col("n_docs").cast("long"), F.col("n_empty").cast("long"))
 
 
@@ -66,21 +68,21 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct terms over all training documents (profiling, not scoring)."""
     from doclabel.operators.profiling import approx_vocabulary_size as estimate
 
-    return estimate(training_documents(corpus(spark, tables_dir)))
+    return estimate(training_corpus(spark, tables_dir))
 
 
 def approx_distinct_terms_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct training terms of every class."""
     from doclabel.operators.profiling import approx_distinct_terms_per_class as estimate
 
-    return estimate(training_documents(corpus(spark, tables_dir)))
+    return estimate(training_corpus(spark, tables_dir))
 
 
 def approx_document_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of training document length per class."""
     from doclabel.operators.profiling import approx_length_quantiles
 
-    return approx_length_quantiles(training_documents(corpus(spark, tables_dir)))
+    return approx_length_quantiles(training_corpus(spark, tables_dir))
 
 
 def approx_frequent_terms(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,7 +90,7 @@ def approx_frequent_terms(spark: SparkSession, tables_dir: str, out_dir: str | N
     from doclabel.operators.profiling import frequent_terms
 
     run = Run(spark, "approx_frequent_terms", out_dir)
-    counts = write_table(class_term_counts(training_documents(corpus(spark, tables_dir))),
+    counts = write_table(class_term_counts(training_corpus(spark, tables_dir)),
                          run.path("class_terms"))
     totals = {r["label"]: r["n"] for r in counts.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     return frequent_terms(counts, totals)

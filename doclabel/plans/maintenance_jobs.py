@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from doclabel.operators.quality import DAY_MICROS
 from doclabel.operators.counts import class_term_counts
 from doclabel.operators.documents import doc_terms
 from doclabel.operators.model import fit, load_model, score
-from doclabel.plans.common import Run, class_corpus, corpus, ingest_pair, pair
+from doclabel.plans.common import Run, corpus, ingest_pair, pair, training_corpus
 from doclabel.sources.corpus import corpus_from_reads, test_documents, training_documents
 from doclabel.sources.corpus_table import write_table
 from doclabel.sources.export import legacy_layout_lines, write_counts_tsv, write_legacy_layout
@@ -82,9 +84,11 @@ def upsert_corpus_versions(spark: SparkSession, tables_dir: str, out_dir: str |
     reads = wire_docs(spark, tables_dir).withColumn("_day", day)
     days = [r["_day"] for r in reads.select("_day").distinct().orderBy("_day").collect()]
     for day in days:
-        append_batch(reads.where(F.col("_day") == F.lit(day)).drop("_day"), run.path("versions"),
-                     day.strftime("%Y%m%d"))
-    return write_table(current_corpus(spark, run.path("versions")), run.path("corpus"))
+        start = (day - date(1970, 1, 1)).days * DAY_MICROS
+        of_day = (F.col("ingested_at") >= F.timestamp_micros(F.lit(start))) & (
+            F.col("ingested_at") < F.timestamp_micros(F.lit(start + DAY_MICROS)))
+        append_batch(reads.where(of_day).drop("_day"), run.path("versions"), day.strftime("%Y%m%d"))
+    return write_table(current_corpus(spark, run.path("versions")), run.new_path("corpus"))
 
 
 def _signed_terms(docs: DataFrame, sign: int) -> DataFrame:
@@ -174,12 +178,18 @@ def merge_model_counts(spark: SparkSession, tables_dir: str, cutoff=None, out_di
 
 
 def score_new_documents(spark: SparkSession, tables_dir: str, positive: str | None = None,
-                        negative: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Classify documents outside the train and test folders with a saved two-class model."""
-    p, n = pair(spark, tables_dir, positive, negative)
+                        negative: str | None = None, out_dir: str | None = None,
+                        model_dir: str | None = None) -> DataFrame:
+    """Classify documents outside the train and test folders with a saved two-class model.
+
+    ``model_dir`` names a model folder written by training; without it, a model of
+    the pair is trained and saved first.
+    """
     run = Run(spark, "score_new_documents", out_dir)
-    docs = class_corpus(spark, tables_dir, [p, n])
-    fit(training_documents(docs, [p, n]), p, n, run.path("model"))
-    model = load_model(spark, run.path("model"))
+    if model_dir is None:
+        p, n = pair(spark, tables_dir, positive, negative)
+        model_dir = run.new_path("model")
+        fit(training_corpus(spark, tables_dir, [p, n]), p, n, model_dir)
+    model = load_model(spark, model_dir)
     unsorted = corpus_from_reads(wire_docs(spark, tables_dir), ~F.col("split").isin("train", "test"))
-    return write_table(score(model, unsorted), run.path("predictions"))
+    return write_table(score(model, unsorted), run.new_path("predictions"))

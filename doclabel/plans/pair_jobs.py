@@ -33,14 +33,14 @@ from doclabel.operators.model import (
     term_evidence as _term_evidence,
     term_likelihoods as _term_likelihoods,
 )
-from doclabel.plans.common import Run, class_corpus, ingest_pair, pair
+from doclabel.plans.common import Run, class_corpus, document_labels, ingest_pair, pair, training_corpus
 from doclabel.sources.corpus import test_documents, training_documents
 from doclabel.sources.corpus_table import write_table
 
 
 def _pair_train(spark, tables_dir, positive, negative):
     p, n = pair(spark, tables_dir, positive, negative)
-    return p, n, training_documents(class_corpus(spark, tables_dir, [p, n]), [p, n])
+    return p, n, training_corpus(spark, tables_dir, [p, n])
 
 
 def _fitted(spark: SparkSession, tables_dir: str, job: str, positive, negative, out_dir=None):
@@ -126,7 +126,8 @@ def corpus_statistics(spark: SparkSession, tables_dir: str, positive: str | None
 def prior_odds(spark: SparkSession, tables_dir: str, positive: str | None = None,
                negative: str | None = None) -> DataFrame:
     """ln(D_pos / D_neg) from training document counts, without smoothing."""
-    p, n, train = _pair_train(spark, tables_dir, positive, negative)
+    p, n = pair(spark, tables_dir, positive, negative)
+    train = document_labels(spark, tables_dir).where((F.col("split") == "train") & F.col("label").isin(p, n))
     counts = {r["label"]: r["n_docs"] for r in train.groupBy("label").count()
               .withColumnRenamed("count", "n_docs").collect()}
     n_pos, n_neg = counts.get(p, 0), counts.get(n, 0)
@@ -154,9 +155,12 @@ def vectorize_test_set(spark: SparkSession, tables_dir: str, positive: str | Non
     return write_table(doc_terms(test), run.path("doc_terms"))
 
 
-def _predictions(run: Run, model: BinaryModel, docs: DataFrame, mass="tokens", mask=False) -> DataFrame:
+def _predictions(run: Run, model: BinaryModel, docs: DataFrame, mass="tokens", mask=False,
+                 terms: DataFrame | None = None) -> DataFrame:
     test = test_documents(docs, [model.positive, model.negative])
-    return write_table(score(model, test, mass, mask), run.path("predictions"))
+    if terms is not None:
+        test = test.select("doc_path", "label")
+    return write_table(score(model, test, mass, mask, terms=terms), run.path("predictions"))
 
 
 def score_test_documents(spark: SparkSession, tables_dir: str, positive: str | None = None,
@@ -169,8 +173,8 @@ def score_test_documents(spark: SparkSession, tables_dir: str, positive: str | N
 def _train_and_evaluate(spark, tables_dir, positive, negative, out_dir, mass, mask, job):
     run, docs, model = _fitted(spark, tables_dir, job, positive, negative, out_dir)
     test = test_documents(docs, [model.positive, model.negative])
-    write_table(doc_terms(test), run.path("doc_terms"))
-    preds = _predictions(run, model, docs, mass, mask)
+    terms = write_table(doc_terms(test), run.path("doc_terms"))
+    preds = _predictions(run, model, docs, mass, mask, terms)
     metrics = evaluate(preds, model.positive, model.negative)
     return write_table(metrics.coalesce(1), run.path("metrics"))
 

@@ -1,7 +1,7 @@
 """Train-and-evaluate as restartable stages.
 
 Each stage writes its table to a fresh folder and, only after that write
-succeeded, a marker ``_done/<stage>-<fingerprint>`` naming the folder.  The
+succeeded, a marker under ``_done`` naming the folder.  The
 fingerprint covers the job parameters and the input files (path, size and
 modification time of every file of the input tables), so a marker from a run
 over other input or parameters is never found.  On restart a stage with a
@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from doclabel.operators.documents import doc_terms
 from doclabel.operators.evaluation import evaluate
 from doclabel.operators.model import fit, load_model, score
-from doclabel.plans.common import Run, class_corpus, pair
+from doclabel.plans.common import CORPUS_TABLE_SETTING, Run, class_corpus, pair
 from doclabel.sources.corpus import test_documents, training_documents
 from doclabel.sources.corpus_table import STAGE_PARTITIONS, read_corpus, write_corpus
-from doclabel.sources.export import path_exists
+from doclabel.sources.version_log import append_once, complete_batches
 
 STAGES = ("corpus", "model", "doc_terms", "predictions", "metrics")
 
@@ -56,13 +56,12 @@ class StagedRun:
         self.built: list[str] = []
 
     def _marker(self, stage: str) -> str:
-        return f"{self.root}/_done/{stage}-{self.fingerprint}"
+        return f"{stage}_{self.fingerprint}"
 
     def done_folder(self, stage: str) -> str | None:
-        marker = self._marker(stage)
-        if not path_exists(self.spark, f"{marker}/_SUCCESS"):
-            return None
-        return self.spark.read.parquet(marker).first()["folder"]
+        # Every attempt at a marker has a folder of its own; one left half written is ignored.
+        marker = complete_batches(self.spark, f"{self.root}/_done").get(self._marker(stage))
+        return None if marker is None else self.spark.read.parquet(marker).first()["folder"]
 
     def stage(self, name: str, build: Callable[[str], None]) -> str:
         """The folder of stage ``name``, built by ``build(folder)`` unless already complete."""
@@ -72,8 +71,8 @@ class StagedRun:
             return folder
         folder = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
         build(folder)
-        self.spark.createDataFrame([(name, folder, self.fingerprint)], "stage string, folder string, fp string") \
-            .coalesce(1).write.mode("errorifexists").parquet(self._marker(name))
+        marker = self.spark.createDataFrame([(name, folder, self.fingerprint)], "stage string, folder string, fp string")
+        append_once(marker.coalesce(1), f"{self.root}/_done", self._marker(name))
         self.built.append(name)
         return folder
 
@@ -84,6 +83,8 @@ def resume_train_and_evaluate(spark: SparkSession, tables_dir: str, positive: st
     p, n = pair(spark, tables_dir, positive, negative)
     root = run_dir or Run(spark, "resume_train_and_evaluate").dir
     tables = [f"{tables_dir.rstrip('/')}/{t}.parquet" for t in ("wire_docs", "class_pairs")]
+    if ingested := spark.conf.get(CORPUS_TABLE_SETTING, None):
+        tables.append(ingested)
     fp = input_fingerprint(spark, tables, {"positive": p, "negative": n, "job": "train_and_evaluate"})
     run = StagedRun(spark, root, fp)
 

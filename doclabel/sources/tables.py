@@ -58,7 +58,9 @@ def default_pair(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 def resolve_pair(
     spark: SparkSession, tables_dir: str, positive: str | None, negative: str | None
 ) -> tuple[str, str]:
-    """The given pair, or the default task's pair when either is missing."""
+    """The given pair, or the default task's pair when neither is given."""
+    if (positive is None) != (negative is None):
+        raise ValueError("give both positive and negative, or neither")
     if positive is not None and negative is not None:
         return positive, negative
     return default_pair(spark, tables_dir)

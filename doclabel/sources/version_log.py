@@ -68,10 +68,12 @@ def is_applied(spark: SparkSession, root: str, batch_key: str) -> bool:
     return batch_key in complete_batches(spark, root)
 
 
-def append_once(rows: DataFrame, root: str, batch_key: str, by_path: bool = False) -> bool:
+def append_once(rows: DataFrame, root: str, batch_key: str, by_path: bool = False,
+                partition_by: str | None = None) -> bool:
     """Write ``rows`` as batch ``batch_key`` under ``root`` once; False when already there.
 
-    With ``by_path`` the batch is partitioned by :func:`path_bucket`.
+    With ``by_path`` the batch is partitioned by :func:`path_bucket`, else by
+    the column ``partition_by`` if given.
     """
     spark = rows.sparkSession
     if "-" in batch_key or "/" in batch_key:
@@ -81,6 +83,8 @@ def append_once(rows: DataFrame, root: str, batch_key: str, by_path: bool = Fals
     folder = f"{root}/batch={batch_key}-{uuid.uuid4().hex[:12]}"
     if by_path:
         rows.withColumn("_bucket", path_bucket()).write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+    elif partition_by is not None:
+        rows.write.mode("errorifexists").partitionBy(partition_by).parquet(folder)
     else:
         rows.write.mode("errorifexists").parquet(folder)
     return True

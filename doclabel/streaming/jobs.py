@@ -11,14 +11,16 @@ term counts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclabel.functions.text import tokens
-from doclabel.operators.model import BinaryModel, fit, log_odds_expr, predicted_expr, score_parts
+from doclabel.operators.model import BinaryModel, fit, load_model, log_odds_expr, predicted_expr, score_parts
 from doclabel.operators.quality import DAY_MICROS
-from doclabel.plans.common import Run, class_corpus, pair
-from doclabel.sources.corpus import newest_reads, training_documents
+from doclabel.plans.common import Run, pair, training_corpus
+from doclabel.sources.corpus import newest_reads
 from doclabel.sources.corpus_table import write_table
 from doclabel.sources.version_log import (
     append_batch,
@@ -81,7 +83,7 @@ def stream_ingest_corpus(spark: SparkSession, tables_dir: str, out_dir: str | No
     run = Run(spark, "stream_ingest_corpus", out_dir)
     stream = read_log_stream(spark, f"{tables_dir}/wire_docs.parquet", max_files_per_trigger)
     ingest_stream(stream, run.path("versions"), run.path("checkpoint"))
-    return write_table(current_corpus(spark, run.path("versions")), run.path("corpus"))
+    return write_table(current_corpus(spark, run.path("versions")), run.new_path("corpus"))
 
 
 def _signed_counts(docs: DataFrame, sign: int) -> DataFrame:
@@ -133,7 +135,7 @@ def stream_class_term_counts(spark: SparkSession, tables_dir: str, out_dir: str
     run = Run(spark, "stream_class_term_counts", out_dir)
     stream = read_log_stream(spark, f"{tables_dir}/wire_docs.parquet", max_files_per_trigger)
     _run_to_end(stream, count_handler(run.path("versions"), run.path("deltas")), run.path("checkpoint"))
-    return write_table(current_counts(spark, run.path("deltas")), run.path("class_terms"))
+    return write_table(current_counts(spark, run.path("deltas")), run.new_path("class_terms"))
 
 
 def score_handler(model: BinaryModel, scores_root: str):
@@ -158,13 +160,27 @@ def score_handler(model: BinaryModel, scores_root: str):
     return handle
 
 
+def _model_of_run(spark: SparkSession, tables_dir: str, run: Run, positive: str, negative: str) -> BinaryModel:
+    """The model an earlier run in this folder finished for the pair, else a newly trained one."""
+    saved = logged_rows(spark, run.path("models"))
+    if saved is not None:
+        row = saved.where((F.col("positive") == positive) & (F.col("negative") == negative)).first()
+        if row is not None:
+            return load_model(spark, row["folder"])
+    folder = run.new_path("model")
+    model = fit(training_corpus(spark, tables_dir, [positive, negative]), positive, negative, folder)
+    done = spark.createDataFrame([(positive, negative, folder)], "positive string, negative string, folder string")
+    append_once(done.coalesce(1), run.path("models"), f"m{uuid.uuid4().hex}")
+    return model
+
+
 def stream_score_documents(spark: SparkSession, tables_dir: str, positive: str | None = None,
                            negative: str | None = None, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Score the pair's test documents as their reads stream in, newest version wins."""
     p, n = pair(spark, tables_dir, positive, negative)
     run = Run(spark, "stream_score_documents", out_dir)
-    model = fit(training_documents(class_corpus(spark, tables_dir, [p, n]), [p, n]), p, n, run.path("model"))
+    model = _model_of_run(spark, tables_dir, run, p, n)
     stream = read_log_stream(spark, f"{tables_dir}/wire_docs.parquet", max_files_per_trigger)
     _run_to_end(stream, score_handler(model, run.path("scores")), run.path("checkpoint"))
     logged = logged_rows(spark, run.path("scores"))
@@ -172,7 +188,7 @@ def stream_score_documents(spark: SparkSession, tables_dir: str, positive: str |
         return spark.createDataFrame([], "doc_path string, label string, log_odds double, predicted string")
     newest = newest_reads(logged, ["doc_path", "label", "log_odds", "predicted", "modified_at", "ingested_at",
                                    "read_id"])
-    return write_table(newest.select("doc_path", "label", "log_odds", "predicted"), run.path("predictions"))
+    return write_table(newest.select("doc_path", "label", "log_odds", "predicted"), run.new_path("predictions"))
 
 
 def utc_day(ts: str) -> F.Column:
@@ -185,12 +201,13 @@ def day_close_micros(day: F.Column) -> F.Column:
     return (F.unix_date(day).cast("long") + F.lit(DAYS_OPEN)) * F.lit(DAY_MICROS)
 
 
-def intake_handler(root: str):
+def intake_handler(root: str, emit_days: bool = True):
     """foreachBatch handler for the daily intake stream and its late-read side output.
 
-    Each batch logs its on-time and late reads once.  Then every day whose
-    window has closed by the latest ingestion time seen, and that has not
-    been emitted yet, gets its final row appended to the daily table.
+    Each batch logs its on-time and late reads once.  Then the days whose window
+    the batch's newest ingestion time has closed get their rows, and so does any
+    day closed earlier that the batch still brings an on-time read for, as files
+    may come out of order.  A day's newest rows are the valid ones.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -200,10 +217,16 @@ def intake_handler(root: str):
             "day", utc_day("modified_at"))
         late = F.unix_micros("ingested_at") > day_close_micros(F.col("day"))
         append_once(rows.where(late).dropDuplicates(["read_id"]).drop("day"), f"{root}/late", key)
-        append_once(rows.where(~late).dropDuplicates(["read_id"]), f"{root}/on_time", key)
-        append_once(rows.agg(F.max("ingested_at").alias("seen")), f"{root}/progress", key)
+        if not emit_days:
+            return
+        on_time = rows.where(~late).dropDuplicates(["read_id"])
+        days = [r["day"] for r in on_time.select("day").distinct().collect()]
+        if days:
+            append_once(on_time, f"{root}/on_time", key, partition_by="day")
+        seen = rows.agg(F.unix_micros(F.max("ingested_at")).alias("seen"))
+        append_once(seen.withColumn("batch_no", F.lit(batch_id).cast("long")), f"{root}/progress", key)
         if not is_applied(spark, f"{root}/daily", key):
-            emit_closed_days(spark, root, key)
+            emit_closed_days(spark, root, key, batch_id, days)
 
     return handle
 
@@ -215,27 +238,38 @@ def _day_rows(reads: DataFrame) -> DataFrame:
     )
 
 
-def emit_closed_days(spark: SparkSession, root: str, key: str, flush: bool = False) -> None:
-    """Append rows of days closed by now (or all remaining days when ``flush``)."""
+def emit_closed_days(spark: SparkSession, root: str, key: str, batch_id: int, touched: list) -> None:
+    """Append rows of the days that batch ``batch_id`` closed, and of closed days among ``touched``.
+
+    The day is the partition of the on-time log, so only these days are read.
+    """
+    progress = logged_rows(spark, f"{root}/progress")
+    earlier = F.col("batch_no") < batch_id
+    seen = progress.where(F.col("batch_no") <= batch_id).agg(
+        F.max("seen").alias("now"), F.max(F.when(earlier, F.col("seen"))).alias("before")).first()
     on_time = logged_rows(spark, f"{root}/on_time")
-    if on_time is None:
+    if seen["now"] is None or on_time is None:
         return
-    emitted = logged_rows(spark, f"{root}/daily")
-    pending = on_time
-    if emitted is not None:
-        pending = on_time.join(emitted.select("day").distinct(), "day", "left_anti")
-    if not flush:
-        seen = logged_rows(spark, f"{root}/progress").agg(F.max("seen").alias("seen")).first()["seen"]
-        if seen is None:
-            return
-        pending = pending.where(day_close_micros(F.col("day")) < F.unix_micros(F.lit(seen)))
-    append_once(_day_rows(pending), f"{root}/daily", key)
+    close = day_close_micros(F.col("day"))
+    newly = close >= F.lit(seen["before"] or -(1 << 62))
+    wanted = (close < F.lit(seen["now"])) & ((newly | F.col("day").isin(*touched)) if touched else newly)
+    on_time = on_time.withColumn("day", F.col("day").cast("date"))
+    append_once(_day_rows(on_time.where(wanted)).withColumn("batch_no", F.lit(batch_id).cast("long")), f"{root}/daily", key)
 
 
 def daily_intake(spark: SparkSession, root: str) -> DataFrame:
-    rows = logged_rows(spark, f"{root}/daily")
-    if rows is None:
+    """The newest rows of every closed day, and the counts so far of the days still open."""
+    on_time = logged_rows(spark, f"{root}/on_time")
+    if on_time is None:
         return spark.createDataFrame([], "day date, label string, n_reads bigint, n_paths bigint")
+    on_time = on_time.withColumn("day", F.col("day").cast("date"))
+    emitted = logged_rows(spark, f"{root}/daily")
+    if emitted is None:
+        rows = _day_rows(on_time)
+    else:
+        newest = emitted.groupBy("day").agg(F.max("batch_no").alias("batch_no"))
+        still_open = on_time.join(newest.select("day"), "day", "left_anti")
+        rows = emitted.join(newest, ["day", "batch_no"]).drop("batch_no").unionByName(_day_rows(still_open))
     return rows.select("day", "label", F.col("n_reads").cast("long"), F.col("n_paths").cast("long"))
 
 
@@ -247,11 +281,11 @@ def late_reads(spark: SparkSession, root: str) -> DataFrame:
     return rows.dropDuplicates(["read_id"]).select("read_id", "doc_path", "label", "modified_at", "ingested_at")
 
 
-def _run_intake(spark: SparkSession, tables_dir: str, run: Run, max_files_per_trigger: int | None) -> str:
+def _run_intake(spark: SparkSession, tables_dir: str, run: Run, max_files_per_trigger: int | None,
+                emit_days: bool = True) -> str:
     root = run.path("intake")
     stream = read_log_stream(spark, f"{tables_dir}/wire_docs.parquet", max_files_per_trigger)
-    _run_to_end(stream, intake_handler(root), run.path("checkpoint"))
-    emit_closed_days(spark, root, "end", flush=True)
+    _run_to_end(stream, intake_handler(root, emit_days), run.path("checkpoint"))
     return root
 
 
@@ -259,7 +293,8 @@ def stream_daily_intake(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Reads per modification day and class; each day closes four UTC midnights after it starts.
 
-    When the available input ends, the days still open are emitted too.
+    Days still open when the available input ends are counted too, but not kept:
+    a later run in the same folder counts them again.
     """
     run = Run(spark, "stream_daily_intake", out_dir)
     return daily_intake(spark, _run_intake(spark, tables_dir, run, max_files_per_trigger))
@@ -269,4 +304,4 @@ def stream_late_reads(spark: SparkSession, tables_dir: str, out_dir: str | None
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Reads that arrived after their day's intake window had closed."""
     run = Run(spark, "stream_late_reads", out_dir)
-    return late_reads(spark, _run_intake(spark, tables_dir, run, max_files_per_trigger))
+    return late_reads(spark, _run_intake(spark, tables_dir, run, max_files_per_trigger, emit_days=False))

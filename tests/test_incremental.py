@@ -123,7 +123,7 @@ def test_resume_rebuilds_partial_and_stale_stages(spark, sf_tiny, tmp_path, monk
         resume.resume_train_and_evaluate(spark, sf_tiny, run_dir=run_dir)
     monkeypatch.undo()
     done = sorted(os.listdir(os.path.join(run_dir, "_done")))
-    assert [d.split("-")[0] for d in done] == ["corpus", "doc_terms", "model"]
+    assert [d.removeprefix("batch=").rsplit("_", 1)[0] for d in done] == ["corpus", "doc_terms", "model"]
     got = _rows(resume.resume_train_and_evaluate(spark, sf_tiny, run_dir=run_dir))
     assert got == _rows(pair_jobs.train_and_evaluate(spark, sf_tiny))
     corpora = [d for d in os.listdir(run_dir) if d.startswith("corpus-") and d != "corpus-halfwritten"]
@@ -149,9 +149,7 @@ def test_daily_intake_emits_each_day_once_after_it_closes(spark, odd_dir, tmp_pa
     # Every day emitted during the stream had closed by the latest ingestion time seen then.
     seen = spark.read.parquet(f"{root}/progress").agg(F.max("seen")).first()[0]
     closes = [((r.day.toordinal() - 719163) + 4) * DAY_MICROS for r in emitted.select("day").distinct().collect()]
-    latest = int(seen.timestamp() * 1_000_000)
-    assert all(c < latest for c in closes)
-    streaming.emit_closed_days(spark, root, "end", flush=True)
+    assert all(c < seen for c in closes)
     final = streaming.daily_intake(spark, root)
     from tests.oracle import duck_rows
     from doclabel.plans.reference_sql import STREAM_DAILY_INTAKE_SQL
