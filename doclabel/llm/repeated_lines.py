@@ -135,6 +135,16 @@ def _runs(batch: pa.RecordBatch) -> pa.RecordBatch | None:
                 rows.append((k, start, end))
     if not rows:
         return None
+    # A document's rows stand together; its overlapping runs are joined here already.
+    ids, versions = batch["doc_id"].to_pylist(), batch["version"].to_pylist()
+    joined: list[list[int]] = []
+    for k, start, end in sorted(rows, key=lambda x: (ids[x[0]], versions[x[0]], x[1])):
+        last = joined[-1] if joined else None
+        if last and (ids[last[0]], versions[last[0]]) == (ids[k], versions[k]) and start <= last[2]:
+            last[2] = max(last[2], end)
+        else:
+            joined.append([k, start, end])
+    rows = joined
     k, start, end = (np.array(c) for c in zip(*rows))
     ids = batch.select(["doc_id", "version"]).take(pa.array(k))
     return pa.RecordBatch.from_arrays(
@@ -215,7 +225,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     earlier = possible_matches(hashes, "doc_id", matches, "first_id").select(
         F.col("doc_id").alias("first_id"), F.col("version").alias("first_version"), F.col("hashes").alias("first_hashes")
     )
-    joined = matches.join(own, ["doc_id", "version"]).join(earlier, ["first_id", "first_version"])
+    joined = matches.join(earlier, ["first_id", "first_version"]).join(own, ["doc_id", "version"])
     runs = map_batches(
         joined.select("doc_id", "version", "matches", "hashes", "words", "first_hashes"),
         _runs,
