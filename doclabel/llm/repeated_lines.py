@@ -7,7 +7,9 @@ So two texts that share a run of lines of 50 words or more always have a selecte
 fingerprint in common, wherever the run stands.
 
 Whole copies of an earlier document are found by the text's hash and need no
-fingerprints.  Each selected fingerprint is joined with its first occurrence in order of
+fingerprints.  A long passage has several selected fingerprints; those that always
+stand behind the same one, with the same lines between, add nothing to it and are
+left out.  Each of the others is joined with its first occurrence in order of
 document and position.  From there the match is extended line by line both ways,
 and a run of 50 words or more is deleted from the later place.  The first
 occurrence of every line stays.
@@ -53,11 +55,11 @@ class Lines:
         self.text = block.text[first]
         self.bounds = np.searchsorted(self.text, np.arange(block.n_texts + 1))
 
-    def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
-        """(line, hash) of the selected fingerprints."""
+    def fingerprints(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(line, hash, hash of the lines since the fingerprint before) of the selected fingerprints."""
         n = len(self.hashes)
         if not n:
-            return np.zeros(0, np.int64), self.hashes
+            return np.zeros(0, np.int64), self.hashes, self.hashes
         total = np.concatenate(([0], np.cumsum(self.words)))
         power, inverse = W._power_tables(n + 1)
         running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.hashes * power[:n], dtype=np.uint64)))
@@ -81,16 +83,17 @@ class Lines:
         a = table[level, line]
         b = table[level, last - (1 << level) + 1]
         chosen = np.unique(np.where(value[b] < value[a], b, a)[whole])
-        return chosen, value[chosen]
+        before = np.concatenate((chosen[:1], chosen[:-1]))
+        return chosen, value[chosen], W.mix((running[chosen] - running[before]) * inverse[before])
 
 
 def _lines(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Line hashes, word counts and fingerprints of each document."""
-    columns: list[list] = [[], [], [], []]
+    columns: list[list] = [[], [], [], [], [], []]
     n_words: list[int] = []
     for block in W.scan(batch["text"].to_pylist(), lower=False):
         lines = Lines(block)
-        chosen, value = lines.fingerprints()
+        chosen, value, between = (x.view(np.int64) for x in lines.fingerprints())
         inside = np.searchsorted(lines.text[chosen], np.arange(block.n_texts + 1))
         for k in range(block.n_texts):
             a, b, c, d = *lines.bounds[k : k + 2], *inside[k : k + 2]
@@ -98,7 +101,10 @@ def _lines(batch: pa.RecordBatch) -> pa.RecordBatch:
             columns[0].append(lines.hashes[a:b].tobytes())
             columns[1].append(lines.words[a:b].astype(np.int32).tobytes())
             columns[2].append((chosen[c:d] - a).astype(np.int32))
-            columns[3].append(value[c:d].view(np.int64))
+            columns[3].append(value[c:d])
+            # The first fingerprint of a text has none before it.
+            columns[4].append([None, *value[c : max(c, d - 1)].tolist()][: d - c])
+            columns[5].append(between[c:d])
     return pa.RecordBatch.from_arrays(
         [
             batch["doc_id"],
@@ -107,9 +113,9 @@ def _lines(batch: pa.RecordBatch) -> pa.RecordBatch:
             pa.array(columns[0], pa.binary()),
             pa.array(columns[1], pa.binary()),
             pa.array(columns[2], pa.list_(pa.int32())),
-            pa.array(columns[3], pa.list_(pa.int64())),
+            *(pa.array(c, pa.list_(pa.int64())) for c in columns[3:]),
         ],
-        names=["doc_id", "version", "n_words", "hashes", "words", "lines", "prints"],
+        names=["doc_id", "version", "n_words", "hashes", "words", "lines", "prints", "before", "between"],
     )
 
 
@@ -178,6 +184,18 @@ def _delete(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _leading(first: DataFrame) -> DataFrame:
+    """Repeated fingerprints without those that only continue another one.
+
+    If all occurrences of a fingerprint stand behind the same one, with the same
+    lines between, and there are as many of both, then each match of the earlier one
+    extends over this one.
+    """
+    earlier = first.select(F.col("print").alias("earlier"), F.col("n").alias("earlier_n"))
+    continues = (first["before"] == earlier["earlier"]) & (first["n"] == earlier["earlier_n"])
+    return first.join(earlier, continues, "left_anti").select("print", "first")
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, version, runs): runs of lines to delete; version is the text's hash."""
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
@@ -189,7 +207,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         map_batches(
             texts,
             _lines,
-            "doc_id long, version long, n_words long, hashes binary, words binary, lines array<int>, prints array<long>",
+            "doc_id long, version long, n_words long, hashes binary, words binary, lines array<int>, prints array<long>,"
+            " before array<long>, between array<long>",
         ).withColumn("key", F.xxhash64("doc_id", "version")),
         "lines",
     )
@@ -206,12 +225,31 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     copies = staged(copies, "copies")
     lines = without(lines, "key", copies.select(F.col("key").alias("copy_key")))
 
-    prints = lines.select(
-        "doc_id", "version", F.explode(F.arrays_zip("prints", "lines")).alias("p")
-    ).select("doc_id", "version", F.col("p.prints").alias("print"), F.col("p.lines").alias("line"))
+    prints = lines.select("doc_id", "version", F.explode(F.arrays_zip("prints", "lines", "before", "between")).alias("p"))
+    prints = prints.select("doc_id", "version", F.col("p.prints").alias("print"), "p.lines", "p.before", "p.between")
+    prints = prints.withColumnRenamed("lines", "line")
     place = F.struct("doc_id", "version", "line")
-    first = prints.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    first = staged(first.where("n > 1").select("print", "first"), "first-places")
+    first = _leading(
+        staged(
+            prints.groupBy("print")
+            .agg(
+                F.min(F.struct("doc_id", "version", "line", "before")).alias("first"),
+                F.count("*").alias("n"),
+                F.min("between").alias("between"),
+                F.max("between").alias("other"),
+            )
+            .where("n > 1")
+            .select(
+                "print",
+                F.struct("first.doc_id", "first.version", "first.line").alias("first"),
+                "n",
+                F.when(F.col("between") == F.col("other"), F.col("first.before")).alias("before"),
+            ),
+            "first-places",
+        )
+    )
+    first = staged(first, "leading-places")
+    prints = prints.drop("before", "between")
     matches = (
         possible_matches(prints, "print", first, "print")
         .join(first, "print")

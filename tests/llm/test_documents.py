@@ -159,6 +159,17 @@ def test_repeated_passages_go_and_the_rest_stays(docs, rows, none):
     assert repeated_lines.remove_repeated_lines(none).count() == 0
 
 
+def test_long_passages_go_up_to_where_they_differ(spark):
+    long, other = _prose(70, 360), _prose(71, 270)
+    sentences = long.split(". ")
+    sentences[20] = "Here is another sentence"
+    own = [_prose(80 + k, 27) for k in range(4)]
+    texts = [long + " " + other, own[0] + " " + long, own[1] + " " + ". ".join(sentences) + " " + other, own[2] + " " + other + " " + own[3]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: " ".join(r.text.split()) for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: own[0], 2: own[1] + " Here is another sentence.", 3: own[2] + " " + own[3]}
+
+
 def test_personal_data_matches_plain_expressions(docs, rows, none):
     kinds = ["email", "ip", "card", "phone"]
     patterns = [
