@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclabel.llm import words as W
-from doclabel.llm.stages import map_batches, possible_matches, staged, without
+from doclabel.llm.stages import map_batches, possible_matches, split_by_matches, staged, without
 from doclabel.sources.tables import read_table
 
 RUN_WORDS = 50
@@ -163,20 +163,24 @@ def _delete(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Cut the listed runs of lines out of each text."""
     texts, out, removed = batch["text"].to_pylist(), [], []
     runs = batch["runs"].to_pylist()
-    for block in W.scan(texts, lower=False):
+    for block in W.scan([text if found else b"" for text, found in zip(texts, runs)], lower=False):
         lines = Lines(block)
         for k in range(block.n_texts):
             text = texts[block.first + k]
+            if not runs[block.first + k]:
+                out.append(text)
+                removed.append(0)
+                continue
             a, b = lines.bounds[k : k + 2]
             starts = np.append(lines.starts[a:b] - block.text_starts[k], len(text))
             drop = np.zeros(b - a + 1, dtype=np.int64)
-            for run in runs[block.first + k] or ():
+            for run in runs[block.first + k]:
                 drop[run["from"]] += 1
                 drop[run["to"]] -= 1
             keep = np.cumsum(drop)[:-1] == 0
             edges = np.flatnonzero(np.diff(np.concatenate(([False], keep, [False])).astype(np.int8)))
             kept = b"".join(text[starts[x] : starts[y]] for x, y in zip(edges[::2], edges[1::2]))
-            out.append(kept if len(keep) else text)
+            out.append(kept)
             removed.append(int((~keep).sum()))
     return pa.RecordBatch.from_arrays(
         [batch["row"], pa.array(out, pa.binary()), pa.array(removed, pa.int64())],
@@ -184,16 +188,21 @@ def _delete(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _leading(first: DataFrame) -> DataFrame:
+def _leading(first: DataFrame, prints: DataFrame) -> DataFrame:
     """Repeated fingerprints without those that only continue another one.
 
     If all occurrences of a fingerprint stand behind the same one, with the same
     lines between, and there are as many of both, then each match of the earlier one
     extends over this one.
     """
-    earlier = first.select(F.col("print").alias("earlier"), F.col("n").alias("earlier_n"))
-    continues = (first["before"] == earlier["earlier"]) & (first["n"] == earlier["earlier_n"])
-    return first.join(earlier, continues, "left_anti").select("print", "first")
+    behind = prints.groupBy("print").agg(
+        F.min("before").alias("before"), F.min("between").alias("between"), F.max("between").alias("other"),
+        F.max("before").alias("other_before"), F.count("before").alias("n"),
+    )
+    behind = behind.where("between = other and before = other_before")
+    earlier = first.select(F.col("print").alias("before"), "n")
+    continuing = behind.join(first.select("print", "n"), ["print", "n"]).join(earlier, ["before", "n"], "left_semi")
+    return first.select("print", "first").join(continuing.select("print"), "print", "left_anti")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -229,26 +238,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     prints = prints.select("doc_id", "version", F.col("p.prints").alias("print"), "p.lines", "p.before", "p.between")
     prints = prints.withColumnRenamed("lines", "line")
     place = F.struct("doc_id", "version", "line")
-    first = _leading(
-        staged(
-            prints.groupBy("print")
-            .agg(
-                F.min(F.struct("doc_id", "version", "line", "before")).alias("first"),
-                F.count("*").alias("n"),
-                F.min("between").alias("between"),
-                F.max("between").alias("other"),
-            )
-            .where("n > 1")
-            .select(
-                "print",
-                F.struct("first.doc_id", "first.version", "first.line").alias("first"),
-                "n",
-                F.when(F.col("between") == F.col("other"), F.col("first.before")).alias("before"),
-            ),
-            "first-places",
-        )
-    )
-    first = staged(first, "leading-places")
+    first = prints.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    first = staged(first.where("n > 1"), "first-places")
+    first = staged(_leading(first, possible_matches(prints, "print", first, "print")), "leading-places")
     prints = prints.drop("before", "between")
     matches = (
         possible_matches(prints, "print", first, "print")
@@ -282,16 +274,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     earlier column ``removed_lines`` is replaced.
     """
     runs = repeated_runs(docs)
-    ids = runs.select("doc_id").distinct()
     docs = docs.drop("removed_lines")
     columns = [c for c in docs.columns if c != "text"]
-    untouched = without(docs, "doc_id", ids).withColumn("removed_lines", F.lit(0).cast("long"))
-    touched = possible_matches(docs, "doc_id", ids, "doc_id").join(ids, "doc_id", "left_semi")
+    # Only texts that may have runs are shuffled, once.
+    untouched, touched = split_by_matches(docs, "doc_id", runs, "doc_id")
+    untouched = untouched.withColumn("removed_lines", F.lit(0).cast("long"))
     touched = touched.select(
         "doc_id",
         F.xxhash64("text").alias("version"),
         F.struct(*columns).alias("row"),
-        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
+        F.col("text").cast("binary").alias("text"),
     )
     row = touched.schema["row"].dataType.simpleString()
     cut = map_batches(

@@ -79,6 +79,12 @@ def possible_matches(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str
     return _marked(df, key, wanted, wanted_key).where("_maybe").drop("_maybe")
 
 
+def split_by_matches(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> tuple[DataFrame, DataFrame]:
+    """(rows whose ``key`` is surely not in ``wanted``, the others)."""
+    marked = _marked(df, key, wanted, wanted_key)
+    return marked.where("not _maybe").drop("_maybe"), marked.where("_maybe").drop("_maybe")
+
+
 def without(df: DataFrame, key: str, removed: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not in the only column of ``removed``.
 
