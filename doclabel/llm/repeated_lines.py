@@ -1,18 +1,15 @@
-"""Removal of repeated passages by winnowing over line hashes.
-
-A text is cut into lines, and lines into sentences; each has a hash of its words.
-The hash of a few consecutive lines (20 words at least) is a fingerprint
-candidate, and of the candidates within every 50 words the smallest is selected.
-So two texts that share a run of lines of 50 words or more always have a selected
-fingerprint in common, wherever the run stands.
-
-Whole copies of an earlier document are found by the text's hash and need no
-fingerprints.  A long passage has several selected fingerprints; those that always
-stand behind the same one, with the same lines between, add nothing to it and are
-left out.  Each of the others is joined with its first occurrence in order of
-document and position.  From there the match is extended line by line both ways,
-and a run of 50 words or more is deleted from the later place.  The first
-occurrence of every line stays.
+"""Removal of repeated passages by winnowing over word hashes.
+
+Every run of 50 words that an earlier document, or an earlier place of the same one,
+holds is deleted from the later place, wherever in a sentence it begins or ends.
+
+Of the hashes of 20 consecutive words within a run of 50, the smallest is the run's
+fingerprint, so equal runs have equal fingerprints.  Neighbouring runs mostly share
+theirs; together they form a zone, the unit of comparison.  A zone that occurred
+before is deleted as a whole.  Zones that agree in their fingerprint only, which is
+where a repeated passage begins or ends, are compared run by run, and only at the
+first place of each zone.  Whole copies of an earlier document are found by the
+text's hash and need no fingerprints.
 """
 
 from __future__ import annotations
@@ -34,240 +31,189 @@ _SENTENCE_ENDS = np.zeros(256, dtype=bool)
 _SENTENCE_ENDS[[ord(c) for c in ".!?"]] = True
 
 
-class Lines:
-    """Lines of the texts of a block: hash, number of words, first byte, and range per text."""
+class Passages:
+    """Hashes of any consecutive words of a block."""
 
     def __init__(self, block: W.Words):
-        raw = np.frombuffer(block.data, dtype=np.uint8)
-        new = np.ones(len(block.text), dtype=bool)
-        breaks = np.concatenate(([0], np.cumsum(_LINE_ENDS[raw])))
-        new[1:] = (
-            (block.text[1:] != block.text[:-1])
-            | _SENTENCE_ENDS[raw[block.ends[:-1] - 1]]
-            | (breaks[block.starts[1:]] > breaks[block.ends[:-1]])
-        )
-        first = np.flatnonzero(new)
-        self.words = np.diff(first, append=len(new))
-        power, _ = W._power_tables(int(self.words.max(initial=0)) + 1)
-        within = np.arange(len(new)) - np.repeat(first, self.words)
-        self.hashes = W.mix(np.add.reduceat(block.hashes * power[within], first)) if len(first) else block.hashes
-        self.starts = block.starts[first]
-        self.text = block.text[first]
-        self.bounds = np.searchsorted(self.text, np.arange(block.n_texts + 1))
-
-    def fingerprints(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(line, hash, hash of the lines since the fingerprint before) of the selected fingerprints."""
-        n = len(self.hashes)
-        if not n:
-            return np.zeros(0, np.int64), self.hashes, self.hashes
-        total = np.concatenate(([0], np.cumsum(self.words)))
-        power, inverse = W._power_tables(n + 1)
-        running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.hashes * power[:n], dtype=np.uint64)))
-        line = np.arange(n)
-        stop = np.searchsorted(total, total[:-1] + FINGERPRINT_WORDS)  # lines line..stop-1
-        whole = stop <= self.bounds[1:][self.text]
-        stop = np.minimum(stop, n)
-        value = W.mix((running[stop] - running[line]) * inverse[line])
-        value[~whole] = np.iinfo(np.uint64).max
-        # The window of a line: the candidates that end within its next RUN_WORDS words.
-        limit = np.searchsorted(total, total[:-1] + RUN_WORDS, side="right") - 1
-        last = np.maximum(np.searchsorted(stop, limit, side="right") - 1, line)
-        last = np.minimum(last, self.bounds[1:][self.text] - 1)
-        levels = [line]  # levels[k][i]: place of the smallest value among i .. i + 2**k - 1
-        while 1 << len(levels) <= int((last - line).max()) + 1:
-            below, half = levels[-1], 1 << (len(levels) - 1)
-            right = below[np.minimum(line + half, n - 1)]
-            levels.append(np.where(value[right] < value[below], right, below))
-        level = np.frexp((last - line + 1).astype(np.float64))[1] - 1
-        table = np.stack(levels)
-        a = table[level, line]
-        b = table[level, last - (1 << level) + 1]
-        chosen = np.unique(np.where(value[b] < value[a], b, a)[whole])
-        before = np.concatenate((chosen[:1], chosen[:-1]))
-        return chosen, value[chosen], W.mix((running[chosen] - running[before]) * inverse[before])
-
-
-def _lines(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Line hashes, word counts and fingerprints of each document."""
-    columns: list[list] = [[], [], [], [], [], []]
-    n_words: list[int] = []
+        self.block = block
+        power, self.inverse = W._power_tables(len(block.hashes) + 1)
+        self.running = np.zeros(len(block.hashes) + 1, dtype=np.uint64)
+        np.cumsum(block.hashes * power[: len(block.hashes)], out=self.running[1:])
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return W.mix((self.running[end] - self.running[start]) * self.inverse[start])
+
+    def zones(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(fingerprint, first word, end) of the zones of all texts."""
+        n = len(self.block.hashes) - RUN_WORDS + 1
+        if n <= 0:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        line = np.arange(n + RUN_WORDS - FINGERPRINT_WORDS)
+        value = self.hashes(line, line + FINGERPRINT_WORDS)
+        # least[i]: leftmost place of the smallest value among ``width`` from i on.
+        least, width, wanted = line, 1, RUN_WORDS - FINGERPRINT_WORDS + 1
+        while width < wanted:
+            step = min(width, wanted - width)
+            left, right = least[:-step], least[step:]
+            least, width = np.where(value[right] < value[left], right, left), width + step
+        run = np.flatnonzero(self.block.text[:n] == self.block.text[RUN_WORDS - 1 :])
+        least = least[run]
+        edge = np.flatnonzero(np.diff(least, prepend=-1))
+        last = np.append(edge[1:], len(run)) - 1 if len(run) else edge
+        return value[least[edge]], run[edge], run[last] + RUN_WORDS
+
+
+def _zones(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Number of words and zones of each document; places are counted in words."""
+    n_words, sizes, columns = [], [], []
     for block in W.scan(batch["text"].to_pylist(), lower=False):
-        lines = Lines(block)
-        chosen, value, between = (x.view(np.int64) for x in lines.fingerprints())
-        inside = np.searchsorted(lines.text[chosen], np.arange(block.n_texts + 1))
-        for k in range(block.n_texts):
-            a, b, c, d = *lines.bounds[k : k + 2], *inside[k : k + 2]
-            n_words.append(int(lines.words[a:b].sum()))
-            columns[0].append(lines.hashes[a:b].tobytes())
-            columns[1].append(lines.words[a:b].astype(np.int32).tobytes())
-            columns[2].append((chosen[c:d] - a).astype(np.int32))
-            columns[3].append(value[c:d])
-            # The first fingerprint of a text has none before it.
-            columns[4].append([None, *value[c : max(c, d - 1)].tolist()][: d - c])
-            columns[5].append(between[c:d])
+        passages = Passages(block)
+        prints, start, end = passages.zones()
+        text = block.text[start]
+        n_words.append(np.diff(block.offsets))
+        sizes.append(np.bincount(text, minlength=block.n_texts))
+        begin = block.offsets[text]
+        columns.append((prints, passages.hashes(start, end), start - begin, end - begin))
+    prints, zones, start, end = (np.concatenate(c) for c in zip(*columns))
+    values = [prints.view(np.int64), zones.view(np.int64), start.astype(np.int32), end.astype(np.int32)]
+    offsets = pa.array(np.concatenate(([0], np.cumsum(np.concatenate(sizes)))).astype(np.int32))
     return pa.RecordBatch.from_arrays(
         [
             batch["doc_id"],
             batch["version"],
-            pa.array(n_words, pa.int64()),
-            pa.array(columns[0], pa.binary()),
-            pa.array(columns[1], pa.binary()),
-            pa.array(columns[2], pa.list_(pa.int32())),
-            *(pa.array(c, pa.list_(pa.int64())) for c in columns[3:]),
+            pa.array(np.concatenate(n_words).astype(np.int64)),
+            *(pa.ListArray.from_arrays(offsets, pa.array(v)) for v in values),
         ],
-        names=["doc_id", "version", "n_words", "hashes", "words", "lines", "prints", "before", "between"],
+        names=["doc_id", "version", "n_words", "print", "zone", "from", "to"],
     )
 
 
-def _runs(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-    """Extend each match both ways; lines from..to-1 of a document repeat earlier ones."""
-    rows = []
-    own, first, words = (batch[c].to_pylist() for c in ("hashes", "first_hashes", "words"))
-    for k, matches in enumerate(batch["matches"].to_pylist()):
-        a, b = np.frombuffer(own[k], np.uint64), np.frombuffer(first[k], np.uint64)
-        total = np.concatenate(([0], np.cumsum(np.frombuffer(words[k], np.int32))))
-        done: dict[int, int] = {}
-        for match in sorted(matches, key=lambda m: m["line"]):
-            line, shift = match["line"], match["line"] - match["first_line"]
-            if line < done.get(shift, 0):
-                continue
-            low, high = max(0, shift), min(len(a), len(b) + shift)
-            differ = np.flatnonzero(a[low:high] != b[low - shift : high - shift]) + low
-            at = np.searchsorted(differ, line)
-            start = differ[at - 1] + 1 if at else low
-            end = differ[at] if at < len(differ) else high
-            done[shift] = end
-            if total[end] - total[start] >= RUN_WORDS:
-                rows.append((k, start, end))
-    if not rows:
-        return None
-    # A document's rows stand together; its overlapping runs are joined here already.
-    ids, versions = batch["doc_id"].to_pylist(), batch["version"].to_pylist()
-    joined: list[list[int]] = []
-    for k, start, end in sorted(rows, key=lambda x: (ids[x[0]], versions[x[0]], x[1])):
-        last = joined[-1] if joined else None
-        if last and (ids[last[0]], versions[last[0]]) == (ids[k], versions[k]) and start <= last[2]:
-            last[2] = max(last[2], end)
-        else:
-            joined.append([k, start, end])
-    rows = joined
-    k, start, end = (np.array(c) for c in zip(*rows))
-    ids = batch.select(["doc_id", "version"]).take(pa.array(k))
+def _runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Hash and place of every run of RUN_WORDS words in the listed zones."""
+    listed, found = batch["zones"].to_pylist(), []
+    for block in W.scan(batch["text"].to_pylist(), lower=False):
+        passages = Passages(block)
+        for k in range(block.n_texts):
+            row, begin = block.first + k, block.offsets[k]
+            start = np.concatenate([np.arange(z["from"], z["to"] - RUN_WORDS + 1) for z in listed[row]])
+            run = passages.hashes(start + begin, start + begin + RUN_WORDS)
+            found.append((np.full(len(start), row), start.astype(np.int32), run.view(np.int64)))
+    row, start, run = (np.concatenate(c) for c in zip(*found))
+    ids = batch.select(["doc_id", "version"]).take(pa.array(row))
     return pa.RecordBatch.from_arrays(
-        [*ids.columns, pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
-        names=["doc_id", "version", "from", "to"],
+        [*ids.columns, pa.array(start), pa.array(run)], names=["doc_id", "version", "from", "run"]
     )
 
 
 def _delete(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Cut the listed runs of lines out of each text."""
+    """Cut the listed runs of words out of each text."""
     texts, out, removed = batch["text"].to_pylist(), [], []
     runs = batch["runs"].to_pylist()
     for block in W.scan([text if found else b"" for text, found in zip(texts, runs)], lower=False):
-        lines = Lines(block)
+        raw = np.frombuffer(block.data, dtype=np.uint8)
+        breaks = np.concatenate(([0], np.cumsum(_LINE_ENDS[raw])))
         for k in range(block.n_texts):
             text = texts[block.first + k]
             if not runs[block.first + k]:
                 out.append(text)
                 removed.append(0)
                 continue
-            a, b = lines.bounds[k : k + 2]
-            starts = np.append(lines.starts[a:b] - block.text_starts[k], len(text))
+            a, b = block.offsets[k : k + 2]
             drop = np.zeros(b - a + 1, dtype=np.int64)
             for run in runs[block.first + k]:
                 drop[run["from"]] += 1
                 drop[run["to"]] -= 1
             keep = np.cumsum(drop)[:-1] == 0
+            # A word goes with the space behind it, the first one also with that before it.
+            starts = np.append(block.starts[a:b] - block.text_starts[k], len(text))
+            starts[0] = 0
             edges = np.flatnonzero(np.diff(np.concatenate(([False], keep, [False])).astype(np.int8)))
-            kept = b"".join(text[starts[x] : starts[y]] for x, y in zip(edges[::2], edges[1::2]))
-            out.append(kept)
-            removed.append(int((~keep).sum()))
+            out.append(b"".join(text[starts[x] : starts[y]] for x, y in zip(edges[::2], edges[1::2])))
+            ends, nexts = block.ends[a : b - 1], block.starts[a + 1 : b]
+            new = _SENTENCE_ENDS[raw[ends - 1]] | (breaks[nexts] > breaks[ends])
+            removed.append(len(np.unique(np.concatenate(([0], np.cumsum(new)))[~keep])))
     return pa.RecordBatch.from_arrays(
         [batch["row"], pa.array(out, pa.binary()), pa.array(removed, pa.int64())],
         names=["row", "text", "removed_lines"],
     )
 
 
-def _leading(first: DataFrame, prints: DataFrame) -> DataFrame:
-    """Repeated fingerprints without those that only continue another one.
+def _later(places: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
+    """(doc_id, version, from, to) of ``places`` that are not the ``first`` of their keys.
 
-    If all occurrences of a fingerprint stand behind the same one, with the same
-    lines between, and there are as many of both, then each match of the earlier one
-    extends over this one.
+    Where a place overlaps the first one, as in a text that repeats one word, the
+    first run of RUN_WORDS words stays.
     """
-    behind = prints.groupBy("print").agg(
-        F.min("before").alias("before"), F.min("between").alias("between"), F.max("between").alias("other"),
-        F.max("before").alias("other_before"), F.count("before").alias("n"),
+    same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
+    start = F.when(same, F.greatest("from", F.col("first.from") + RUN_WORDS)).otherwise(F.col("from"))
+    return (
+        places.join(first, keys)
+        .where(F.struct("doc_id", "version", "from") != F.col("first"))
+        .select("doc_id", "version", start.cast("int").alias("from"), "to")
     )
-    behind = behind.where("between = other and before = other_before")
-    earlier = first.select(F.col("print").alias("before"), "n")
-    continuing = behind.join(first.select("print", "n"), ["print", "n"]).join(earlier, ["before", "n"], "left_semi")
-    return first.select("print", "first").join(continuing.select("print"), "print", "left_anti")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, runs): runs of lines to delete; version is the text's hash."""
+    """(doc_id, version, runs): runs of words to delete; version is the text's hash."""
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("version"),
         F.col("text").cast("binary").alias("text"),
     )
-    lines = staged(
+    zones = staged(
         map_batches(
             texts,
-            _lines,
-            "doc_id long, version long, n_words long, hashes binary, words binary, lines array<int>, prints array<long>,"
-            " before array<long>, between array<long>",
-        ).withColumn("key", F.xxhash64("doc_id", "version")),
-        "lines",
+            _zones,
+            "doc_id long, version long, n_words long, print array<long>, zone array<long>, from array<int>, to array<int>",
+        )
+        .where(F.col("n_words") >= RUN_WORDS)
+        .withColumn("key", F.xxhash64("doc_id", "version")),
+        "zones",
     )
-    # Whole copies: all lines go, if they are enough words.
-    texts_once = lines.groupBy("version").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    # Whole copies: all words go.
+    texts_once = zones.groupBy("version").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     texts_once = texts_once.where("first_id < last_id").select("version", "first_id")
     copies = (
-        lines.where(F.col("n_words") >= RUN_WORDS)
-        .select("doc_id", "version", "key", (F.octet_length("hashes") / 8).cast("int").alias("to"))
+        zones.select("doc_id", "version", "key", F.col("n_words").cast("int").alias("to"))
         .join(texts_once, "version")
         .where("doc_id > first_id")
         .select("doc_id", "version", F.lit(0).alias("from"), "to", "key")
     )
     copies = staged(copies, "copies")
-    lines = without(lines, "key", copies.select(F.col("key").alias("copy_key")))
-
-    prints = lines.select("doc_id", "version", F.explode(F.arrays_zip("prints", "lines", "before", "between")).alias("p"))
-    prints = prints.select("doc_id", "version", F.col("p.prints").alias("print"), "p.lines", "p.before", "p.between")
-    prints = prints.withColumnRenamed("lines", "line")
-    place = F.struct("doc_id", "version", "line")
-    first = prints.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    first = staged(first.where("n > 1"), "first-places")
-    first = staged(_leading(first, possible_matches(prints, "print", first, "print")), "leading-places")
-    prints = prints.drop("before", "between")
-    matches = (
-        possible_matches(prints, "print", first, "print")
-        .join(first, "print")
-        .where(place != F.col("first"))
-        .groupBy("doc_id", "version", F.col("first.doc_id").alias("first_id"), F.col("first.version").alias("first_version"))
-        .agg(F.collect_set(F.struct("line", F.col("first.line").alias("first_line"))).alias("matches"))
-    )
-    matches = staged(matches, "matches")
-    hashes = lines.select("doc_id", "version", "hashes", "words")
-    own = possible_matches(hashes, "doc_id", matches, "doc_id")
-    earlier = possible_matches(hashes, "doc_id", matches, "first_id").select(
-        F.col("doc_id").alias("first_id"), F.col("version").alias("first_version"), F.col("hashes").alias("first_hashes")
-    )
-    joined = matches.join(earlier, ["first_id", "first_version"]).join(own, ["doc_id", "version"])
+    zones = without(zones, "key", copies.select(F.col("key").alias("copy_key")))
+
+    repeated = zones.select(F.explode("print").alias("print")).groupBy("print").agg(F.count("*").alias("n"))
+    repeated = staged(repeated.where("n > 1").select("print"), "repeated-fingerprints")
+    zones = zones.select("doc_id", "version", F.explode(F.arrays_zip("print", "zone", "from", "to")).alias("z"))
+    zones = zones.select("doc_id", "version", "z.*")
+    zones = staged(possible_matches(zones, "print", repeated, "print").join(repeated, "print", "left_semi"), "repeated-zones")
+    place = F.struct("doc_id", "version", "from")
+    size = F.min(F.col("to") - F.col("from"))
+    first = zones.groupBy("print", "zone").agg(F.min(place).alias("first"), size.alias("size"), F.count("*").alias("n"))
+    first = staged(first, "first-zones")
+    whole = _later(zones, first.where("n > 1").select("print", "zone", "first"), ["print", "zone"])
+
+    unlike = first.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print")
+    edges = first.join(unlike, "print", "left_semi").select("first.*", (F.col("first.from") + F.col("size")).alias("to"))
+    edges = edges.groupBy("doc_id", "version").agg(F.collect_set(F.struct("from", "to")).alias("zones"))
+    edges = staged(edges, "edges")
     runs = map_batches(
-        joined.select("doc_id", "version", "matches", "hashes", "words", "first_hashes"),
+        possible_matches(texts, "doc_id", edges, "doc_id").join(edges, ["doc_id", "version"]),
         _runs,
-        "doc_id long, version long, from int, to int",
+        "doc_id long, version long, from int, run long",
     )
-    runs = runs.unionByName(copies.drop("key")).groupBy("doc_id", "version").agg(F.collect_set(F.struct("from", "to")).alias("runs"))
-    return staged(runs, "runs")
+    runs = staged(runs, "edge-runs")
+    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = staged(first, "first-runs")
+    runs = possible_matches(runs, "run", first, "run").withColumn("to", F.col("from") + RUN_WORDS)
+    found = whole.unionByName(_later(runs, first, ["run"])).unionByName(copies.drop("key"))
+    return staged(found.groupBy("doc_id", "version").agg(F.collect_set(F.struct("from", "to")).alias("runs")), "runs")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with later repeats of passages cut out of ``text``, and ``removed_lines``.
 
+    ``removed_lines`` counts the lines and sentences that lost words.
     All rows and columns stay.  Null and empty texts, and rows without a
     ``doc_id``, stay as they are; rows that agree in ``doc_id`` and text count as one
     document.  A text that repeats earlier ones throughout becomes empty.  An

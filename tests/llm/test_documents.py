@@ -170,6 +170,30 @@ def test_long_passages_go_up_to_where_they_differ(spark):
     assert found == {0: texts[0], 1: own[0], 2: own[1] + " Here is another sentence.", 3: own[2] + " " + own[3]}
 
 
+def test_repeated_passages_go_wherever_they_begin_and_end(spark):
+    # Words made up for the test: long sentences, none at all, and one word over and over.
+    run = [_words(90 + k, 55) for k in range(3)]
+    run[0][20] += "."
+    own = [_words(100 + k, 30) for k in range(12)]
+    texts = [
+        own[0] + run[0] + own[1], own[2] + run[0] + own[3] + run[1], own[4] + run[1][:49] + own[5], own[6] + run[1][3:53] + own[7],
+        own[8] + run[2][10:40] + own[9], run[2] + own[10], own[11] + run[2], ["again"] * 200,
+    ]
+    seen, expected = set(), {}
+    for i, words in enumerate(texts):
+        gone = set()
+        for p in range(len(words) - 49):
+            passage = tuple(words[p : p + 50])
+            if passage in seen:
+                gone |= set(range(p, p + 50))
+            seen.add(passage)
+        expected[i] = " ".join(w for p, w in enumerate(words) if p not in gone)
+    expected[7] = " ".join(["again"] * 50)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.text.strip() for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert found == expected and found[1] == " ".join(own[2] + own[3] + run[1]) and found[6] == " ".join(own[11])
+
+
 def test_personal_data_matches_plain_expressions(docs, rows, none):
     kinds = ["email", "ip", "card", "phone"]
     patterns = [
