@@ -3,9 +3,9 @@
 Texts become templates: a number is replaced by a placeholder, and so are a run of
 capitalised words inside a sentence (a name) and a measuring unit after a number.
 Windows of five template tokens of the documents are hash-joined with those of the
-benchmark.  Where document and item line up, the placeholders' contents must map
-one to one; a changed number counts as the same question only if it is changed
-everywhere.  An item is reported for a document that holds three quarters of the
+benchmark.  Where document and item line up, each placeholder's content must be the
+item's own or the one that mostly stands for it there; windows with another content
+do not count.  An item is reported for a document that holds three quarters of the
 item's distinct windows.
 """
 
@@ -123,19 +123,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
         .withColumn("shift", F.col("place") - F.col("item_place"))
         .withColumn("slots", F.expr("filter(arrays_zip(item_contents, contents), s -> s.item_contents != 0)"))
         .groupBy("doc_id", "item_id", "shift")
-        .agg(
-            F.collect_set("window").alias("found"),
-            F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
-        )
+        .agg(F.collect_set(F.struct("item_place", "window", "slots")).alias("found"))
+        .withColumn("slots", F.expr("flatten(found.slots)"))
+        .withColumn("votes", F.expr("transform(array_distinct(slots), s -> struct(s, size(filter(slots, x -> x = s)) AS n))"))
+    )
+    # What most windows put in the place of a content of the item.
+    usual = F.expr(
+        "filter(votes, v -> not exists(votes, o -> o.s.item_contents = v.s.item_contents"
+        " and (o.n > v.n or o.n = v.n and o.s.contents < v.s.contents))).s"
     )
-    one_to_one = F.expr(
-        "size(slots) = size(array_distinct(slots.item_contents)) and size(slots) = size(array_distinct(slots.contents))"
+    agreeing = F.expr(
+        "filter(found, w -> forall(w.slots, s -> s.item_contents = s.contents or array_contains(usual, s))).window"
     )
     totals = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
     return (
-        aligned.where(one_to_one)
+        aligned.withColumn("usual", usual)
+        .select("doc_id", "item_id", agreeing.alias("agreeing"))
         .groupBy("doc_id", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).cast("long").alias("matched"))
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("agreeing")))).cast("long").alias("matched"))
         .join(totals, "item_id")
         .withColumn("similarity", F.col("matched") / F.col("windows"))
         .where(F.col("similarity") >= similarity)

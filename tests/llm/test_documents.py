@@ -234,11 +234,25 @@ def test_benchmark_items_are_found_also_with_other_numbers(spark, none):
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (None, item)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, items).collect()}
-    assert found == {(1, 1), (2, 1)}
+    assert found == {(1, 1), (2, 1), (6, 1)}
     assert decontamination.benchmark_leaks(none, items).count() == 0
     assert decontamination.benchmark_leaks(docs, items.where("false")).count() == 0
 
 
+def test_benchmark_items_are_found_with_values_changed_unevenly(spark):
+    item = "A box holds 3 red balls and 5 blue balls while another box holds 3 green balls and 8 white balls in all"
+    texts = [
+        item.replace("3 green", "9 green"),  # one occurrence edited
+        item.replace("3", "4").replace("5", "4"),  # two values became one
+        item.replace("3 red", "6 red").replace("3 green", "7 green"),  # the windows of one of them do not count
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: (r.matched, r.windows) for r in decontamination.benchmark_leaks(docs, items).collect()}
+    assert found[0][0] >= 0.75 * found[0][1] and found[1][0] == found[1][1]
+    assert 2 not in found or found[2][0] < found[2][1]
+
+
 def test_language_model_beats_word_counts_on_held_out_text(spark, sf_small, docs, none):
     scores = language_model.document_scores(spark, sf_small).toPandas()
     apart = scores[scores["held_out"]]
