@@ -1,9 +1,10 @@
 """Personal data in texts: fixed formats, and identifiers found through their contexts.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their format.
-Their occurrences are the seeds of a bootstrap: the words around a seed form a
-lexical pattern, every identifier-like token between the same words is an instance
-of that pattern, and scores pass back and forth between patterns and instances.
+Their occurrences are the seeds of a bootstrap: the one or two words before a seed,
+and the word after it, each form a lexical pattern, every identifier-like token at
+the same words is an instance of that pattern, and scores pass back and forth between
+patterns and instances.
 Patterns that end with high confidence and enough different instances mark the
 tokens that the formats missed.
 
@@ -26,6 +27,8 @@ LEAST_INSTANCES = 5
 # characters it may join.  They keep the expressions below free of nested repeats,
 # whose matching would need a stack as deep as the text is long.
 _DOT, _JOIN, _NEITHER = "\ue000", "\ue001", "\ue002"
+# Stands for an identifier-like token in the context of another one.
+_IDENTIFIER = "\ue003"
 _LOCAL = r"A-Za-z0-9._%+-"
 FORMATS = {
     "email": rf"(?:\G|(?<![{_LOCAL}{_DOT}]))[{_LOCAL}{_DOT}]+@[A-Za-z0-9-]+{_DOT}[A-Za-z0-9{_DOT}-]+",
@@ -98,35 +101,48 @@ def _by_format(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(found: DataFrame) -> DataFrame:
-    """Identifier-like tokens with the words before and after: row, start, end, pattern, token, kind.
+    """Identifier-like tokens with their contexts: row, start, end, patterns, token, kind.
 
     ``kind`` is that of the span found by format that the token overlaps, or null.
     """
-    # A token with a digit or an @ and at least six characters, and the words around it.
+    # A token with a digit or an @ and at least six characters.
     token = r"(?<!\\S)(?=\\S{6})[^\\s0-9@]*[0-9@]\\S*"
+    one = "struct<start: int, end: int, token: string, before: string, after: string>"
+    # A token is complete when the text up to the next one, or to the end, is known.
+    after = f"if(x.gap rlike '\\\\S', left(x.gap, 80), if(x.m IS NULL, '', '{_IDENTIFIER}'))"
     places = f"""
         aggregate(
             zip_with(split(text, '{token}', -1), regexp_extract_all(text, '{token}', 0), (gap, m) -> struct(gap, m)),
-            struct(0 AS at, '' AS before, cast(array() AS array<struct<start: int, end: int, token: string, before: string>>) AS found),
+            struct(0 AS at, '' AS before, cast(NULL AS {one}) AS last, cast(array() AS array<{one}>) AS found),
             (s, x) -> struct(
                 s.at + length(x.gap) + coalesce(length(x.m), 0) AS at,
-                '' AS before,
-                if(x.m IS NULL, s.found, concat(s.found, array(struct(
+                concat(right(concat(s.before, x.gap), 80), '{_IDENTIFIER}') AS before,
+                if(x.m IS NULL, cast(NULL AS {one}), struct(
                     s.at + length(x.gap) AS start, s.at + length(x.gap) + length(x.m) AS end, x.m AS token,
-                    lower(regexp_extract(right(x.gap, 80), '(\\\\S+\\\\s+\\\\S+)\\\\s+$', 1)) AS before)))) AS found),
+                    right(concat(s.before, x.gap), 80) AS before, '' AS after)) AS last,
+                if(s.last IS NULL, s.found, concat(s.found, array(struct(
+                    s.last.start AS start, s.last.end AS end, s.last.token AS token, s.last.before AS before,
+                    {after} AS after)))) AS found),
             s -> s.found)"""
     rows = found.where(F.col("text").rlike("[0-9@]")).select("doc_id", "version", "base", F.explode(F.expr(places)).alias("c"))
     kind = "get(filter(base, b -> b.start < c.end and b.end > c.start), 0).kind"
-    return rows.where("c.before != ''").select(
-        "doc_id", "version", "c.start", "c.end", F.col("c.before").alias("pattern"), "c.token", F.expr(kind).alias("kind")
+    nearest = F.lower(F.regexp_extract("c.before", r"(\S+)\s+$", 1))
+    second = F.lower(F.regexp_extract("c.before", r"(\S+)\s+\S+\s+$", 1))
+    following = F.lower(F.regexp_extract("c.after", r"^\s*(\S+)", 1))
+    patterns = F.array(
+        F.when(nearest != "", F.concat(nearest, F.lit(" _"))),
+        F.when(second != "", F.concat(second, F.lit(" "), nearest, F.lit(" _"))),
+        F.when(following != "", F.concat(F.lit("_ "), following)),
+    )
+    return rows.select(
+        "doc_id", "version", "c.start", "c.end", F.array_compact(patterns).alias("patterns"), "c.token", F.expr(kind).alias("kind")
     )
 
 
 def _confident_patterns(candidates: DataFrame) -> DataFrame:
-    """(pattern, kind) of the contexts that nearly always hold one kind of identifier."""
-    edges = candidates.groupBy("pattern", "token").agg(
-        F.count("*").alias("n"), F.max("kind").alias("kind")
-    )
+    """(pattern, kind, confidence) of the contexts that nearly always hold one kind of identifier."""
+    edges = candidates.select(F.explode("patterns").alias("pattern"), "token", "kind")
+    edges = edges.groupBy("pattern", "token").agg(F.max("kind").alias("kind"))
     edges = staged(edges, "contexts")
     # Seeds have score 1; other tokens start at 0 and take the mean of their patterns.
     scored = edges.withColumn("score", F.col("kind").isNotNull().cast("double"))
@@ -143,7 +159,7 @@ def _confident_patterns(candidates: DataFrame) -> DataFrame:
             "scored-contexts",
         )
     return patterns.where((F.col("confidence") >= CONFIDENCE) & (F.col("pattern_kind") == F.col("least_kind"))).select(
-        "pattern", F.col("pattern_kind").alias("kind")
+        "pattern", F.col("pattern_kind").alias("kind"), "confidence"
     )
 
 
@@ -161,8 +177,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     patterns = staged(_confident_patterns(candidates), "patterns")
     added = (
         candidates.where("kind is null")
-        .drop("kind")
+        .select("doc_id", "version", "start", "end", F.explode("patterns").alias("pattern"))
         .join(patterns, "pattern")
+        .groupBy("doc_id", "version", "start", "end")
+        .agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        .withColumn("kind", F.col("best.kind"))
         .groupBy("doc_id", "version")
         .agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
     )

@@ -226,6 +226,15 @@ def test_contexts_reveal_identifiers_without_a_known_format(spark):
     assert found[30].spans == "email:16:32" and found[30].n_email == 0 and found[30].n_discovered == 1
 
 
+def test_contexts_reach_over_other_identifiers(spark):
+    # Made-up numbers; those without a + have no known format.
+    texts = [f"{w} Fax: +1-555-010-{1000 + k} {v}" for k, (w, v) in enumerate(zip(_words(60, 30), _words(61, 30)))]
+    texts += ["Phone: 555-123-4567 Fax: 555-765-4321", "Fax: 555-765-4322"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert found[30] == "phone:25:37" and found[31] == "phone:5:17"
+
+
 def test_benchmark_items_are_found_also_with_other_numbers(spark, none):
     item = "How far does the train of Anna travel in 3 hours at 80 km per hour if it starts 3 minutes late?"
     other = item.replace("3", "7").replace("80", "95").replace("Anna", "Bea")
