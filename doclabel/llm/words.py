@@ -116,3 +116,26 @@ def shingle_sets(words: Words, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.n
     distinct = np.ones(len(hashes), dtype=bool)
     distinct[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
     return hashes[distinct], np.searchsorted(text[distinct], np.arange(words.n_texts + 1))
+
+
+class SpanHashes:
+    """Hashes of any consecutive values, each found in constant time."""
+
+    def __init__(self, hashes: np.ndarray):
+        power, self._inverse = _power_tables(len(hashes) + 1)
+        self._running = np.zeros(len(hashes) + 1, dtype=np.uint64)
+        np.cumsum(hashes * power[: len(hashes)], out=self._running[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the values start:end, for each pair."""
+        return mix((self._running[end] - self._running[start]) * self._inverse[start])
+
+
+def leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the leftmost smallest of the ``width`` values from each place on."""
+    least, reach = np.arange(len(values)), 1
+    while reach < width and len(least):
+        step = min(reach, width - reach)
+        left, right = least[:-step], least[step:]
+        least, reach = np.where(values[right] < values[left], right, left), reach + step
+    return least
