@@ -1,40 +1,87 @@
 """Byte-pair encoding of many pre-tokens at once, by merging ragged arrays in step.
 
-The symbols of all pre-tokens of a batch lie in one array.  In every step each
-pre-token merges all places of its own lowest-ranked pair at once; the steps end
-when no pair is left to merge.  What survives are the token ids.
+The texts of a block are cut into pre-tokens with array operations on their bytes, and
+equal pre-tokens are merged once.  The symbols of all new ones lie in one array.
+In every step each pre-token merges all places of its own lowest-ranked pair at once;
+the steps end when no pair is left to merge.  What survives are the token ids.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import regex
 
-# Distinct pieces of text whose ids a worker remembers before it starts afresh.
-REMEMBERED = 600_000
-_OTHER_SPACE = re.compile(r"[^\S ]")
-_NONE = np.iinfo(np.int64).max
+from doclabel.llm.words import SpanHashes
 
+BLOCK_BYTES = 1 << 20
+# Bytes of pre-tokens and their ids that a worker remembers before it starts afresh.
+REMEMBERED_BYTES = 48 << 20
+_NONE = np.iinfo(np.int64).max
 _SLOTS = 1 << 19
 
+# Kinds of bytes. All others belong to texts that the library itself must cut.
+_SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
+_KINDS = np.full(256, _OTHER, dtype=np.uint8)
+_KINDS[33:127] = _MARK
+_KINDS[[9, 10, 13, 32]] = _SPACE
+_KINDS[[*range(65, 91), *range(97, 123)]] = _LETTER
+_KINDS[48:58] = _DIGIT
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+# The split rule whose cuts are made here; contractions are tokens where no mark stands before them.
+SPLIT_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CONTRACTIONS = re.compile(rb"'(?:[stmd]|re|ve|ll)")
+
 
 def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(45)).astype(np.int64)
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for ``size`` places, for each pair."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in the vocabulary: printable ones for themselves."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in own]
+    return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+def _kinds(raw: np.ndarray) -> np.ndarray:
+    """Kind of every byte; letters from À to ÿ and common typographic marks are known too.
+
+    Lower-cases the letters in ``raw``.
+    """
+    kinds = _KINDS[raw]
+    raw[:] = _LOWER[raw]
+    high = np.flatnonzero(raw >= 128)
+    if len(high):
+        padded = np.concatenate([raw, np.zeros(2, np.uint8)])
+        at = high[padded[high] == 0xC3]
+        after = padded[at + 1]
+        kinds[at] = kinds[at + 1] = np.where((after == 0x97) | (after == 0xB7), _MARK, _LETTER)
+        raw[at[(after < 0x9F) & (after != 0x97)] + 1] += 32
+        at = high[(padded[high] == 0xE2) & (padded[high + 1] == 0x80)]
+        at = at[(padded[at + 2] >= 0x90) & (padded[at + 2] <= 0xA7)]
+        for k in range(3):
+            kinds[at + k] = _MARK
+    return kinds
+
+
 class Encoder:
     """Token ids of whole texts under a BPE vocabulary file of the ``tokenizers`` library.
 
-    ``ids(text)`` gives the ids as little-endian unsigned 32-bit bytes, without
-    begin or end tokens; the vocabulary's special strings inside a text become
-    their own id, as the library does by default.  The library normalises and
-    splits the text, the merging is done here.
+    ``ids(texts)`` takes UTF-8 bytes and gives each text's ids as little-endian unsigned
+    32-bit bytes, without begin or end tokens; the vocabulary's special strings inside a
+    text become their own id, as the library does by default.  Texts with rare characters
+    or special strings are normalised and cut by the library; the merging is always done here.
     """
 
     def __init__(self, path: str):
@@ -44,29 +91,28 @@ class Encoder:
         library = Tokenizer.from_file(path)
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
         self._split = library.pre_tokenizer.pre_tokenize_str
-        self._special = {t["content"]: t["id"] for t in spec["added_tokens"] if t["special"]}
-        self._special_pattern = re.compile("(" + "|".join(map(re.escape, self._special)) + ")")
+        rules = [p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
+        if rules != [SPLIT_RULE]:
+            raise ValueError(f"{path} cuts texts by another rule: {rules}")
+        self._special = {t["content"].encode(): t["id"] for t in spec["added_tokens"] if t["special"]}
+        self._special_pattern = re.compile(b"(" + b"|".join(map(re.escape, self._special)) + b")")
         vocabulary = spec["model"]["vocab"]
-        self._suffix = spec["model"]["end_of_word_suffix"] or ""
+        suffix = spec["model"]["end_of_word_suffix"] or ""
         self._size = max(vocabulary.values()) + 1
-        points = [(ord(s), i) for s, i in vocabulary.items() if len(s) == 1]
-        self._inner = np.zeros(max(points)[0] + 1, dtype=np.int64)
-        self._last = self._inner.copy()
-        for point, i in points:
-            self._inner[point] = i
-            self._last[point] = vocabulary[chr(point) + self._suffix]
+        self._letters = _byte_letters()
+        self._inner, self._last = np.zeros(256, dtype=np.int64), np.zeros(256, dtype=np.int64)
+        for letter, byte in self._letters.items():
+            self._inner[byte], self._last[byte] = vocabulary[letter], vocabulary[letter + suffix]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-        keys = np.array([vocabulary[a] * self._size + vocabulary[b] for a, b in pairs])
-        self._place_pairs(keys)
+        self._place_pairs(np.array([vocabulary[a] * self._size + vocabulary[b] for a, b in pairs]))
         self._merged = np.array([vocabulary[a + b] for a, b in pairs])
-        # The file's own split rule, which also yields the spaces between pieces.
-        rule = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self._pattern = regex.compile(f"{rule}| ")
-        # Most pieces are plain ASCII, which a lower-casing normaliser treats like Python.
-        probe = "".join(map(chr, range(33, 127)))
-        self._normalize_ascii = str.lower if self._normalize(probe) == probe.lower() else self._normalize
-        self._known: dict[str, bytes] = {"": b""}  # by piece of text between spaces
-        self._known_tokens: dict[str, bytes] = {}  # by pre-token
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known pre-tokens: their hashes in order, and where in ``_ids`` the ids of each are."""
+        self._hashes = np.zeros(0, np.uint64)
+        self._places, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.uint32)
 
     def _place_pairs(self, keys: np.ndarray) -> None:
         """Put pairs in a hash table: each at the first free slot from its own on."""
@@ -99,91 +145,103 @@ class Encoder:
                 break
         return ranks
 
-    def ids(self, texts: list[str]) -> list[bytes]:
+    def ids(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text, as bytes."""
-        pieces = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self._known
-        new = set().union(*pieces).difference(known)
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                self._known_tokens.clear()
-                known[""] = b""
-                new = set().union(*pieces).difference(known)
-            self._learn(list(new))
-        return [b"".join(map(known.__getitem__, p)) for p in pieces]
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Find and remember the ids of pieces of text between spaces."""
-        joined = " ".join(pieces)
-        special: list[str] = []
-        if self._special_pattern.search(joined):
-            special = [p for p in pieces if self._special_pattern.search(p)]
-        spaced = [p for p in pieces if _OTHER_SPACE.search(p)] if _OTHER_SPACE.search(joined) else []
-        rest = set(pieces).difference(special, spaced) if special or spaced else pieces
-        ascii_only = [p for p in rest if p.isascii()]
-        self._together(ascii_only, self._normalize_ascii, self._pattern.findall)
-        self._together([p for p in rest if not p.isascii()], self._normalize, self._split_marked)
-        self._one_by_one(set(spaced).difference(special))
-        for piece in special:
-            parts = self._special_pattern.split(piece)
-            self._one_by_one(parts[0::2])
-            ids = [
-                self._special[p].to_bytes(4, "little") if k % 2 else self._known[p]
-                for k, p in enumerate(parts)
-            ]
-            self._known[piece] = b"".join(ids)
-
-    def _split_marked(self, joined: str) -> list[str]:
-        """Pre-tokens of ``joined`` with a space between those of different pieces."""
-        out: list[str] = []
-        end = 0
-        for token, (start, stop) in self._split(joined):
-            if start > end:
-                out += " " * (start - end)
-            out.append(token)
-            end = stop
+        return [ids for block in self._encoded(texts, True) for ids in block]
+
+    def counts(self, texts: list[bytes]) -> list[int]:
+        """Number of ids of each text."""
+        return [n for block in self._encoded(texts, False) for n in block]
+
+    def _encoded(self, texts: list[bytes], written: bool):
+        first = 0
+        while first < len(texts):
+            last, size = first, 0
+            while last < len(texts) and (last == first or size + len(texts[last]) < BLOCK_BYTES):
+                size += len(texts[last]) + 1
+                last += 1
+            yield self._block(texts[first:last], written)
+            first = last
+
+    def _block(self, texts: list[bytes], written: bool) -> list:
+        """Ids, or their number, of each text of a block."""
+        raw = np.frombuffer(bytearray(b"\n".join(texts) + b"\n"), dtype=np.uint8)
+        text_ends = np.cumsum([len(t) + 1 for t in texts])
+        kinds = _kinds(raw)
+        rare = set(np.searchsorted(text_ends, np.flatnonzero(kinds == _OTHER), side="right").tolist())
+        rare |= {k for k, text in enumerate(texts) if b"<" in text and self._special_pattern.search(text)}
+        starts, ends = self._cut(raw, kinds)
+        known = self._look_up(raw, starts, ends)
+        sizes = self._sizes[known]
+        bounds = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(starts, np.concatenate(([0], text_ends)))]
+        if written:
+            data, bounds = self._ids[_ranges(self._places[known], sizes)].tobytes(), (bounds * 4).tolist()
+            out = [data[a:b] for a, b in zip(bounds, bounds[1:])]
+        else:
+            out = np.diff(bounds).tolist()
+        for k in rare:
+            ids = self._with_library(texts[k])
+            out[k] = ids if written else len(ids) // 4
         return out
 
-    def _together(
-        self, pieces: list[str], normalize: Callable[[str], str], split: Callable[[str], list[str]]
-    ) -> None:
-        """Learn pieces that hold no white space, in one pass over all."""
-        if pieces:
-            tokens = split(normalize(" ".join(pieces)))
-            self._merge_new(tokens)
-            known = self._known_tokens
-            ids, at = [b""] * len(pieces), 0
-            for token in tokens:
-                if token == " ":
-                    at += 1
-                else:
-                    ids[at] += known[token]
-            self._known.update(zip(pieces, ids))
-
-    def _one_by_one(self, pieces: Iterable[str]) -> None:
-        """Learn pieces that may hold white space of other kinds."""
-        for piece in pieces:
-            tokens = [t for t, _ in self._split(self._normalize(piece))] if piece else []
-            self._merge_new(tokens)
-            self._known[piece] = b"".join(map(self._known_tokens.__getitem__, tokens))
-
-    def _merge_new(self, tokens: list[str]) -> None:
-        """Merge and remember the pre-tokens not met before."""
-        new = list(set(tokens).difference(self._known_tokens, " "))
-        if new:
-            ids, bounds = self.merge(new)
-            data, stops = ids.astype("<u4").tobytes(), (bounds * 4).tolist()
-            self._known_tokens.update((t, data[a:b]) for t, a, b in zip(new, stops, stops[1:]))
-
-    def merge(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of byte-level pre-tokens, and the range of each in them."""
-        lengths = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
-        points = np.frombuffer("".join(tokens).encode("utf-32-le"), dtype=np.uint32)
-        symbols = self._inner[points]
-        last = np.cumsum(lengths) - 1
-        symbols[last] = self._last[points[last]]
-        owner = np.repeat(np.arange(len(tokens)), lengths)
+    @staticmethod
+    def _cut(raw: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Byte ranges of the pre-tokens."""
+        edge = np.ones(len(raw), dtype=bool)
+        edge[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT)
+        marks = np.flatnonzero((raw == 39) & edge)
+        if len(marks):
+            data = raw.tobytes()
+            for at in marks.tolist():
+                found = _CONTRACTIONS.match(data, at)
+                if found:
+                    edge[at + 1] = False
+                    edge[found.end()] = True
+        starts = np.flatnonzero(edge)
+        ends = np.append(starts[1:], len(raw))
+        held = kinds[starts] != _SPACE
+        return starts[held], ends[held]
+
+    def _with_library(self, text: bytes) -> bytes:
+        """Ids of a text that the library normalises and cuts."""
+        out = []
+        for k, part in enumerate(self._special_pattern.split(text)):
+            if k % 2:
+                out.append(self._special[part].to_bytes(4, "little"))
+            elif part:
+                tokens = [bytes(map(self._letters.__getitem__, t)) for t, _ in self._split(self._normalize(part.decode()))]
+                if tokens:
+                    raw = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+                    ends = np.cumsum(list(map(len, tokens)))
+                    known = self._look_up(raw, np.concatenate(([0], ends[:-1])), ends)
+                    out.append(self._ids[_ranges(self._places[known], self._sizes[known])].tobytes())
+        return b"".join(out)
+
+    def _look_up(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Place among the known pre-tokens of each of these; new ones are merged and remembered."""
+        hashes = SpanHashes(raw.astype(np.uint64) + np.uint64(1)).of(starts, ends)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self._hashes) * 24 + len(self._ids) * 4 > REMEMBERED_BYTES:
+            self._forget()
+        at = np.searchsorted(self._hashes, distinct)
+        new = np.ones(len(distinct), dtype=bool)
+        inside = at < len(self._hashes)
+        new[inside] = self._hashes[at[inside]] != distinct[inside]
+        if new.any():
+            ids, bounds = self.merge(raw, starts[first[new]], ends[first[new]])
+            self._places = np.insert(self._places, at[new], len(self._ids) + bounds[:-1])
+            self._sizes = np.insert(self._sizes, at[new], np.diff(bounds))
+            self._hashes = np.insert(self._hashes, at[new], distinct[new])
+            self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
+            at = np.searchsorted(self._hashes, distinct)
+        return at[which]
+
+    def merge(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pre-tokens at these byte ranges, and the range of each in them."""
+        lengths = ends - starts
+        symbols = self._inner[raw[_ranges(starts, lengths)]]
+        symbols[np.cumsum(lengths) - 1] = self._last[raw[ends - 1]]
+        owner = np.repeat(np.arange(len(starts)), lengths)
         done_ids, done_owner = [], []
         while len(symbols):
             ranks = np.full(len(symbols), _NONE)
@@ -209,10 +267,10 @@ class Encoder:
         ids = np.concatenate(done_ids) if done_ids else np.zeros(0, np.int64)
         owner = np.concatenate(done_owner) if done_owner else np.zeros(0, np.int64)
         order = np.argsort(owner, kind="stable")
-        return ids[order], np.searchsorted(owner[order], np.arange(len(tokens) + 1))
+        return ids[order], np.searchsorted(owner[order], np.arange(len(lengths) + 1))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a vocabulary file."""
     return Encoder(path)

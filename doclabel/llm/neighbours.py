@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from doclabel.llm.stages import staged
 from doclabel.sources.tables import read_table
 
-# Vectors the centroids are fitted on, those with the smallest hashes.
+# About how many vectors the centroids are fitted on, chosen by hash.
 SAMPLE = 20_000
 LIST_LENGTH = 400
 MAX_LISTS = 1_000
 COPIES = 4  # lists that may hold a vector
 BOUNDARY_RATIO = 1.1
+# Lists that a query may read: a share of all, as a near vector can lie in more of them the more there are.
 QUERY_LISTS = 48
+QUERY_SHARE = 0.12
 QUERY_RATIO = 1.6
 GRAPH_LINKS = 16
 BEAM = 64
@@ -159,18 +161,22 @@ def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, k: int = 10) -
     # Of equal vectors, only the smallest ids can be among the answers.
     smallest = Window.partitionBy("key", "vector").orderBy("vec_id")
     members = rows.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= k + 1)
-    distinct = members.where("place = 1").select(F.col("key").alias("id"), "vector")
-    members = staged(members.select("key", "vec_id", "place"), "equal-vectors")
-    distinct = staged(distinct, "distinct-vectors")
+    distinct = staged(members.where("place = 1").select(F.col("vec_id").alias("id"), "key", "vector"), "distinct-vectors")
+    # A distinct vector goes by its smallest id, which also settles ties.
+    members = members.join(distinct.select("id", "key", "vector"), ["key", "vector"]).select("id", "vec_id")
+    members = staged(members, "equal-vectors")
+    distinct = distinct.select("id", "vector")
 
     n = distinct.count()
-    sample = np.stack([r["vector"] for r in distinct.orderBy("id").limit(SAMPLE).collect()])
+    share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / n) * (1 << 30)) + 1
+    sample = [r["vector"] for r in distinct.where(share).collect()] or [distinct.first()["vector"]]
+    sample = np.stack(sample)
     n_lists = int(min(MAX_LISTS, max(1, n // LIST_LENGTH), len(sample)))
     graph = CentroidGraph.build(balanced_centroids(sample, n_lists))
     # Lists of more vectors than centroids can keep short are divided by id.
     parts = max(1, n // (n_lists * LIST_LENGTH * 4))
     questions = rows.where("asks").select(F.col("key").alias("id"), "vector").dropDuplicates(["id"])
-    questions = _lists(questions, graph, QUERY_LISTS, QUERY_RATIO)
+    questions = _lists(questions, graph, max(QUERY_LISTS, int(QUERY_SHARE * n_lists)), QUERY_RATIO)
     questions = questions.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     members_by_list = _lists(distinct, graph, COPIES, BOUNDARY_RATIO).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
     found = (
@@ -181,7 +187,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, k: int = 10) -
     by_score = Window.partitionBy("query").orderBy("score", "id")
     found = found.dropDuplicates(["query", "id"]).withColumn("n", F.row_number().over(by_score))
     found = staged(found.where(F.col("n") <= k + 1).select("query", "id", "score"), "near-vectors")
-    answers = found.join(members.withColumnRenamed("key", "id"), "id")
+    answers = found.join(members, "id")
     answers = answers.withColumn(
         "rank", F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
     ).where(F.col("rank") <= k + 1)

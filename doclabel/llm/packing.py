@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclabel.llm.merging import encoder
-from doclabel.llm.stages import map_batches, staged
+from doclabel.llm.stages import ids_and_texts, map_batches, staged
 from doclabel.llm.token_counts import vocabulary_path
 from doclabel.sources.tables import read_table
 
@@ -227,11 +227,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
             names=["doc_id", "piece", "start", "length", "ids_crc32"],
         )
 
-    rows = docs.select(
-        docs["doc_id"].cast("long").alias("doc_id"),
-        F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"),
-    )
-    return map_batches(rows, cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return map_batches(ids_and_texts(docs), cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def pack(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -29,7 +29,7 @@ LEAST_INSTANCES = 5
 _DOT, _JOIN, _NEITHER = "\ue000", "\ue001", "\ue002"
 # Stands for an identifier-like token in the context of another one.
 _IDENTIFIER = "\ue003"
-_LOCAL = r"A-Za-z0-9._%+-"
+_LOCAL = r"A-Za-z0-9._%+\-"
 FORMATS = {
     "email": rf"(?:\G|(?<![{_LOCAL}{_DOT}]))[{_LOCAL}{_DOT}]+@[A-Za-z0-9-]+{_DOT}[A-Za-z0-9{_DOT}-]+",
     "ip": r"(?:\G|(?<![0-9]))[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
@@ -85,7 +85,7 @@ def _listed(spans: str) -> Column:
 
 def _by_format(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``base``: array of (start, kind, end, text) of all formats."""
-    clean = F.translate("text", _DOT + _JOIN, "")
+    clean = F.translate("text", _DOT + _JOIN, _NEITHER * 2)
     dotted = F.when(
         F.col("text").contains("@"), F.regexp_replace(clean, r"(?<=[A-Za-z0-9-])\.(?=[A-Za-z0-9-])", _DOT)
     ).otherwise("")

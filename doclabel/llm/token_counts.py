@@ -30,8 +30,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = CONTEXT_TOKENS)
     """
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoded = encoder(vocabulary).ids(batch["text"].to_pylist())
-        tokens = pa.array([len(ids) // 4 for ids in encoded], pa.int64())
+        tokens = pa.array(encoder(vocabulary).counts(batch["text"].to_pylist()), pa.int64())
         return pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["n_bytes"], tokens], names=["doc_id", "n_bytes", "n_tokens"]
         )
@@ -40,7 +39,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = CONTEXT_TOKENS)
     rows = docs.select(
         docs["doc_id"].cast("long").alias("doc_id"),
         F.octet_length(text).cast("long").alias("n_bytes"),
-        text.alias("text"),
+        text.cast("binary").alias("text"),
     )
     counted = map_batches(rows, count, "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15
@@ -32,13 +32,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and base**-i modulo 2**64 for i < n."""
-    if len(_powers[0]) < n:
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(n, base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps)
-    return _powers[0], _powers[1]
+    """base**i and base**-i modulo 2**64 for i < n; those for very long texts are not kept."""
+    if len(_powers[0]) >= n:
+        return _powers[0], _powers[1]
+    tables = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(n, base, dtype=np.uint64)
+        steps[0] = 1
+        tables.append(np.cumprod(steps))
+    if n <= 2 * BLOCK_BYTES:
+        _powers[:] = tables
+    return tables[0], tables[1]
 
 
 @dataclass

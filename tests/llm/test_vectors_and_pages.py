@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from doclabel.llm import neighbours, url_filter
+from doclabel.llm import neighbours, personal_data, url_filter
 
 
 def test_neighbours_match_brute_force(spark):
@@ -48,3 +50,18 @@ def test_url_rules_and_odd_urls(spark):
         assert (found[i].host, found[i].path, found[i].rule) == (host, path, rule)
         assert found[i].verdict in ({verdict} if verdict else {"allow", "block"})
     assert url_filter.judge_pages(table.where("false")).count() == 0
+
+
+def test_equally_near_vectors_are_ranked_by_id(spark):
+    corners = [(i, [1.0] + [float(i == j) for j in range(1, 64)]) for i in range(1, 64)]
+    rows = spark.createDataFrame([*corners, (100, [1.0] + [0.0] * 63)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, F.col("vec_id") == 100).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == list(range(1, 11))
+
+
+def test_addresses_may_hold_hyphens_before_the_at_sign(spark):
+    text = "first-last@b.org a-b.c@d-e.f.g x_y%z+q-@h.io .a@b.c a@b a@b.c."  # made up for the test
+    pattern = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+    expected = ",".join(f"email:{m.start()}:{m.end()}" for m in re.finditer(pattern, text))
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert find_personal_data(rows).first()["spans"] == expected
