@@ -64,4 +64,4 @@ def test_addresses_may_hold_hyphens_before_the_at_sign(spark):
     pattern = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
     expected = ",".join(f"email:{m.start()}:{m.end()}" for m in re.finditer(pattern, text))
     rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
-    assert find_personal_data(rows).first()["spans"] == expected
+    assert personal_data.find_personal_data(rows).first()["spans"] == expected
