@@ -132,7 +132,6 @@ def fit(train_docs: DataFrame, positive: str, negative: str, model_dir: str) ->
     """
     if positive == negative:
         raise ValueError("positive and negative must be different classes")
-    spark = train_docs.sparkSession
     docs = train_docs.where(F.col("label").isin(positive, negative))
     numbers = _collect_class_numbers(docs, positive, negative)
     for lab in (positive, negative):
@@ -142,14 +141,25 @@ def fit(train_docs: DataFrame, positive: str, negative: str, model_dir: str) ->
         raise EmptyClassError("neither class has a token")
 
     lab = F.col("label")
+    counts = document_tokens(docs, ["label"]).groupBy("term").agg(
+        F.count_if(lab == positive).alias("n_pos"), F.count_if(lab == negative).alias("n_neg")
+    )
+    totals = [(lab, numbers[lab]["n_docs"], numbers[lab]["n_lines"]) for lab in (positive, negative)]
+    return write_model(counts, totals, model_dir)
+
+
+def write_model(pair_counts: DataFrame, totals: list[tuple[str, int, int]], model_dir: str) -> BinaryModel:
+    """Write a model to ``model_dir`` from its counts (term, n_pos, n_neg; one row per term).
+
+    ``totals`` holds (label, documents, lines) of the positive and the negative class.
+    The term statistics are observed while the table is written: no second pass.
+    """
+    spark = pair_counts.sparkSession
+    (positive, *_), (negative, *_) = totals
     pair_path, class_terms_path = f"{model_dir}/term_table", f"{model_dir}/class_terms"
-    # The term statistics are observed while the table is written: no second pass.
     observed = Observation("term_statistics")
     (
-        document_tokens(docs, ["label"])
-        .groupBy("term")
-        .agg(F.count_if(lab == positive).alias("n_pos"), F.count_if(lab == negative).alias("n_neg"))
-        .observe(
+        pair_counts.observe(
             observed,
             F.count_if(F.col("n_pos") > 0).alias("pos_terms"),
             F.count_if(F.col("n_neg") > 0).alias("neg_terms"),
@@ -162,21 +172,48 @@ def fit(train_docs: DataFrame, positive: str, negative: str, model_dir: str) ->
     terms = observed.get
     pair_terms = spark.read.parquet(pair_path)
     long_form(pair_terms, positive, negative).write.mode("errorifexists").parquet(class_terms_path)
-    class_terms = spark.read.parquet(class_terms_path)
-
-    model = BinaryModel(
-        pos=ClassStats(positive, numbers[positive]["n_docs"], terms["pos_tokens"],
-                       numbers[positive]["n_lines"], terms["pos_terms"]),
-        neg=ClassStats(negative, numbers[negative]["n_docs"], terms["neg_tokens"],
-                       numbers[negative]["n_lines"], terms["neg_terms"]),
-        vocab_size=terms["vocab_size"],
-        class_terms=class_terms,
-        pair_terms=pair_terms,
-    ).validate()
+    pos, neg = (
+        ClassStats(label, n_docs, terms[f"{side}_tokens"], n_lines, terms[f"{side}_terms"])
+        for (label, n_docs, n_lines), side in zip(totals, ("pos", "neg"))
+    )
+    model = BinaryModel(pos, neg, terms["vocab_size"], spark.read.parquet(class_terms_path), pair_terms).validate()
     model.stats_frame(spark).write.mode("errorifexists").parquet(f"{model_dir}/class_stats")
     return model
 
 
+def write_counted(docs: DataFrame, model_dir: str) -> None:
+    """Save the paths of the documents whose terms the model in ``model_dir`` holds."""
+    docs.select("doc_path").distinct().write.mode("errorifexists").parquet(f"{model_dir}/counted")
+
+
+def continue_model(model: BinaryModel, docs: DataFrame, counted: DataFrame | None, model_dir: str) -> BinaryModel:
+    """Add training documents (doc_path, label, text) to a model and write the result to ``model_dir``.
+
+    The terms of the model's own documents are not counted again.  Documents whose path is
+    in ``counted`` add nothing, so the same documents can come any number of times; a changed text
+    under a known path counts only once the model is trained anew.  Documents of other
+    classes add nothing.  A model without line totals gets none.
+    """
+    positive, negative = model.positive, model.negative
+    docs = docs.where(F.col("label").isin(positive, negative))
+    if counted is not None:
+        docs = docs.join(counted.select("doc_path"), "doc_path", "left_anti")
+    numbers = _collect_class_numbers(docs, positive, negative)
+    lab = F.col("label")
+    added = document_tokens(docs, ["label"]).groupBy("term").agg(
+        F.count_if(lab == positive).alias("n_pos"), F.count_if(lab == negative).alias("n_neg")
+    )
+    counts = model.term_table().select("term", "n_pos", "n_neg").unionByName(added)
+    counts = counts.groupBy("term").agg(F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
+    totals = [
+        (c.label, c.n_docs + numbers[c.label]["n_docs"], c.n_lines + numbers[c.label]["n_lines"] if c.n_lines else 0)
+        for c in (model.pos, model.neg)
+    ]
+    known = docs.select("doc_path")
+    write_counted(known if counted is None else known.unionByName(counted.select("doc_path")), model_dir)
+    return write_model(counts, totals, model_dir)
+
+
 def long_form(pair_terms: DataFrame, positive: str, negative: str) -> DataFrame:
     """label, term, n from the side-by-side table, one row per class that holds the term."""
     return pair_terms.select(

@@ -1,8 +1,9 @@
 """Joining document term vectors to a per-term model table.
 
 The model has one row per vocabulary term, so its size grows with the corpus.
-It is broadcast only when its exact row count is known to be under a limit.
-Above the limit the join shuffles both sides on the term.  Term frequencies
+It is broadcast only when its exact row count and its measured bytes are under
+their limits, as few terms can be long and a row can hold many classes.
+Above a limit the join shuffles both sides on the term.  Term frequencies
 are Zipf-like, so a few terms occur in almost every document; those are
 spread over several tasks by salting: document-side rows of frequent terms get
 a salt derived from the document path, and the model rows of those terms
@@ -20,12 +21,21 @@ from pyspark.sql import functions as F
 # can lower or raise it with the setting below.
 BROADCAST_MAX_TERMS = 2_000_000
 BROADCAST_SETTING = "doclabel.broadcast.maxTerms"
+BROADCAST_MAX_BYTES = 256 << 20
+BYTES_SETTING = "doclabel.broadcast.maxBytes"
 # At most this many terms are treated as hot, which bounds the salted copies.
 HOT_TERMS_MAX = 4_096
 # Number of tasks a hot term's document rows are spread over.
 HOT_TERM_SALTS = 32
 
 
+def table_bytes(model_terms: DataFrame) -> int:
+    """Bytes that the rows of a term table take in memory: its terms, and 8 for each number."""
+    numbers = [F.size(c) if t.startswith("array") else F.lit(1) for c, t in model_terms.dtypes if c != "term"]
+    row = F.octet_length("term") + F.lit(8) * sum(numbers, F.lit(2))
+    return model_terms.agg(F.sum(row.cast("long")).alias("bytes")).first()["bytes"] or 0
+
+
 def join_terms(
     doc_terms: DataFrame,
     model_terms: DataFrame,
@@ -45,7 +55,8 @@ def join_terms(
     if broadcast_max_terms is None:
         setting = doc_terms.sparkSession.conf.get(BROADCAST_SETTING, None)
         broadcast_max_terms = int(setting) if setting else BROADCAST_MAX_TERMS
-    if model_rows <= broadcast_max_terms:
+    max_bytes = int(doc_terms.sparkSession.conf.get(BYTES_SETTING, None) or BROADCAST_MAX_BYTES)
+    if model_rows <= broadcast_max_terms and table_bytes(model_terms) <= max_bytes:
         return doc_terms.join(F.broadcast(model_terms), "term", how)
 
     threshold = max(1, -(-int(total_freq) // HOT_TERMS_MAX))

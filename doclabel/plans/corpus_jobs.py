@@ -17,6 +17,7 @@ from doclabel.operators.documents import word_count as _word_count
 from doclabel.plans.common import Run, corpus, training_corpus
 from doclabel.sources.corpus import corpus_from_reads
 from doclabel.sources.corpus_table import read_corpus, write_corpus, write_table
+from doclabel.sources.files import read_document_folder
 from doclabel.sources.tables import wire_docs
 
 
@@ -38,6 +39,17 @@ def ingest_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return read_corpus(spark, path)
 
 
+def ingest_text_folder(spark: SparkSession, tables_dir: str | None, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the labelled text files in ``folder`` into a corpus table partitioned by split and label.
+
+    ``folder`` holds ``input/<split>/<label>/<file>``; no input tables are read.  Name the
+    written table in the session setting ``doclabel.corpus.table`` to train and score on it.
+    """
+    run = Run(spark, "ingest_text_folder", out_dir)
+    write_corpus(read_document_folder(spark, folder), run.path("corpus"))
+    return read_corpus(spark, run.path("corpus")).drop("modified_at")
+
+
 def document_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens, distinct terms and lines of every corpus document."""
     return _document_lengths(corpus(spark, tables_dir))

@@ -21,7 +21,9 @@ from doclabel.operators.counts import (
     vocabulary as _vocabulary,
 )
 from doclabel.operators.documents import doc_terms, doc_token_counts
-from doclabel.operators.evaluation import evaluate
+from doclabel.operators.evaluation import evaluate, threshold_counts, with_quality
+from doclabel.operators.learning import TENTHS
+from doclabel.operators.learning import learning_curve as nested_metrics
 from doclabel.operators.model import (
     BinaryModel,
     EmptyClassError,
@@ -32,7 +34,9 @@ from doclabel.operators.model import (
     score_parts,
     term_evidence as _term_evidence,
     term_likelihoods as _term_likelihoods,
+    write_counted,
 )
+from doclabel.operators.ranking import positions
 from doclabel.plans.common import Run, class_corpus, document_labels, ingest_pair, pair, training_corpus
 from doclabel.sources.corpus import test_documents, training_documents
 from doclabel.sources.corpus_table import write_table
@@ -141,8 +145,13 @@ def prior_odds(spark: SparkSession, tables_dir: str, positive: str | None = None
 
 def train_model(spark: SparkSession, tables_dir: str, positive: str | None = None,
                 negative: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Train the two-class model; writes class_terms and class_stats, returns class_terms."""
-    _, _, model = _fitted(spark, tables_dir, "train_model", positive, negative, out_dir)
+    """Train the two-class model; writes class_terms and class_stats, returns class_terms.
+
+    The paths of the training documents are written too, so that the model can be continued
+    without counting any of them twice.
+    """
+    run, docs, model = _fitted(spark, tables_dir, "train_model", positive, negative, out_dir)
+    write_counted(training_documents(docs, [model.positive, model.negative]), run.path("model"))
     return model.class_terms.select("label", "term", F.col("n").cast("long"))
 
 
@@ -186,6 +195,34 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, positive: str | Non
                                "tokens", False, "train_and_evaluate")
 
 
+def threshold_metrics(spark: SparkSession, tables_dir: str, positive: str | None = None,
+                      negative: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Metrics with each test document's own score as the decision threshold."""
+    run, docs, model = _fitted(spark, tables_dir, "threshold_metrics", positive, negative, out_dir)
+    preds = _predictions(run, model, docs)
+    counts = threshold_counts(preds, model.positive, model.negative, run.path("thresholds"))
+    rows = preds.select("doc_path", "label", "log_odds").join(counts, "log_odds")
+    return with_quality(rows, ["doc_path", "label", "log_odds"]).drop("accuracy")
+
+
+def learning_curve(spark: SparkSession, tables_dir: str, positive: str | None = None,
+                   negative: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Metrics when training on one to ten tenths of each class's training documents.
+
+    Documents are dealt to the tenths in turn, in order of their paths.
+    """
+    p, n = pair(spark, tables_dir, positive, negative)
+    run = Run(spark, "learning_curve", out_dir)
+    docs = ingest_pair(run, tables_dir, p, n)
+    train = training_documents(docs, [p, n])
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = positions(train.select("doc_path", "label"), ["label"], ["doc_path"], run.path("numbered"), partitions)
+    tenths = numbered.select("doc_path", (F.col("_pos") % TENTHS).cast("int").alias("tenth"))
+    train = train.select("doc_path", "label", "text").join(tenths, "doc_path")
+    metrics = nested_metrics(train, test_documents(docs, [p, n]), p, n, run.path("nested_counts"))
+    return write_table(metrics.coalesce(1), run.path("metrics"))
+
+
 def train_and_evaluate_compat(spark: SparkSession, tables_dir: str, positive: str | None = None,
                               negative: str | None = None, out_dir: str | None = None) -> DataFrame:
     """The same run with line totals as class mass and positive-only terms masked."""

@@ -19,38 +19,51 @@ from doclabel.plans.common import Run, class_corpus, pair
 from doclabel.sources.corpus import test_documents
 from doclabel.sources.corpus_table import write_table
 from doclabel.sources.stored import (
-    count_file_lines,
-    parse_count_lines,
-    quarantine,
-    quarantined_count_lines,
-    stored_counts,
-    stored_mass,
-    stored_vectors,
-    vector_file_lines,
+    RESERVED_FOLDERS,
+    accepted_counts,
+    accepted_totals,
+    accepted_vectors,
+    check_model_lines,
+    check_vector_lines,
+    quarantined,
 )
 from doclabel.sources.tables import file_listing, model_lines, vector_lines
 
 
-def read_stored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed (label, term, n) from stored class count files; bad lines set aside."""
-    return stored_counts(model_lines(spark, tables_dir))
+def checked_store(run: Run, tables_dir: str, model: bool = True, vectors: bool = True) -> DataFrame:
+    """Check the stored lines once and write them, accepted and rejected ones together.
 
+    The rejected lines are also written as the table ``quarantine``.
+    """
+    parts = []
+    if model:
+        parts.append(check_model_lines(model_lines(run.spark, tables_dir)))
+    if vectors:
+        parts.append(check_vector_lines(vector_lines(run.spark, tables_dir)))
+    checked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    checked = write_table(checked, run.path("checked_lines"))
+    write_table(quarantined(checked), run.path("quarantine"))
+    return checked
+
+
+def read_stored_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed (label, term, n) from stored class count files; bad lines go to the table ``quarantine``."""
+    return accepted_counts(checked_store(Run(spark, "read_stored_counts", out_dir), tables_dir, vectors=False))
 
-def read_stored_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed (label, doc_file, term, tf) from stored document vector files."""
-    return stored_vectors(vector_lines(spark, tables_dir))
 
+def read_stored_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed (label, doc_file, term, tf) from stored document vector files; bad lines go to ``quarantine``."""
+    return accepted_vectors(checked_store(Run(spark, "read_stored_vectors", out_dir), tables_dir, model=False))
 
-def read_stored_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored class totals (line counts) per label, from valid one-number files."""
-    return stored_mass(model_lines(spark, tables_dir))
+
+def read_stored_mass(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored class totals (line counts) per label; invalid files go whole to the table ``quarantine``."""
+    return accepted_totals(checked_store(Run(spark, "read_stored_mass", out_dir), tables_dir, vectors=False))
 
 
 def quarantine_count_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every stored count, vector or total line that fails validation; written as a table."""
-    run = Run(spark, "quarantine_count_lines", out_dir)
-    q = quarantine(model_lines(spark, tables_dir), vector_lines(spark, tables_dir))
-    return write_table(q, run.path("quarantine"))
+    return quarantined(checked_store(Run(spark, "quarantine_count_lines", out_dir), tables_dir))
 
 
 def listing_entries(listing: DataFrame) -> DataFrame:
@@ -75,7 +88,7 @@ def listing_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stored_model(spark: SparkSession, tables_dir: str, positive: str, negative: str,
+def stored_model(spark: SparkSession, tables_dir: str, checked: DataFrame, positive: str, negative: str,
                  need_mass: bool = False) -> BinaryModel:
     """The two-class model of the stored files, with priors from the listing.
 
@@ -83,7 +96,7 @@ def stored_model(spark: SparkSession, tables_dir: str, positive: str, negative:
     its stored total; only a handful of numbers are collected.
     """
     labels = [positive, negative]
-    class_terms = stored_counts(model_lines(spark, tables_dir)).where(F.col("label").isin(*labels))
+    class_terms = accepted_counts(checked).where(F.col("label").isin(*labels))
     terms = pair_term_table(class_terms, positive, negative).agg(
         F.count_if(F.col("n_pos") > 0).alias("pos_terms"),
         F.count_if(F.col("n_neg") > 0).alias("neg_terms"),
@@ -98,7 +111,7 @@ def stored_model(spark: SparkSession, tables_dir: str, positive: str, negative:
         .groupBy("label").agg(F.count(F.lit(1)).alias("value"))
         .select(F.lit("docs").alias("kind"), "label", "value")
     )
-    totals = stored_mass(model_lines(spark, tables_dir)).where(F.col("label").isin(*labels)).select(
+    totals = accepted_totals(checked).where(F.col("label").isin(*labels)).select(
         F.lit("mass").alias("kind"), "label", F.col("mass").alias("value"))
     numbers = listed.unionByName(totals).collect()
     docs = {r["label"]: r["value"] for r in numbers if r["kind"] == "docs"}
@@ -118,30 +131,24 @@ def stored_model(spark: SparkSession, tables_dir: str, positive: str, negative:
     return model.validate()
 
 
-def stored_test_vectors(spark: SparkSession, tables_dir: str, labels: list[str]):
+def stored_test_vectors(checked: DataFrame, labels: list[str]) -> tuple[DataFrame, DataFrame]:
     """(documents, term vectors) of stored vector files of ``labels``.
 
     A document is a vector folder with at least one line; its key is the
     folder path.  Documents whose lines are all invalid keep a row in the
     documents and get the prior.
     """
-    lines = vector_file_lines(vector_lines(spark, tables_dir)).where(F.col("label").isin(*labels))
-    key = F.concat_ws("/", F.lit("output/test"), F.col("label"), F.col("doc_file"))
-    docs = lines.select(key.alias("doc_path"), "label").distinct()
-    terms = (
-        stored_vectors(lines.select("file_path", "line_no", "line"))
-        .select(key.alias("doc_path"), "label", "term", "tf")
-    )
-    return docs, terms
+    lines = checked.where((F.col("kind") == "vector") & F.col("label").isin(*labels))
+    key = F.concat_ws("/", F.lit("output/test"), F.col("label"), F.col("doc_file")).alias("doc_path")
+    return lines.select(key, "label").distinct(), accepted_vectors(lines).select(key, "label", "term", "tf")
 
 
 def _evaluate_stored(spark, tables_dir, positive, negative, out_dir, compat: bool, job: str):
     p, n = pair(spark, tables_dir, positive, negative)
     run = Run(spark, job, out_dir)
-    write_table(quarantine(model_lines(spark, tables_dir), vector_lines(spark, tables_dir)),
-                run.path("quarantine"))
-    model = stored_model(spark, tables_dir, p, n, need_mass=compat)
-    docs, terms = stored_test_vectors(spark, tables_dir, [p, n])
+    checked = checked_store(run, tables_dir)
+    model = stored_model(spark, tables_dir, checked, p, n, need_mass=compat)
+    docs, terms = stored_test_vectors(checked, [p, n])
     mass = "lines" if compat else "tokens"
     preds = write_table(score(model, docs, mass, compat, terms=terms), run.path("predictions"))
     return write_table(evaluate(preds, p, n).coalesce(1), run.path("metrics"))
@@ -162,47 +169,36 @@ def evaluate_stored_model_compat(spark: SparkSession, tables_dir: str, positive:
 
 
 def score_with_stored_model(spark: SparkSession, tables_dir: str, positive: str | None = None,
-                            negative: str | None = None) -> DataFrame:
+                            negative: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Score the current corpus's test documents of the pair with the stored model."""
     p, n = pair(spark, tables_dir, positive, negative)
-    model = stored_model(spark, tables_dir, p, n)
+    checked = checked_store(Run(spark, "score_with_stored_model", out_dir), tables_dir, vectors=False)
+    model = stored_model(spark, tables_dir, checked, p, n)
     test = test_documents(class_corpus(spark, tables_dir, [p, n]), [p, n])
     return score(model, test)
 
 
-def stored_model_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_model_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per stored class: files, terms, token total, stored total, bad and repeated lines."""
-    ml = model_lines(spark, tables_dir)
-    parsed = parse_count_lines(count_file_lines(ml))
-    files = parsed.groupBy("label").agg(F.count_distinct("file_path").alias("n_files"))
-    counts = stored_counts(ml).groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_terms"), F.sum("n").alias("n_tokens")
+    checked = checked_store(Run(spark, "stored_model_profile", out_dir), tables_dir, vectors=False)
+    lines = checked.where((F.col("kind") == "counts") & ~F.col("label").isin(*RESERVED_FOLDERS))
+    files = lines.groupBy("label").agg(
+        F.count_distinct("file_path").alias("n_files"), F.count("reason").alias("n_bad_lines")
     )
-    bad = (
-        quarantined_count_lines(count_file_lines(ml).select("file_path", "line_no", "line"))
-        .withColumn("label", F.split("file_path", "/")[1])
-        .groupBy("label")
-        .agg(F.count(F.lit(1)).alias("n_bad_lines"))
+    counts = accepted_counts(checked).groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_terms"), F.sum("n").alias("n_tokens")
     )
     repeated = (
-        parsed.where(F.col("reason").isNull())
+        lines.where("term is not null")
         .groupBy("label", "file_path", "line")
         .agg(F.count(F.lit(1)).alias("k"))
         .groupBy("label")
         .agg(F.sum(F.col("k") - 1).alias("n_repeated_lines"))
     )
-    mass = stored_mass(ml).select("label", "mass")
-    p = F.split(F.col("file_path"), "/", -1)
-    labels = (
-        count_file_lines(ml).select("label")
-        .unionByName(
-            ml.where((F.size(p) == 4) & (p[0] == "output") & (p[1] == "vocabulary") & (p[2] != "TOTAL"))
-            .select(p[2].alias("label"))
-        )
-        .distinct()
-    )
+    totals = checked.where("kind = 'total' and label != 'TOTAL'")
+    labels = lines.select("label").unionByName(totals.select("label")).distinct()
     out = labels
-    for t in (files, counts, mass, bad, repeated):
+    for t in (files, counts, accepted_totals(checked).select("label", "mass"), repeated):
         out = out.join(t, "label", "left")
     return out.select(
         "label",
@@ -229,18 +225,18 @@ def float_product_compat_scoring(spark: SparkSession, tables_dir: str, positive:
 
     p, n = pair(spark, tables_dir, positive, negative)
     run = Run(spark, "float_product_compat_scoring", out_dir)
-    model = stored_model(spark, tables_dir, p, n, need_mass=True)
+    checked = checked_store(run, tables_dir)
+    model = stored_model(spark, tables_dir, checked, p, n, need_mass=True)
     parts = F.split(F.col("doc_path"), "/", -1)
     listing = file_listing(spark, tables_dir).where(
         (F.size(parts) == 4) & (parts[0] == "input") & (parts[1] == "train") & parts[2].isin(p, n)
     )
     entries = {r["label"]: r["k"] for r in listing.groupBy(parts[2].alias("label"))
                .agg(F.count(F.lit(1)).alias("k")).collect()}
-    lines = vector_file_lines(vector_lines(spark, tables_dir)).where(F.col("label").isin(p, n))
-    key = F.concat_ws("/", F.lit("output/test"), F.col("label"), F.col("doc_file"))
-    docs = lines.select(key.alias("doc_path"), "label").distinct()
-    valid = parse_count_lines(lines).where(F.col("reason").isNull()).select(
-        key.alias("doc_path"), "file_path", "line_no", "term", F.col("n").alias("tf")
+    docs, _ = stored_test_vectors(checked, [p, n])
+    valid = checked.where((F.col("kind") == "vector") & F.col("label").isin(p, n) & F.col("term").isNotNull()).select(
+        F.concat_ws("/", F.lit("output/test"), "label", "doc_file").alias("doc_path"), "file_path", "line_no", "term",
+        F.col("n").alias("tf"),
     )
     scores = float_product_scores(
         valid, model.term_table(), docs, p, n,

@@ -100,36 +100,45 @@ def legacy_layout_lines(pair_terms: DataFrame, positive: str, negative: str, lin
     return per_class.unionByName(total).unionByName(scalars).unionByName(vectors)
 
 
+def write_named_files(lines: DataFrame, root: str, staging: str) -> None:
+    """Write each ``file_path`` of (file_path, line_no, line) as the text file of exactly that name under ``root``.
+
+    Spark chooses its own file names, so it writes every file into a folder of its
+    own under ``staging`` first; renaming them then commits the tree.  A file is
+    sorted and written by one task, which may spill.
+    """
+    spark = lines.sparkSession
+    rows = lines.withColumn("file_no", F.xxhash64("file_path"))
+    (
+        rows.repartition("file_no").sortWithinPartitions("file_no", "line_no")
+        .select("file_no", F.col("line").alias("value"))
+        .write.mode("errorifexists").partitionBy("file_no").text(staging)
+    )
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for row in rows.select("file_no", "file_path").distinct().toLocalIterator():
+        written = [f.getPath() for f in fs.listStatus(path(f"{staging}/file_no={row['file_no']}"))]
+        target = path(path(root), row["file_path"])
+        fs.mkdirs(target.getParent())
+        if len(written) != 1 or not fs.rename(written[0], target):
+            raise OSError(f"could not put {row['file_path']} in its place under {root}")
+
+
 def write_legacy_layout(lines: DataFrame, root: str, rank_path: str, partitions: int) -> DataFrame:
     """Write the legacy tree under ``root`` and return (file_path, line_no, line).
 
-    Class, TOTAL and vocabulary files go to their exact folders
-    (``output/<label>/``, ``output/TOTAL/``, ``output/vocabulary/<label>/``);
-    test vectors go under ``output/test/`` partitioned by label and file name.
-    The returned rows are also written as a Parquet table ``lines`` beside the
+    Every file has its exact legacy name, such as ``output/<label>/part-r-00000``.  The
+    returned rows are also written as a Parquet table ``lines`` beside the
     tree, the form the stored-model readers take.  Fails if ``root/output``
     already exists.
     """
     spark = lines.sparkSession
     if path_exists(spark, f"{root}/output"):
         raise FileExistsError(f"{root}/output already exists; refusing to overwrite it")
-    ranked = positions(lines, ["file_path"], ["sort_key"], rank_path, partitions).select(
-        "file_path", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "sort_key"
-    )
-    ranked.select("file_path", "line_no", "line").write.mode("errorifexists").parquet(f"{root}/lines")
+    ranked = positions(lines, ["file_path"], ["sort_key"], rank_path, partitions)
+    ranked = ranked.select("file_path", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    ranked.write.mode("errorifexists").parquet(f"{root}/lines")
     table = spark.read.parquet(f"{root}/lines")
-    folders = [
-        r["file_path"] for r in table.where(~F.col("file_path").startswith("output/test/"))
-        .select("file_path").distinct().collect()
-    ]
-    for fp in sorted(folders):
-        folder = fp.rsplit("/", 1)[0]
-        part = ranked.where(F.col("file_path") == fp).select("sort_key", "line")
-        _write_sorted_text(part, f"{root}/{folder}", ["sort_key"], [], partitions)
-    p = F.split(F.col("file_path"), "/", -1)
-    tests = ranked.where(F.col("file_path").startswith("output/test/")).select(
-        p[2].alias("label"), p[3].alias("file_name"), "sort_key", "line"
-    )
-    _write_sorted_text(tests, f"{root}/output/test", ["label", "file_name", "sort_key"],
-                       ["label", "file_name"], partitions)
+    write_named_files(table, root, f"{rank_path}-files")
     return table

@@ -8,8 +8,8 @@ is undone (a literal ``+`` is protected first, since URL decoding would turn
 it into a space).
 
 Each file is read whole (``wholetext``): a document, or one part file of a
-stored model, is one row.  Zero-byte files produce no row; pass a listing of
-expected paths to keep them as empty documents.
+stored model, is one row.  Readers skip zero-byte files; :func:`list_files`
+finds them, and given such a listing they stay as empty documents.
 """
 
 from __future__ import annotations
@@ -18,18 +18,44 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic.column import Column
 
-from doclabel.sources.corpus import CORPUS_COLUMNS
+from doclabel.sources.corpus import CORPUS_COLUMNS, CORPUS_SPLITS
 
 
-def _relative_path(root: str) -> F.Column:
-    """Path of each file relative to ``root``, percent-decoding undone."""
+def _relative_path(root: str, uri: str = "_metadata.file_path") -> F.Column:
+    """Path of each file relative to ``root``, percent-encoding undone."""
     base = urlparse(root).path.rstrip("/") + "/"
-    decoded = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    decoded = F.url_decode(F.regexp_replace(F.col(uri), r"\+", "%2B"))
     start = F.instr(decoded, base) + F.lit(len(base))
     return decoded.substr(start, F.lit(1 << 30))
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_path): every visible file under ``root``, zero-byte ones included, relative to it.
+
+    Spark lists the folders, in parallel jobs when they are many; the names go from its
+    file index straight into a DataFrame.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(root)._jdf.inputFiles()
+    names = Column(spark.sparkContext._jvm.org.apache.spark.sql.functions.lit(files))
+    partitions = max(1, min(len(files) // 10_000, spark.sparkContext.defaultParallelism * 4))
+    listed = spark.range(1).select(F.explode(names).alias("uri")).repartition(partitions)
+    return listed.select(_relative_path(root, "uri").alias("doc_path"))
+
+
+def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus of the text files ``input/train/<label>/<file>`` and ``input/test/<label>/<file>`` in ``folder``.
+
+    ``doc_path`` starts at ``input/``; names and labels are kept as they are in the folder.
+    Zero-byte files are documents with an empty text and no ``modified_at``.
+    """
+    root = f"{folder.rstrip('/')}/input"
+    docs = read_corpus_tree(spark, root, list_files(spark, root))
+    docs = docs.where(F.col("split").isin(*CORPUS_SPLITS))
+    return docs.withColumn("doc_path", F.concat(F.lit("input/"), "doc_path"))
+
+
 def read_corpus_tree(spark: SparkSession, root: str, listing: DataFrame | None = None) -> DataFrame:
     """The corpus under ``root`` (``<split>/<label>/<file>``), columns as the corpus.
 

@@ -5,11 +5,12 @@ layout ``output/<label>/<part>`` for class counts,
 ``output/vocabulary/<label>/<part>`` for one-number class totals and
 ``output/test/<label>/<doc_file>/<part>`` for document vectors.
 
-Lines are validated, never trusted: a bad line is set aside with a reason
-instead of failing the job or being counted.  Identical lines repeated within
-a file count once; a file that gives one term two different counts has all of
-that term's lines set aside.  Those checks are per-(file, term) aggregations
-with map-side partial aggregation, so no file or term is gathered whole.
+Lines are validated, never trusted: every line is checked once and either accepted
+or set aside with a reason; no bad line fails the job or is counted.  Identical
+lines repeated within a file count once; a file that gives one term two different
+counts has all of that term's lines set aside, and a total file with more than one
+line all its lines.  Those checks are per-(file, term) aggregations with map-side
+partial aggregation, so no file or term is gathered whole.
 """
 
 from __future__ import annotations
@@ -23,145 +24,90 @@ RESERVED_FOLDERS = ("TOTAL", "test", "vocabulary")
 QUARANTINE_COLUMNS = ["file_path", "line_no", "line", "reason"]
 
 
-def _parts() -> F.Column:
-    return F.split(F.col("file_path"), "/", -1)
+def _check(lines: DataFrame) -> DataFrame:
+    """Add term, n and reason (NULL when accepted) to lines with ``kind``, ``label`` and ``doc_file``.
 
+    ``term`` is NULL for count lines of a wrong form and empty for totals.
+    """
+    kind = F.col("kind")
+    parsed = lines.withColumns({"_c": F.when(kind.isin("counts", "vector"), count_line("line")),
+                                "_t": F.when(kind == "total", number_line("line"))})
+    parsed = parsed.select(
+        "file_path", "line_no", "line", "kind", "label", "doc_file",
+        F.when(kind == "total", F.lit("")).otherwise(F.col("_c.term")).alias("term"),
+        F.coalesce("_c.n", "_t.n").alias("n"),
+        F.when(kind == "other", F.lit("unexpected path")).otherwise(F.coalesce("_c.reason", "_t.reason")).alias("reason"),
+    )
+    at_odds = F.when(F.first("kind") == "total", F.count(F.lit(1)) > 1).otherwise(F.min("n") != F.max("n"))
+    groups = parsed.where("term is not null").groupBy("file_path", "term").agg(at_odds.alias("_at_odds")).where("_at_odds")
+    fault = F.when(kind == "total", F.lit("more than one line in a total file")).otherwise(
+        F.lit("conflicting counts for one term"))
+    return parsed.join(groups, ["file_path", "term"], "left").withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("_at_odds"), fault))
+    ).select(*parsed.columns)
 
-def count_file_lines(model_lines: DataFrame) -> DataFrame:
-    """Lines of class count files ``output/<label>/<file>``, with ``label``."""
-    p = _parts()
-    return model_lines.where(
-        (F.size(p) == 3) & (p[0] == "output") & ~p[1].isin(*RESERVED_FOLDERS)
-    ).withColumn("label", p[1])
 
+def check_model_lines(model_lines: DataFrame) -> DataFrame:
+    """Every line of a stored model with what it says, or the reason why it is set aside."""
+    p = F.split(F.col("file_path"), "/", -1)
+    counts = (F.size(p) == 3) & (p[0] == "output") & ~p[1].isin("test", "vocabulary")
+    totals = (F.size(p) == 4) & (p[0] == "output") & (p[1] == "vocabulary")
+    return _check(model_lines.select(
+        "file_path", F.col("line_no").cast("int").alias("line_no"), "line",
+        F.when(counts, "counts").when(totals, "total").otherwise("other").alias("kind"),
+        F.when(counts, p[1]).when(totals, p[2]).alias("label"),
+        F.lit(None).cast("string").alias("doc_file"),
+    ))
 
-def mass_file_lines(model_lines: DataFrame, include_total: bool = False) -> DataFrame:
-    """Lines of one-number files ``output/vocabulary/<label>/<file>``, with ``label``."""
-    p = _parts()
-    cond = (F.size(p) == 4) & (p[0] == "output") & (p[1] == "vocabulary")
-    if not include_total:
-        cond = cond & (p[2] != "TOTAL")
-    return model_lines.where(cond).withColumn("label", p[2])
 
+def check_vector_lines(vector_lines: DataFrame) -> DataFrame:
+    """The same for lines of document vectors; those at another path have no label."""
+    p = F.split(F.col("file_path"), "/", -1)
+    placed = (F.size(p) == 5) & (p[0] == "output") & (p[1] == "test")
+    return _check(vector_lines.select(
+        "file_path", F.col("line_no").cast("int").alias("line_no"), "line", F.lit("vector").alias("kind"),
+        F.when(placed, p[2]).alias("label"), F.when(placed, p[3]).alias("doc_file"),
+    ))
 
-def vector_file_lines(vector_lines: DataFrame) -> DataFrame:
-    """Lines of ``output/test/<label>/<doc_file>/<part>``, with label and doc_file."""
-    p = _parts()
-    return (
-        vector_lines.where((F.size(p) == 5) & (p[0] == "output") & (p[1] == "test"))
-        .withColumn("label", p[2])
-        .withColumn("doc_file", p[3])
-    )
 
+def quarantined(checked: DataFrame) -> DataFrame:
+    """The lines set aside, with a short reason."""
+    return checked.where("reason is not null").select(*QUARANTINE_COLUMNS)
 
-def parse_count_lines(lines: DataFrame) -> DataFrame:
-    """Add ``term``, ``n`` and ``reason`` (NULL when the line is valid)."""
-    return lines.withColumn("_p", count_line("line")).select(
-        "*", F.col("_p.term").alias("term"), F.col("_p.n").alias("n"), F.col("_p.reason").alias("reason")
-    ).drop("_p")
 
+def _accepted(checked: DataFrame, kind: str, keys: list[str], count: str) -> DataFrame:
+    """Counts of accepted lines: repeated lines of a file count once, different files add."""
+    rows = checked.where((F.col("kind") == kind) & F.col("reason").isNull() & F.col("label").isNotNull())
+    per_file = rows.groupBy("file_path", *keys, "term").agg(F.min("n").alias("n"))
+    return per_file.groupBy(*keys, "term").agg(F.sum("n").cast("long").alias(count))
 
-def file_term_counts(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (file, term) of valid lines: the agreed count, or a conflict flag.
 
-    ``keys`` are extra columns constant within a file (label, doc_file).
-    """
-    return (
-        parsed.where(F.col("reason").isNull())
-        .groupBy("file_path", *keys, "term")
-        .agg(F.min("n").alias("n_min"), F.max("n").alias("n_max"))
-        .withColumn("conflict", F.col("n_min") != F.col("n_max"))
-    )
+def accepted_counts(checked: DataFrame) -> DataFrame:
+    """label, term, n from checked model lines."""
+    return _accepted(checked.where(~F.col("label").isin(*RESERVED_FOLDERS)), "counts", ["label"], "n")
+
+
+def accepted_vectors(checked: DataFrame) -> DataFrame:
+    """label, doc_file, term, tf from checked vector lines."""
+    return _accepted(checked, "vector", ["label", "doc_file"], "tf")
+
+
+def accepted_totals(checked: DataFrame) -> DataFrame:
+    """label, mass, n_files from checked model lines."""
+    rows = checked.where("kind = 'total' and reason is null and label != 'TOTAL'")
+    return rows.groupBy("label").agg(F.sum("n").cast("long").alias("mass"), F.count(F.lit(1)).alias("n_files"))
 
 
 def stored_counts(model_lines: DataFrame) -> DataFrame:
     """label, term, n from valid class count lines; counts of different files add."""
-    per_file = file_term_counts(parse_count_lines(count_file_lines(model_lines)), ["label"])
-    return (
-        per_file.where(~F.col("conflict"))
-        .groupBy("label", "term")
-        .agg(F.sum("n_min").cast("long").alias("n"))
-    )
+    return accepted_counts(check_model_lines(model_lines))
 
 
 def stored_vectors(vector_lines: DataFrame) -> DataFrame:
     """label, doc_file, term, tf from valid vector lines; part files of a document add."""
-    per_file = file_term_counts(
-        parse_count_lines(vector_file_lines(vector_lines)), ["label", "doc_file"]
-    )
-    return (
-        per_file.where(~F.col("conflict"))
-        .groupBy("label", "doc_file", "term")
-        .agg(F.sum("n_min").cast("long").alias("tf"))
-    )
-
-
-def _mass_files(model_lines: DataFrame) -> DataFrame:
-    """Per vocabulary file: label, lines, valid lines and the value if the file is valid."""
-    lines = mass_file_lines(model_lines).withColumn("_p", number_line("line"))
-    return (
-        lines.groupBy("file_path", "label")
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_if(F.col("_p.reason").isNull()).alias("n_valid"),
-            F.max("_p.n").alias("value"),
-        )
-        .withColumn("valid", (F.col("n_lines") == 1) & (F.col("n_valid") == 1))
-    )
+    return accepted_vectors(check_vector_lines(vector_lines))
 
 
 def stored_mass(model_lines: DataFrame) -> DataFrame:
     """label, mass, n_files over valid one-number class total files."""
-    return (
-        _mass_files(model_lines)
-        .where(F.col("valid"))
-        .groupBy("label")
-        .agg(F.sum("value").cast("long").alias("mass"), F.count(F.lit(1)).alias("n_files"))
-    )
-
-
-def _conflicting_lines(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    conflicts = (
-        file_term_counts(parsed, keys).where(F.col("conflict")).select("file_path", "term")
-    )
-    return (
-        parsed.where(F.col("reason").isNull())
-        .join(conflicts, ["file_path", "term"], "left_semi")
-        .select(*QUARANTINE_COLUMNS[:3], F.lit("conflicting counts for one term").alias("reason"))
-    )
-
-
-def _invalid_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-
-
-def quarantined_count_lines(lines: DataFrame) -> DataFrame:
-    """Bad lines of count-format files, and lines of conflicting terms."""
-    parsed = parse_count_lines(lines)
-    return _invalid_lines(parsed).unionByName(_conflicting_lines(parsed, []))
-
-
-def quarantine(model_lines: DataFrame, vector_lines: DataFrame) -> DataFrame:
-    """Every stored line that fails validation, with a short reason.
-
-    Count lines (class count files and all vector files) must be
-    ``term<TAB>digits``; vocabulary file lines must be digits; lines of files
-    at any other path are set aside as unexpected.
-    """
-    p = _parts()
-    is_count = (F.size(p) == 3) & (p[0] == "output") & ~p[1].isin("test", "vocabulary")
-    is_mass = (F.size(p) == 4) & (p[0] == "output") & (p[1] == "vocabulary")
-    model_counts = quarantined_count_lines(model_lines.where(is_count))
-    masses = (
-        model_lines.where(is_mass)
-        .withColumn("reason", number_line("line").getField("reason"))
-        .where(F.col("reason").isNotNull())
-        .select(*QUARANTINE_COLUMNS)
-    )
-    other = model_lines.where(~(is_count | is_mass)).select(
-        *QUARANTINE_COLUMNS[:3], F.lit("unexpected path").alias("reason")
-    )
-    vectors = quarantined_count_lines(vector_lines)
-    return model_counts.unionByName(masses).unionByName(other).unionByName(vectors).select(
-        "file_path", F.col("line_no").cast("int"), "line", "reason"
-    )
+    return accepted_totals(check_model_lines(model_lines))
