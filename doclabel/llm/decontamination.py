@@ -6,7 +6,8 @@ Windows of five template tokens of the documents are hash-joined with those of t
 benchmark.  Where document and item line up, each placeholder's content must be the
 item's own or the one that mostly stands for it there; windows with another content
 do not count.  An item is reported for a document that holds three quarters of the
-item's distinct windows.
+item's distinct windows.  Items too short for a window are found by their whole word
+sequence, literally.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from doclabel.sources.tables import read_table
 
 WINDOW = W.SHINGLE_WORDS
 SIMILARITY = 0.75
+# Items of fewer words, such as a bare "yes", stand in texts that never saw the benchmark.
+LEAST_WORDS = 3
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ton tons pound "
     "pounds ounce ounces ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day "
@@ -58,8 +61,25 @@ def _templates(block: W.Words, originals: list[bytes]) -> tuple[np.ndarray, np.n
     return block.text[at], np.where(kind[at] > 0, W.mix(kind[at]), block.hashes[at]), content
 
 
-def _template_windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """(key, place, window, contents) of every whole window, or of those in the filter ``wanted``."""
+def _whole_sequences(block: W.Words, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash) of the word sequence of texts with ``sizes`` template tokens that are too short for a window."""
+    n_words = np.diff(block.offsets)
+    short = np.flatnonzero((sizes < WINDOW) & (n_words >= LEAST_WORDS))
+    return short, W.SpanHashes(block.hashes).of(block.offsets[short], block.offsets[short + 1])
+
+
+def _template_windows(
+    texts: DataFrame, key: str, wanted: np.ndarray | None = None, lengths: tuple[int, ...] = ()
+) -> DataFrame:
+    """(key, place, window, contents, n_words) of every whole window, or of those in the filter ``wanted``.
+
+    Without a filter, a text too short for a window has its whole word sequence as one, and
+    ``n_words`` is its length (else 0).  With a filter, all sequences of ``lengths`` words are tried.
+    """
+
+    def held(windows: np.ndarray) -> np.ndarray:
+        bit = windows & np.uint64(FILTER_BITS - 1)
+        return (wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)) > 0
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         originals, found = batch["text"].to_pylist(), []
@@ -67,13 +87,27 @@ def _template_windows(texts: DataFrame, key: str, wanted: np.ndarray | None = No
             text, tokens, content = _templates(block, originals[block.first : block.first + block.n_texts])
             windows, whole = W.windows(tokens, text, WINDOW)
             if wanted is not None:
-                bit = windows & np.uint64(FILTER_BITS - 1)
-                whole &= (wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)) > 0
+                whole &= held(windows)
             at = np.flatnonzero(whole)
             begin = np.searchsorted(text, text[at])
             slots = content[at[:, None] + np.arange(WINDOW)].view(np.int64)
-            found.append((text[at] + block.first, at - begin, windows[at].view(np.int64), slots))
-        row, place, windows, slots = (np.concatenate(c) for c in zip(*found))
+            found.append((text[at] + block.first, at - begin, windows[at].view(np.int64), slots, np.zeros(len(at), np.int64)))
+            if wanted is None:
+                row, sequence = _whole_sequences(block, np.bincount(text, minlength=block.n_texts))
+                sequences = [(row, np.zeros(len(row), np.int64), sequence, np.diff(block.offsets)[row])]
+            else:
+                sequences, spans = [], W.SpanHashes(block.hashes)
+                for n in lengths:
+                    start = np.arange(max(0, len(block.hashes) - n + 1))
+                    start = start[block.text[start] == block.text[start + n - 1]]
+                    sequence = spans.of(start, start + n)
+                    start, sequence = start[held(sequence)], sequence[held(sequence)]
+                    row = block.text[start]
+                    sequences.append((row, start - block.offsets[row], sequence, np.full(len(row), n)))
+            for row, place, sequence, n in sequences:
+                nothing = np.zeros((len(row), WINDOW), dtype=np.int64)
+                found.append((row + block.first, place, sequence.view(np.int64), nothing, n))
+        row, place, windows, slots, n_words = (np.concatenate(c) for c in zip(*found))
         offsets = np.arange(len(row) + 1, dtype=np.int32) * WINDOW
         return pa.RecordBatch.from_arrays(
             [
@@ -81,11 +115,12 @@ def _template_windows(texts: DataFrame, key: str, wanted: np.ndarray | None = No
                 pa.array(place.astype(np.int32)),
                 pa.array(windows),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(slots.ravel())),
+                pa.array(n_words.astype(np.int32)),
             ],
-            names=[key, "place", "window", "contents"],
+            names=[key, "place", "window", "contents", "n_words"],
         )
 
-    return map_batches(texts, cut, f"{key} long, place int, window long, contents array<long>")
+    return map_batches(texts, cut, f"{key} long, place int, window long, contents array<long>, n_words int")
 
 
 def _filter(windows: DataFrame) -> np.ndarray:
@@ -106,20 +141,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     """(doc_id, item_id, matched, windows, similarity) of each benchmark item a document holds.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
-    ``text``; other columns are ignored.  Null and empty texts, texts of fewer than
-    five template tokens and rows without an id match nothing.  Rows that repeat an
+    ``text``; other columns are ignored.  Null and empty texts, items of fewer than
+    three words and rows without an id match nothing.  Rows that repeat an
     id count as one text.  Only contaminated documents have rows.
     """
     items = ids_and_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     items = items.where("doc_id is not null").withColumnRenamed("doc_id", "item_id")
     items = staged(_template_windows(items, "item_id"), "benchmark-windows")
     texts = ids_and_texts(docs).where("doc_id is not null")
-    hits = _template_windows(texts, "doc_id", _filter(items))
+    # Lengths of the short items: few, as templates of four tokens are seldom long.
+    lengths = tuple(r["n_words"] for r in items.where("n_words > 0").select("n_words").distinct().collect())
+    hits = _template_windows(texts, "doc_id", _filter(items), lengths)
     items_renamed = items.select(
-        "item_id", "window", F.col("place").alias("item_place"), F.col("contents").alias("item_contents")
+        "item_id", "window", "n_words", F.col("place").alias("item_place"), F.col("contents").alias("item_contents")
     )
     aligned = (
-        hits.join(items_renamed, "window")
+        hits.join(items_renamed, ["window", "n_words"])
         .withColumn("shift", F.col("place") - F.col("item_place"))
         .withColumn("slots", F.expr("filter(arrays_zip(item_contents, contents), s -> s.item_contents != 0)"))
         .groupBy("doc_id", "item_id", "shift")

@@ -284,3 +284,11 @@ def test_quality_on_held_out_labels(spark, sf_small, docs, none):
     scores = quality.score_quality(docs, labels.where("false")).collect()
     assert len(scores) == docs.count() and all(0 <= r.score <= 1 for r in scores)
     assert quality.score_quality(none, labels).count() == 0
+
+
+def test_short_benchmark_items_are_found_literally(spark):
+    items = spark.createDataFrame([(1, "What is 12 + 30?"), (2, "Yes"), (3, ""), (4, None), (5, "Add 1 2 3 4 5 6 7")], "item_id long, text string")
+    docs = [(1, "So: what is 12 + 30? Nobody knows."), (2, "What is 13 + 30?"), (3, "Yes, what is 12"), (4, "We add 1, 2, 3, 4, 5, 6, 7."), (5, None)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (4, 5)]
