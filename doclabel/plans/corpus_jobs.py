@@ -14,9 +14,10 @@ from doclabel.operators.counts import class_doc_stats, class_term_counts
 from doclabel.operators.documents import document_lengths as _document_lengths
 from doclabel.operators.documents import line_scan as _line_scan
 from doclabel.operators.documents import word_count as _word_count
+from doclabel.operators.resplit import resplit
 from doclabel.plans.common import Run, corpus, training_corpus
 from doclabel.sources.corpus import corpus_from_reads
-from doclabel.sources.corpus_table import read_corpus, write_corpus, write_table
+from doclabel.sources.corpus_table import STAGE_PARTITIONS, read_corpus, write_corpus, write_table
 from doclabel.sources.files import read_document_folder
 from doclabel.sources.tables import wire_docs
 
@@ -50,6 +51,19 @@ def ingest_text_folder(spark: SparkSession, tables_dir: str | None, folder: str,
     return read_corpus(spark, run.path("corpus")).drop("modified_at")
 
 
+def resplit_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Divide the corpus anew into training and test documents so that no text is in both.
+
+    The result is written as a corpus table; name its folder in the session setting
+    ``doclabel.corpus.table`` to train and score on it.
+    """
+    run = Run(spark, "resplit_corpus", out_dir)
+    write_corpus(corpus(spark, tables_dir), run.path("source"), partition_by=STAGE_PARTITIONS)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_corpus(resplit(read_corpus(spark, run.path("source")), run.path("groups"), partitions), run.path("corpus"))
+    return read_corpus(spark, run.path("corpus"))
+
+
 def document_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens, distinct terms and lines of every corpus document."""
     return _document_lengths(corpus(spark, tables_dir))

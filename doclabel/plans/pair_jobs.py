@@ -37,6 +37,7 @@ from doclabel.operators.model import (
     write_counted,
 )
 from doclabel.operators.ranking import positions
+from doclabel.operators.selection import metrics_by_vocabulary
 from doclabel.plans.common import Run, class_corpus, document_labels, ingest_pair, pair, training_corpus
 from doclabel.sources.corpus import test_documents, training_documents
 from doclabel.sources.corpus_table import write_table
@@ -223,6 +224,19 @@ def learning_curve(spark: SparkSession, tables_dir: str, positive: str | None =
     return write_table(metrics.coalesce(1), run.path("metrics"))
 
 
+def select_vocabulary(spark: SparkSession, tables_dir: str, positive: str | None = None,
+                      negative: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Metrics when only the 10, 100, ... most informative terms are kept, and with all of them."""
+    p, n = pair(spark, tables_dir, positive, negative)
+    run = Run(spark, "select_vocabulary", out_dir)
+    docs = ingest_pair(run, tables_dir, p, n)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    metrics = metrics_by_vocabulary(
+        training_documents(docs, [p, n]), test_documents(docs, [p, n]), p, n, run.path("ranked_terms"), partitions
+    )
+    return write_table(metrics.coalesce(1), run.path("metrics"))
+
+
 def train_and_evaluate_compat(spark: SparkSession, tables_dir: str, positive: str | None = None,
                               negative: str | None = None, out_dir: str | None = None) -> DataFrame:
     """The same run with line totals as class mass and positive-only terms masked."""
