@@ -23,6 +23,8 @@ KINDS = ["email", "ip", "card", "phone"]
 ROUNDS = 3
 CONFIDENCE = 0.9
 LEAST_INSTANCES = 5
+# Matches of a long text are placed in blocks of this many.
+BLOCK = 128
 # Private-use characters that stand for a dot, or a space or hyphen, between two
 # characters it may join.  They keep the expressions below free of nested repeats,
 # whose matching would need a stack as deep as the text is long.
@@ -59,20 +61,37 @@ _VALID = {
 }
 
 
+def _starts(cut: str) -> str:
+    """SQL: where each match of ``cut`` (gaps, found) starts, then the end of the text.
+
+    Appending to an array copies it, so the places are first added up within blocks.
+    """
+    return f"""
+        aggregate(
+            transform(
+                array(zip_with({cut}.gaps, {cut}.found, (g, m) -> struct(length(g) AS gap, coalesce(length(m), 0) AS size))),
+                steps -> transform(sequence(0, size(steps) - 1, {BLOCK}), b -> aggregate(
+                    slice(steps, b + 1, {BLOCK}),
+                    struct(0 AS at, cast(array() AS array<int>) AS starts),
+                    (s, x) -> struct(s.at + x.gap + x.size AS at, concat(s.starts, array(s.at + x.gap)) AS starts)))
+            )[0],
+            struct(0 AS at, cast(array() AS array<array<int>>) AS blocks),
+            (s, b) -> struct(s.at + b.at AS at, concat(s.blocks, array(transform(b.starts, p -> p + s.at))) AS blocks),
+            s -> flatten(s.blocks))"""
+
+
+def _cut(text: str, pattern: str) -> str:
+    """SQL: an array holding one struct, ``text`` cut into the matches found and the gaps around them."""
+    return f"array(struct(split({text}, '{pattern}', -1) AS gaps, regexp_extract_all({text}, '{pattern}', 0) AS found))"
+
+
 def _spans(kind: str, text: str) -> Column:
     """Valid matches (text, start, end) of ``kind`` in column ``text``, in code points."""
     pattern = FORMATS[kind].replace("\\", "\\\\")
-    # The lengths of what lies between matches, and of the matches, give the places.
     located = f"""
-        aggregate(
-            zip_with(split({text}, '{pattern}', -1), regexp_extract_all({text}, '{pattern}', 0), (gap, m) -> struct(gap, m)),
-            struct(0 AS at, cast(array() AS array<struct<text: string, start: int, end: int>>) AS found),
-            (s, x) -> struct(
-                s.at + length(x.gap) + coalesce(length(x.m), 0) AS at,
-                if(x.m IS NULL, s.found, concat(s.found, array(struct(
-                    x.m AS text, s.at + length(x.gap) AS start, s.at + length(x.gap) + length(x.m) AS end)))) AS found),
-            s -> s.found)"""
-    return F.expr(f"filter({located}, m -> {_VALID[kind]})")
+        transform({_cut(text, pattern)}, cut -> zip_with(
+            cut.found, {_starts('cut')}, (m, at) -> struct(m AS text, at AS start, at + length(m) AS end)))[0]"""
+    return F.expr(f"filter({located}, m -> m.text IS NOT NULL AND {_VALID[kind]})")
 
 
 def _listed(spans: str) -> Column:
@@ -107,25 +126,26 @@ def _candidates(found: DataFrame) -> DataFrame:
     """
     # A token with a digit or an @ and at least six characters.
     token = r"(?<!\\S)(?=\\S{6})[^\\s0-9@]*[0-9@]\\S*"
-    one = "struct<start: int, end: int, token: string, before: string, after: string>"
-    # A token is complete when the text up to the next one, or to the end, is known.
-    after = f"if(x.gap rlike '\\\\S', left(x.gap, 80), if(x.m IS NULL, '', '{_IDENTIFIER}'))"
+    # The two words before a token lie in the three gaps before it, or are identifiers between them.
+    before = f"""right(concat(
+        coalesce(get(c.gaps, i - 2), ''), if(i > 1, '{_IDENTIFIER}', ''), coalesce(get(c.gaps, i - 1), ''),
+        if(i > 0, '{_IDENTIFIER}', ''), c.gaps[i]), 80)"""
+    after = f"""if(c.gaps[i + 1] rlike '\\\\S', left(c.gaps[i + 1], 80), if(i + 1 < size(c.found), '{_IDENTIFIER}', ''))"""
+    tokens = f"""
+        transform(transform({_cut('text', token)}, cut -> struct(cut.gaps, cut.found, {_starts('cut')} AS starts)), c -> transform(
+            c.found, (m, i) -> struct(
+                c.starts[i] AS start, c.starts[i] + length(m) AS end, m AS token, {before} AS before, {after} AS after)))"""
+    # Spans are looked up among those near a block of tokens, not among all of the text.
+    near = f"""
+        transform({tokens}, t -> transform(sequence(0, greatest(size(t) - 1, 0), {BLOCK}), b -> slice(t, b + 1, {BLOCK})))[0]"""
+    near = f"""
+        transform({near}, block -> struct(block, filter(
+            base, s -> s.start < get(block, size(block) - 1).end AND s.end > get(block, 0).start) AS spans))"""
     places = f"""
-        aggregate(
-            zip_with(split(text, '{token}', -1), regexp_extract_all(text, '{token}', 0), (gap, m) -> struct(gap, m)),
-            struct(0 AS at, '' AS before, cast(NULL AS {one}) AS last, cast(array() AS array<{one}>) AS found),
-            (s, x) -> struct(
-                s.at + length(x.gap) + coalesce(length(x.m), 0) AS at,
-                concat(right(concat(s.before, x.gap), 80), '{_IDENTIFIER}') AS before,
-                if(x.m IS NULL, cast(NULL AS {one}), struct(
-                    s.at + length(x.gap) AS start, s.at + length(x.gap) + length(x.m) AS end, x.m AS token,
-                    right(concat(s.before, x.gap), 80) AS before, '' AS after)) AS last,
-                if(s.last IS NULL, s.found, concat(s.found, array(struct(
-                    s.last.start AS start, s.last.end AS end, s.last.token AS token, s.last.before AS before,
-                    {after} AS after)))) AS found),
-            s -> s.found)"""
-    rows = found.where(F.col("text").rlike("[0-9@]")).select("doc_id", "version", "base", F.explode(F.expr(places)).alias("c"))
-    kind = "get(filter(base, b -> b.start < c.end and b.end > c.start), 0).kind"
+        flatten(transform({near}, n -> transform(n.block, c -> struct(
+            c.start, c.end, c.token, c.before, c.after,
+            get(filter(n.spans, s -> s.start < c.end AND s.end > c.start), 0).kind AS kind))))"""
+    rows = found.where(F.col("text").rlike("[0-9@]")).select("doc_id", "version", F.explode(F.expr(places)).alias("c"))
     nearest = F.lower(F.regexp_extract("c.before", r"(\S+)\s+$", 1))
     second = F.lower(F.regexp_extract("c.before", r"(\S+)\s+\S+\s+$", 1))
     following = F.lower(F.regexp_extract("c.after", r"^\s*(\S+)", 1))
@@ -135,7 +155,7 @@ def _candidates(found: DataFrame) -> DataFrame:
         F.when(following != "", F.concat(F.lit("_ "), following)),
     )
     return rows.select(
-        "doc_id", "version", "c.start", "c.end", F.array_compact(patterns).alias("patterns"), "c.token", F.expr(kind).alias("kind")
+        "doc_id", "version", "c.start", "c.end", F.array_compact(patterns).alias("patterns"), "c.token", "c.kind"
     )
 
 

@@ -217,6 +217,16 @@ def test_personal_data_matches_plain_expressions(docs, rows, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_personal_data_of_a_very_long_text_keeps_its_places(spark):
+    # Made-up numbers; é takes two bytes but one place.
+    text = " é ".join(f"ring +1 555 010 {i:05d}, host 10.0.{i % 300}.{i % 7} or number{i:06d}" for i in range(3000))
+    phones = [f"phone:{m.start()}:{m.end()}" for m in re.finditer(r"\+[0-9 ]+[0-9]", text)]
+    hosts = [f"ip:{m.start()}:{m.end()}" for m in re.finditer(r"[0-9]+\.[0-9]+\.([0-9]+)\.[0-9]+", text) if int(m[1]) < 256]
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    spans = found.spans.split(",")
+    assert set(phones + hosts) <= set(spans) and [found.n_phone, found.n_ip] == [len(phones), len(hosts)]
+
+
 def test_contexts_reveal_identifiers_without_a_known_format(spark):
     # Made-up addresses; the last one has no dot and so no known format.
     texts = [f"please write to{' ' * (k % 2 + 1)}user{k}@host{k}.example now" for k in range(30)]
