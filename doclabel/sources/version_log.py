@@ -90,72 +90,10 @@ def append_once(rows: DataFrame, root: str, batch_key: str, by_path: bool = Fals
     return True
 
 
-def latest_compaction(spark: SparkSession, root: str) -> tuple[str, set[str]] | None:
-    """(folder, covered batch keys) of the newest complete compaction under ``root``."""
-    fs, p = _fs(spark, f"{root}/_compactions")
-    if not fs.exists(p):
-        return None
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    done = []
-    for status in fs.listStatus(p):
-        folder = status.getPath()
-        if fs.exists(path(folder, "rows/_SUCCESS")) and fs.exists(path(folder, "covers/_SUCCESS")):
-            done.append(folder.toString())
-    if not done:
-        return None
-    latest = max(done, key=lambda f: int(f.rsplit("/", 1)[1].split("-")[0]))
-    covers = {r["batch_key"] for r in spark.read.parquet(f"{latest}/covers").collect()}
-    return latest, covers
-
-
 def logged_rows(spark: SparkSession, root: str) -> DataFrame | None:
-    """All logged rows: the newest compaction plus every complete batch it does not cover."""
-    batches = complete_batches(spark, root)
-    compaction = latest_compaction(spark, root)
-    covered = compaction[1] if compaction else set()
-    folders = sorted(f for key, f in batches.items() if key not in covered)
-    parts = []
-    if compaction is not None:
-        parts.append(spark.read.parquet(f"{compaction[0]}/rows"))
-    if folders:
-        parts.append(spark.read.option("basePath", root).parquet(*folders).drop("batch"))
-    if not parts:
-        return None
-    out = parts[0]
-    for extra in parts[1:]:
-        out = out.unionByName(extra, allowMissingColumns=True)
-    return out
-
-
-def compact(spark: SparkSession, root: str, reduce, by_path: bool = False) -> str | None:
-    """Fold every complete batch into one compaction folder; returns it, or None if empty.
-
-    ``reduce`` merges logged rows into their current form (newest version per
-    path, or summed deltas); because both are order-independent, reading the
-    compaction plus later batches gives the same result as reading every
-    batch.  The compaction counts only once both its rows and the list of
-    covered batch keys are written; nothing is deleted.
-    """
-    batches = complete_batches(spark, root)
-    rows = logged_rows(spark, root)
-    if rows is None:
-        return None
-    previous = latest_compaction(spark, root)
-    seq = 0 if previous is None else int(previous[0].rsplit("/", 1)[1].split("-")[0]) + 1
-    folder = f"{root}/_compactions/{seq:08d}-{uuid.uuid4().hex[:12]}"
-    merged = reduce(rows.drop("_bucket") if "_bucket" in rows.columns else rows)
-    writer = (merged.withColumn("_bucket", path_bucket()) if by_path else merged).write.mode("errorifexists")
-    (writer.partitionBy("_bucket") if by_path else writer).parquet(f"{folder}/rows")
-    covered = set(batches) | (previous[1] if previous else set())
-    spark.createDataFrame([(k,) for k in sorted(covered)], "batch_key string").coalesce(1) \
-        .write.mode("errorifexists").parquet(f"{folder}/covers")
-    return folder
-
-
-def compact_versions(spark: SparkSession, root: str) -> str | None:
-    """Compact a version log to the newest version of every path."""
-    return compact(spark, root, lambda rows: newest_reads(rows.select(*VERSION_COLUMNS), VERSION_COLUMNS),
-                   by_path=True)
+    """The rows of every complete batch, or None if there is none."""
+    folders = sorted(complete_batches(spark, root).values())
+    return spark.read.option("basePath", root).parquet(*folders).drop("batch") if folders else None
 
 
 def append_batch(reads: DataFrame, root: str, batch_key: str) -> bool:

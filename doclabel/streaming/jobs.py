@@ -1,12 +1,11 @@
 """Structured Streaming over the read log: ingestion, counts, scoring and daily intake.
 
-Every stream reads the log with a file source and handles each micro-batch in
-``foreachBatch``.  The query checkpoint records progress; every batch writes
-its results once under a key derived from the batch id (see
-:mod:`doclabel.sources.version_log`), so a batch replayed after a stop is
-skipped and nothing is applied twice.  Results are logs merged on read:
-newest version per path for the corpus and scores, sums of signed deltas for
-term counts.
+Every stream reads the log with a file source, and its checkpoint records progress.
+Ingestion and late reads need no state: Spark appends them to a Parquet table, which an
+ordinary aggregation reduces to the newest version of each path.  The other streams
+handle each micro-batch in ``foreachBatch`` and write its results once under a key
+derived from the batch id (see :mod:`doclabel.sources.version_log`), so a batch
+replayed after a stop is skipped and nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -20,16 +19,16 @@ from doclabel.functions.text import tokens
 from doclabel.operators.model import BinaryModel, fit, load_model, log_odds_expr, predicted_expr, score_parts
 from doclabel.operators.quality import DAY_MICROS
 from doclabel.plans.common import Run, pair, training_corpus
-from doclabel.sources.corpus import newest_reads
+from doclabel.sources.corpus import corpus_from_reads, newest_reads, visible_reads
 from doclabel.sources.corpus_table import write_table
 from doclabel.sources.version_log import (
+    VERSION_COLUMNS,
     append_batch,
     append_once,
     batch_versions,
-    current_corpus,
-    versions_of,
     is_applied,
     logged_rows,
+    versions_of,
 )
 
 DAYS_OPEN = 4
@@ -63,18 +62,26 @@ def _run_to_end(stream: DataFrame, handler, checkpoint: str, timeout: float | No
         raise query.exception()
 
 
-def ingest_handler(versions_root: str):
-    """foreachBatch handler merging each batch of reads into the version log."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, versions_root, f"b{batch_id}")
+def append_stream(rows: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Append the available rows of a stream to the Parquet table in ``folder``; returns the whole table.
 
-    return handle
+    Spark's file sink lists the files of every finished batch beside them and readers follow
+    that list, so a batch repeated after a stop adds nothing twice.
+    """
+    query = (
+        rows.writeStream.format("parquet")
+        .option("path", folder)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def ingest_stream(stream: DataFrame, versions_root: str, checkpoint: str) -> None:
-    """Run an ingestion stream until the available input is consumed."""
-    _run_to_end(stream, ingest_handler(versions_root), checkpoint)
+def ingest_stream(stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """The corpus after the available reads of ``stream`` are appended to those in ``folder``."""
+    return corpus_from_reads(append_stream(visible_reads(stream).select(*VERSION_COLUMNS), folder, checkpoint))
 
 
 def stream_ingest_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -82,8 +89,7 @@ def stream_ingest_corpus(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Ingest the read log as a stream into the corpus table, newest version per path."""
     run = Run(spark, "stream_ingest_corpus", out_dir)
     stream = read_log_stream(spark, f"{tables_dir}/wire_docs.parquet", max_files_per_trigger)
-    ingest_stream(stream, run.path("versions"), run.path("checkpoint"))
-    return write_table(current_corpus(spark, run.path("versions")), run.new_path("corpus"))
+    return write_table(ingest_stream(stream, run.path("reads"), run.path("checkpoint")), run.new_path("corpus"))
 
 
 def _signed_counts(docs: DataFrame, sign: int) -> DataFrame:
@@ -201,10 +207,15 @@ def day_close_micros(day: F.Column) -> F.Column:
     return (F.unix_date(day).cast("long") + F.lit(DAYS_OPEN)) * F.lit(DAY_MICROS)
 
 
-def intake_handler(root: str, emit_days: bool = True):
-    """foreachBatch handler for the daily intake stream and its late-read side output.
+def is_late() -> F.Column:
+    """Whether a read arrived after the intake window of its file's day had closed."""
+    return F.unix_micros("ingested_at") > day_close_micros(utc_day("modified_at"))
 
-    Each batch logs its on-time and late reads once.  Then the days whose window
+
+def intake_handler(root: str):
+    """foreachBatch handler for the daily intake stream.
+
+    Each batch logs its on-time reads once; :func:`stream_late_reads` keeps the late ones.  Then the days whose window
     the batch's newest ingestion time has closed get their rows, and so does any
     day closed earlier that the batch still brings an on-time read for, as files
     may come out of order.  A day's newest rows are the valid ones.
@@ -215,11 +226,7 @@ def intake_handler(root: str, emit_days: bool = True):
         key = f"b{batch_id}"
         rows = batch.select("read_id", "doc_path", "label", "modified_at", "ingested_at").withColumn(
             "day", utc_day("modified_at"))
-        late = F.unix_micros("ingested_at") > day_close_micros(F.col("day"))
-        append_once(rows.where(late).dropDuplicates(["read_id"]).drop("day"), f"{root}/late", key)
-        if not emit_days:
-            return
-        on_time = rows.where(~late).dropDuplicates(["read_id"])
+        on_time = rows.where(~is_late()).dropDuplicates(["read_id"])
         days = [r["day"] for r in on_time.select("day").distinct().collect()]
         if days:
             append_once(on_time, f"{root}/on_time", key, partition_by="day")
@@ -273,22 +280,6 @@ def daily_intake(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("day", "label", F.col("n_reads").cast("long"), F.col("n_paths").cast("long"))
 
 
-def late_reads(spark: SparkSession, root: str) -> DataFrame:
-    rows = logged_rows(spark, f"{root}/late")
-    if rows is None:
-        return spark.createDataFrame(
-            [], "read_id bigint, doc_path string, label string, modified_at timestamp, ingested_at timestamp")
-    return rows.dropDuplicates(["read_id"]).select("read_id", "doc_path", "label", "modified_at", "ingested_at")
-
-
-def _run_intake(spark: SparkSession, tables_dir: str, run: Run, max_files_per_trigger: int | None,
-                emit_days: bool = True) -> str:
-    root = run.path("intake")
-    stream = read_log_stream(spark, f"{tables_dir}/wire_docs.parquet", max_files_per_trigger)
-    _run_to_end(stream, intake_handler(root, emit_days), run.path("checkpoint"))
-    return root
-
-
 def stream_daily_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Reads per modification day and class; each day closes four UTC midnights after it starts.
@@ -297,11 +288,15 @@ def stream_daily_intake(spark: SparkSession, tables_dir: str, out_dir: str | Non
     a later run in the same folder counts them again.
     """
     run = Run(spark, "stream_daily_intake", out_dir)
-    return daily_intake(spark, _run_intake(spark, tables_dir, run, max_files_per_trigger))
+    stream = read_log_stream(spark, f"{tables_dir}/wire_docs.parquet", max_files_per_trigger)
+    _run_to_end(stream, intake_handler(run.path("intake")), run.path("checkpoint"))
+    return daily_intake(spark, run.path("intake"))
 
 
 def stream_late_reads(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Reads that arrived after their day's intake window had closed."""
     run = Run(spark, "stream_late_reads", out_dir)
-    return late_reads(spark, _run_intake(spark, tables_dir, run, max_files_per_trigger, emit_days=False))
+    stream = read_log_stream(spark, f"{tables_dir}/wire_docs.parquet", max_files_per_trigger)
+    late = stream.where(is_late()).select("read_id", "doc_path", "label", "modified_at", "ingested_at")
+    return append_stream(late, run.path("late"), run.path("checkpoint")).dropDuplicates(["read_id"])

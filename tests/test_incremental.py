@@ -79,9 +79,13 @@ def test_stream_ingest_resumes_without_loss_or_duplicates(spark, odd_dir, tmp_pa
     for i, b in enumerate(batches[half:], start=half):
         pq.write_table(b.toArrow(), os.path.join(src, f"reads-{i:03d}.parquet"))
     streaming.ingest_stream(streaming.read_log_stream(spark, src, 1), root, ckpt)
-    # A replayed batch id is skipped.
-    streaming.ingest_handler(root)(batches[0], 0)
-    assert _rows(current_corpus(spark, root)) == _rows(corpus_from_reads(reads))
+    # A stream that stopped before it noted its last batch as done repeats that batch and adds nothing.
+    n_rows = spark.read.parquet(root).count()
+    for name in (f"{len(batches) - 1}", f".{len(batches) - 1}.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    corpus = streaming.ingest_stream(streaming.read_log_stream(spark, src, 1), root, ckpt)
+    assert spark.read.parquet(root).count() == n_rows
+    assert _rows(corpus) == _rows(corpus_from_reads(reads))
 
 
 def test_stream_counts_follow_replaced_versions(spark, odd_dir, tmp_path):
@@ -167,30 +171,3 @@ def test_saved_model_scores_new_documents_like_the_model_in_memory(spark, sf_sma
     unsorted = corpus_from_reads(wire_docs(spark, sf_small), ~F.col("split").isin("train", "test"))
     assert got.count() == unsorted.count() > 0
     assert_same_rows(got, score(model, unsorted).toPandas())
-
-
-def test_compaction_keeps_results(spark, odd_dir, tmp_path):
-    from doclabel.sources.version_log import compact, compact_versions
-
-    reads = wire_docs(spark, odd_dir)
-    batches = _day_batches(reads, 6)
-    root = str(tmp_path / "log")
-    for i, b in enumerate(batches[:3]):
-        append_batch(b, root, f"k{i}")
-    assert compact_versions(spark, root) is not None
-    for i, b in enumerate(batches[3:], start=3):
-        append_batch(b, root, f"k{i}")
-    assert append_batch(batches[1], root, "k1") is False
-    assert _rows(current_corpus(spark, root)) == _rows(corpus_from_reads(reads))
-    compact_versions(spark, root)
-    assert _rows(current_corpus(spark, root)) == _rows(corpus_from_reads(reads))
-
-    deltas = str(tmp_path / "deltas")
-    src = str(tmp_path / "src")
-    _write_source_files(spark, reads, src, 6)
-    versions = str(tmp_path / "v")
-    stream = streaming.read_log_stream(spark, src, 3)
-    streaming._run_to_end(stream, streaming.count_handler(versions, deltas), str(tmp_path / "ck"))
-    before = _rows(streaming.current_counts(spark, deltas))
-    compact(spark, deltas, lambda rows: rows.groupBy("label", "term").agg(F.sum("n").alias("n")))
-    assert _rows(streaming.current_counts(spark, deltas)) == before
