@@ -14,11 +14,17 @@ from doclabel.operators.counts import class_term_counts
 from doclabel.operators.documents import doc_terms
 from doclabel.operators.model import fit, load_model, score
 from doclabel.plans.common import Run, corpus, ingest_pair, pair, training_corpus
-from doclabel.sources.corpus import corpus_from_reads, test_documents, training_documents
+from doclabel.sources.corpus import (
+    VERSION_COLUMNS,
+    batch_versions,
+    corpus_from_reads,
+    test_documents,
+    training_documents,
+    visible_reads,
+)
 from doclabel.sources.corpus_table import write_table
 from doclabel.sources.export import legacy_layout_lines, write_counts_tsv, write_legacy_layout
 from doclabel.sources.tables import file_listing, wire_docs
-from doclabel.sources.version_log import append_batch, batch_versions, current_corpus
 
 
 def _partitions(spark: SparkSession) -> int:
@@ -71,24 +77,32 @@ def listing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.listing_differences(file_listing(spark, tables_dir), wire_docs(spark, tables_dir))
 
 
-def upsert_corpus_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the read log into a corpus table one ingestion day (UTC) at a time.
+def apply_reads(reads: DataFrame, folder: str) -> DataFrame:
+    """The corpus after ``reads`` are merged into the versions stored in ``folder``.
 
-    Each day's reads are one batch; the batches are applied in ingestion
-    order and the resulting corpus table is returned.  The day filter reaches
-    the Parquet scan, and since the log is roughly in ingestion order most row
-    groups of other days are skipped.
+    The versions are a Parquet table partitioned by ingestion day (UTC).  The newest
+    version of a path counts, so batches may come in any order, and applying one again
+    changes nothing.
     """
-    run = Run(spark, "upsert_corpus_versions", out_dir)
     day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / F.lit(DAY_MICROS)).cast("int"))
-    reads = wire_docs(spark, tables_dir).withColumn("_day", day)
-    days = [r["_day"] for r in reads.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        start = (day - date(1970, 1, 1)).days * DAY_MICROS
-        of_day = (F.col("ingested_at") >= F.timestamp_micros(F.lit(start))) & (
-            F.col("ingested_at") < F.timestamp_micros(F.lit(start + DAY_MICROS)))
-        append_batch(reads.where(of_day).drop("_day"), run.path("versions"), day.strftime("%Y%m%d"))
-    return write_table(current_corpus(spark, run.path("versions")), run.new_path("corpus"))
+    versions = visible_reads(reads).select(*VERSION_COLUMNS, day.alias("ingested_on"))
+    versions.write.mode("append").partitionBy("ingested_on").parquet(folder)
+    return corpus_from_reads(reads.sparkSession.read.schema(versions.schema).parquet(folder))
+
+
+def upsert_corpus_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           since: date | None = None) -> DataFrame:
+    """Merge the read log into the corpus table kept in ``out_dir`` and return the table.
+
+    ``since`` restricts the batch to reads ingested from that day (UTC) on; the filter
+    reaches the Parquet scan.
+    """
+    run = Run(spark, "upsert_corpus_versions", out_dir)
+    reads = wire_docs(spark, tables_dir)
+    if since is not None:
+        start = (since - date(1970, 1, 1)).days * DAY_MICROS
+        reads = reads.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(start)))
+    return write_table(apply_reads(reads, run.path("versions")), run.new_path("corpus"))
 
 
 def _signed_terms(docs: DataFrame, sign: int) -> DataFrame:

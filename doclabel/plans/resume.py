@@ -24,7 +24,6 @@ from doclabel.operators.model import fit, load_model, score
 from doclabel.plans.common import CORPUS_TABLE_SETTING, Run, class_corpus, pair
 from doclabel.sources.corpus import test_documents, training_documents
 from doclabel.sources.corpus_table import STAGE_PARTITIONS, read_corpus, write_corpus
-from doclabel.sources.version_log import append_once, complete_batches
 
 STAGES = ("corpus", "model", "doc_terms", "predictions", "metrics")
 
@@ -55,13 +54,15 @@ class StagedRun:
         self.reused: list[str] = []
         self.built: list[str] = []
 
-    def _marker(self, stage: str) -> str:
-        return f"{stage}_{self.fingerprint}"
+    def _markers(self, stage: str) -> str:
+        return f"{self.root}/_done/batch={stage}_{self.fingerprint}"
 
     def done_folder(self, stage: str) -> str | None:
         # Every attempt at a marker has a folder of its own; one left half written is ignored.
-        marker = complete_batches(self.spark, f"{self.root}/_done").get(self._marker(stage))
-        return None if marker is None else self.spark.read.parquet(marker).first()["folder"]
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._markers(stage)}-*/_SUCCESS")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(path)
+        return self.spark.read.parquet(found[0].getPath().getParent().toString()).first()["folder"] if found else None
 
     def stage(self, name: str, build: Callable[[str], None]) -> str:
         """The folder of stage ``name``, built by ``build(folder)`` unless already complete."""
@@ -72,7 +73,7 @@ class StagedRun:
         folder = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
         build(folder)
         marker = self.spark.createDataFrame([(name, folder, self.fingerprint)], "stage string, folder string, fp string")
-        append_once(marker.coalesce(1), f"{self.root}/_done", self._marker(name))
+        marker.coalesce(1).write.parquet(f"{self._markers(name)}-{uuid.uuid4().hex[:12]}")
         self.built.append(name)
         return folder
 

@@ -1,17 +1,13 @@
 """Structured Streaming over the read log: ingestion, counts, scoring and daily intake.
 
 Every stream reads the log with a file source, and its checkpoint records progress.
-Ingestion and late reads need no state: Spark appends them to a Parquet table, which an
-ordinary aggregation reduces to the newest version of each path.  The other streams
-handle each micro-batch in ``foreachBatch`` and write its results once under a key
-derived from the batch id (see :mod:`doclabel.sources.version_log`), so a batch
-replayed after a stop is skipped and nothing is applied twice.
+What arrives is appended to a Parquet table, and an ordinary aggregation takes the newest
+version of each path from it.  A batch repeated after a stop therefore changes nothing.
+Intake days are windows of Spark's streaming state, closed by its watermark.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +15,28 @@ from doclabel.functions.text import tokens
 from doclabel.operators.model import BinaryModel, fit, load_model, log_odds_expr, predicted_expr, score_parts
 from doclabel.operators.quality import DAY_MICROS
 from doclabel.plans.common import Run, pair, training_corpus
-from doclabel.sources.corpus import corpus_from_reads, newest_reads, visible_reads
-from doclabel.sources.corpus_table import write_table
-from doclabel.sources.version_log import (
+from doclabel.plans.resume import StagedRun, input_fingerprint
+from doclabel.sources.corpus import (
     VERSION_COLUMNS,
-    append_batch,
-    append_once,
     batch_versions,
-    is_applied,
-    logged_rows,
-    versions_of,
+    corpus_from_reads,
+    newest_reads,
+    visible_reads,
 )
+from doclabel.sources.corpus_table import write_table
 
 DAYS_OPEN = 4
+# How far reads may lag behind newer ones and still count in a day's emitted row.
+READ_DISORDER = "1 day"
+# Term counts of one version of a document; a document without terms has one null term.
+TERM_VECTORS = (
+    "doc_path string, label string, modified_at timestamp, ingested_at timestamp, read_id long, "
+    "terms array<struct<term string, n long>>"
+)
+SCORES = (
+    "doc_path string, label string, log_odds double, predicted string, "
+    "modified_at timestamp, ingested_at timestamp, read_id long"
+)
 
 
 def stream_source_path(path: str) -> str:
@@ -92,47 +97,35 @@ def stream_ingest_corpus(spark: SparkSession, tables_dir: str, out_dir: str | No
     return write_table(ingest_stream(stream, run.path("reads"), run.path("checkpoint")), run.new_path("corpus"))
 
 
-def _signed_counts(docs: DataFrame, sign: int) -> DataFrame:
-    return docs.select("label", F.explode(tokens("text")).alias("term"), F.lit(sign).cast("long").alias("n"))
-
-
-def count_handler(versions_root: str, deltas_root: str):
-    """foreachBatch handler keeping signed term-count deltas in step with the corpus."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        key = f"b{batch_id}"
-        if not is_applied(spark, deltas_root, key):
-            incoming = batch_versions(batch)
-            previous = versions_of(spark, versions_root, incoming.select("doc_path"))
-            v = F.struct("modified_at", "ingested_at", "read_id")
-            added_cols = ["label", F.coalesce("body", F.lit("")).alias("text")]
-            if previous is None:
-                removed = incoming.limit(0).select(*added_cols)
-                added = incoming.where(F.col("split") == "train").select(*added_cols)
-            else:
-                old = previous.select(
-                    "doc_path", v.alias("_old_v"), F.col("split").alias("_old_split"),
-                    F.col("label").alias("_old_label"), F.col("body").alias("_old_body"),
-                )
-                changed = incoming.join(old, "doc_path", "left").where(
-                    F.col("_old_v").isNull() | (v > F.col("_old_v")))
-                removed = changed.where(F.col("_old_v").isNotNull() & (F.col("_old_split") == "train")).select(
-                    F.col("_old_label").alias("label"), F.coalesce("_old_body", F.lit("")).alias("text"))
-                added = changed.where(F.col("split") == "train").select(*added_cols)
-            deltas = _signed_counts(removed, -1).unionByName(_signed_counts(added, 1))
-            append_once(deltas.groupBy("label", "term").agg(F.sum("n").alias("n")), deltas_root, key)
-        append_batch(batch, versions_root, key)
-
-    return handle
-
-
-def current_counts(spark: SparkSession, deltas_root: str) -> DataFrame:
-    """Sum of all count deltas; rows whose count reaches 0 disappear."""
-    deltas = logged_rows(spark, deltas_root)
-    if deltas is None:
-        return spark.createDataFrame([], "label string, term string, n bigint")
-    return deltas.groupBy("label", "term").agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0)
+def stream_batches(stream: DataFrame, compute, schema: str, folder: str, checkpoint: str) -> DataFrame:
+    """Append ``compute(batch)`` for the available micro-batches to ``folder``; returns the whole table.
+
+    A batch repeated after a stop is appended again, so readers take one row per key.
+    """
+    spark = stream.sparkSession
+    spark.createDataFrame([], schema).write.mode("append").parquet(folder)
+    _run_to_end(stream, lambda batch, _: compute(batch).write.mode("append").parquet(folder), checkpoint)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def term_vectors(batch: DataFrame) -> DataFrame:
+    """Term counts of the newest version of each training document in ``batch``."""
+    version = ["doc_path", "label", "modified_at", "ingested_at", "read_id"]
+    docs = batch_versions(batch.where(F.col("split") == "train"))
+    terms = docs.select(*version, F.explode_outer(tokens(F.coalesce("body", F.lit("")))).alias("term"))
+    counts = terms.groupBy(*version, "term").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy(*version).agg(F.collect_list(F.struct("term", "n")).alias("terms"))
+
+
+def count_stream(stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Training term counts per class after the available reads of ``stream``.
+
+    Documents are tokenized once, as they arrive.  Only the newest version of a path is
+    summed, so the counts of a replaced one drop out.
+    """
+    vectors = stream_batches(stream, term_vectors, TERM_VECTORS, folder, checkpoint)
+    terms = newest_reads(vectors, ["doc_path", "label", "terms"]).select("label", F.explode("terms").alias("t"))
+    return terms.where("t.term is not null").groupBy("label", "t.term").agg(F.sum("t.n").alias("n"))
 
 
 def stream_class_term_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -140,61 +133,37 @@ def stream_class_term_counts(spark: SparkSession, tables_dir: str, out_dir: str
     """Training term counts per class kept current while reads stream in."""
     run = Run(spark, "stream_class_term_counts", out_dir)
     stream = read_log_stream(spark, f"{tables_dir}/wire_docs.parquet", max_files_per_trigger)
-    _run_to_end(stream, count_handler(run.path("versions"), run.path("deltas")), run.path("checkpoint"))
-    return write_table(current_counts(spark, run.path("deltas")), run.new_path("class_terms"))
-
-
-def score_handler(model: BinaryModel, scores_root: str):
-    """foreachBatch handler scoring the pair's test documents as their reads arrive."""
-    labels = [model.positive, model.negative]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"b{batch_id}"
-        if is_applied(batch.sparkSession, scores_root, key):
-            return
-        versions = batch_versions(batch.where((F.col("split") == "test") & F.col("label").isin(*labels)))
-        docs = versions.select("doc_path", "label", F.coalesce("body", F.lit("")).alias("text"),
-                               "modified_at", "ingested_at", "read_id")
-        parts = score_parts(model, docs.select("doc_path", "label", "text"))
-        lo = log_odds_expr(model)
-        scored = parts.join(docs.select("doc_path", "modified_at", "ingested_at", "read_id"), "doc_path").select(
-            "doc_path", "label", lo.alias("log_odds"), predicted_expr(model, lo).alias("predicted"),
-            "modified_at", "ingested_at", "read_id",
-        )
-        append_once(scored, scores_root, key)
-
-    return handle
-
-
-def _model_of_run(spark: SparkSession, tables_dir: str, run: Run, positive: str, negative: str) -> BinaryModel:
-    """The model an earlier run in this folder finished for the pair, else a newly trained one."""
-    saved = logged_rows(spark, run.path("models"))
-    if saved is not None:
-        row = saved.where((F.col("positive") == positive) & (F.col("negative") == negative)).first()
-        if row is not None:
-            return load_model(spark, row["folder"])
-    folder = run.new_path("model")
-    model = fit(training_corpus(spark, tables_dir, [positive, negative]), positive, negative, folder)
-    done = spark.createDataFrame([(positive, negative, folder)], "positive string, negative string, folder string")
-    append_once(done.coalesce(1), run.path("models"), f"m{uuid.uuid4().hex}")
-    return model
+    counts = count_stream(stream, run.path("vectors"), run.path("checkpoint"))
+    return write_table(counts, run.new_path("class_terms"))
+
+
+def score_batch(model: BinaryModel, batch: DataFrame) -> DataFrame:
+    """Scores of the newest version of each of the pair's test documents in ``batch``."""
+    of_pair = (F.col("split") == "test") & F.col("label").isin(model.positive, model.negative)
+    versions = batch_versions(batch.where(of_pair))
+    parts = score_parts(model, versions.select("doc_path", "label", F.coalesce("body", F.lit("")).alias("text")))
+    lo = log_odds_expr(model)
+    return parts.join(versions.select("doc_path", "modified_at", "ingested_at", "read_id"), "doc_path").select(
+        "doc_path", "label", lo.alias("log_odds"), predicted_expr(model, lo).alias("predicted"),
+        "modified_at", "ingested_at", "read_id",
+    )
 
 
 def stream_score_documents(spark: SparkSession, tables_dir: str, positive: str | None = None,
                            negative: str | None = None, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score the pair's test documents as their reads stream in, newest version wins."""
+    """Score the pair's test documents as their reads stream in, newest version wins.
+
+    The model is trained once for each pair and output folder; a later run there uses it again.
+    """
     p, n = pair(spark, tables_dir, positive, negative)
     run = Run(spark, "stream_score_documents", out_dir)
-    model = _model_of_run(spark, tables_dir, run, p, n)
+    stages = StagedRun(spark, run.dir, input_fingerprint(spark, [], {"positive": p, "negative": n}))
+    model = load_model(spark, stages.stage("model", lambda f: fit(training_corpus(spark, tables_dir, [p, n]), p, n, f)))
     stream = read_log_stream(spark, f"{tables_dir}/wire_docs.parquet", max_files_per_trigger)
-    _run_to_end(stream, score_handler(model, run.path("scores")), run.path("checkpoint"))
-    logged = logged_rows(spark, run.path("scores"))
-    if logged is None:
-        return spark.createDataFrame([], "doc_path string, label string, log_odds double, predicted string")
-    newest = newest_reads(logged, ["doc_path", "label", "log_odds", "predicted", "modified_at", "ingested_at",
-                                   "read_id"])
-    return write_table(newest.select("doc_path", "label", "log_odds", "predicted"), run.new_path("predictions"))
+    scores = stream_batches(stream, lambda batch: score_batch(model, batch), SCORES, run.path("scores"), run.path("checkpoint"))
+    newest = newest_reads(scores, ["doc_path", "label", "log_odds", "predicted"])
+    return write_table(newest, run.new_path("predictions"))
 
 
 def utc_day(ts: str) -> F.Column:
@@ -212,85 +181,45 @@ def is_late() -> F.Column:
     return F.unix_micros("ingested_at") > day_close_micros(utc_day("modified_at"))
 
 
-def intake_handler(root: str):
-    """foreachBatch handler for the daily intake stream.
+def closed_days(reads: DataFrame) -> DataFrame:
+    """(day, label, n_reads, n_paths) of a stream of on-time ``reads``, each day once it has closed.
 
-    Each batch logs its on-time reads once; :func:`stream_late_reads` keeps the late ones.  Then the days whose window
-    the batch's newest ingestion time has closed get their rows, and so does any
-    day closed earlier that the batch still brings an on-time read for, as files
-    may come out of order.  A day's newest rows are the valid ones.
+    A day is the four-day window of arrival times that starts with it.  Spark keeps the open
+    windows in its streaming state and emits one when the watermark passes its end.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        key = f"b{batch_id}"
-        rows = batch.select("read_id", "doc_path", "label", "modified_at", "ingested_at").withColumn(
-            "day", utc_day("modified_at"))
-        on_time = rows.where(~is_late()).dropDuplicates(["read_id"])
-        days = [r["day"] for r in on_time.select("day").distinct().collect()]
-        if days:
-            append_once(on_time, f"{root}/on_time", key, partition_by="day")
-        seen = rows.agg(F.unix_micros(F.max("ingested_at")).alias("seen"))
-        append_once(seen.withColumn("batch_no", F.lit(batch_id).cast("long")), f"{root}/progress", key)
-        if not is_applied(spark, f"{root}/daily", key):
-            emit_closed_days(spark, root, key, batch_id, days)
-
-    return handle
-
-
-def _day_rows(reads: DataFrame) -> DataFrame:
-    per_read = reads.dropDuplicates(["read_id"])
-    return per_read.groupBy("day", "label").agg(
-        F.count(F.lit(1)).alias("n_reads"), F.count_distinct("doc_path").alias("n_paths")
+    day = F.unix_date(utc_day("modified_at")).cast("long") * F.lit(DAY_MICROS)
+    # A read that arrives just as its day closes is on time; windows leave out their end.
+    arrived = F.timestamp_micros(F.greatest(F.unix_micros("ingested_at") - 1, day))
+    days = (
+        reads.withColumn("arrived", arrived)
+        .withWatermark("arrived", READ_DISORDER)
+        .dropDuplicates(["read_id", "arrived"])
+        .select("label", "doc_path", day.alias("day"), F.window("arrived", f"{DAYS_OPEN} days", "1 day").alias("open"))
+        .where(F.unix_micros("open.start") == F.col("day"))
     )
-
-
-def emit_closed_days(spark: SparkSession, root: str, key: str, batch_id: int, touched: list) -> None:
-    """Append rows of the days that batch ``batch_id`` closed, and of closed days among ``touched``.
-
-    The day is the partition of the on-time log, so only these days are read.
-    """
-    progress = logged_rows(spark, f"{root}/progress")
-    earlier = F.col("batch_no") < batch_id
-    seen = progress.where(F.col("batch_no") <= batch_id).agg(
-        F.max("seen").alias("now"), F.max(F.when(earlier, F.col("seen"))).alias("before")).first()
-    on_time = logged_rows(spark, f"{root}/on_time")
-    if seen["now"] is None or on_time is None:
-        return
-    close = day_close_micros(F.col("day"))
-    newly = close >= F.lit(seen["before"] or -(1 << 62))
-    wanted = (close < F.lit(seen["now"])) & ((newly | F.col("day").isin(*touched)) if touched else newly)
-    on_time = on_time.withColumn("day", F.col("day").cast("date"))
-    append_once(_day_rows(on_time.where(wanted)).withColumn("batch_no", F.lit(batch_id).cast("long")), f"{root}/daily", key)
-
-
-def daily_intake(spark: SparkSession, root: str) -> DataFrame:
-    """The newest rows of every closed day, and the counts so far of the days still open."""
-    on_time = logged_rows(spark, f"{root}/on_time")
-    if on_time is None:
-        return spark.createDataFrame([], "day date, label string, n_reads bigint, n_paths bigint")
-    on_time = on_time.withColumn("day", F.col("day").cast("date"))
-    emitted = logged_rows(spark, f"{root}/daily")
-    if emitted is None:
-        rows = _day_rows(on_time)
-    else:
-        newest = emitted.groupBy("day").agg(F.max("batch_no").alias("batch_no"))
-        still_open = on_time.join(newest.select("day"), "day", "left_anti")
-        rows = emitted.join(newest, ["day", "batch_no"]).drop("batch_no").unionByName(_day_rows(still_open))
-    return rows.select("day", "label", F.col("n_reads").cast("long"), F.col("n_paths").cast("long"))
+    paths = days.groupBy("open", "label", "doc_path").agg(F.count(F.lit(1)).alias("n"))
+    rows = paths.groupBy("open", "label").agg(F.sum("n").alias("n_reads"), F.count(F.lit(1)).alias("n_paths"))
+    return rows.select(utc_day("open.start").alias("day"), "label", "n_reads", "n_paths")
 
 
 def stream_daily_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Reads per modification day and class; each day closes four UTC midnights after it starts.
 
-    Days still open when the available input ends are counted too, but not kept:
-    a later run in the same folder counts them again.
+    On-time reads are appended to ``on_time``, and the row of each day to ``closed_days``
+    once it has closed.  The result counts all on-time reads, so it also holds the days
+    still open when the available input ends, and reads that came far out of order.
     """
     run = Run(spark, "stream_daily_intake", out_dir)
     stream = read_log_stream(spark, f"{tables_dir}/wire_docs.parquet", max_files_per_trigger)
-    _run_to_end(stream, intake_handler(run.path("intake")), run.path("checkpoint"))
-    return daily_intake(spark, run.path("intake"))
+    on_time = stream.where(~is_late()).select("read_id", "doc_path", "label", "modified_at", "ingested_at")
+    reads = append_stream(on_time, run.path("on_time"), run.path("checkpoint"))
+    arriving = spark.readStream.schema(reads.schema).parquet(run.path("on_time"))
+    append_stream(closed_days(arriving), run.path("closed_days"), run.path("days_checkpoint"))
+    once = reads.dropDuplicates(["read_id"]).withColumn("day", utc_day("modified_at"))
+    return once.groupBy("day", "label").agg(
+        F.count(F.lit(1)).alias("n_reads"), F.count_distinct("doc_path").alias("n_paths")
+    )
 
 
 def stream_late_reads(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -1,4 +1,4 @@
-"""Version-log upserts, stream restarts, resumable stages and incremental counts."""
+"""Upserts, stream restarts, resumable stages and incremental counts."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from doclabel.operators.counts import class_term_counts
 from doclabel.plans import corpus_jobs, maintenance_jobs, pair_jobs, resume
 from doclabel.sources.corpus import corpus_from_reads, training_documents
 from doclabel.sources.tables import wire_docs
-from doclabel.sources.version_log import append_batch, current_corpus
 from doclabel.streaming import jobs as streaming
 from tests.oracle import assert_same_rows
 
@@ -34,10 +33,10 @@ def test_upsert_any_order_and_reruns(spark, odd_dir, tmp_path):
     batches = _day_batches(reads, 5)
     root = str(tmp_path / "log")
     for i in reversed(range(len(batches))):
-        append_batch(batches[i], root, f"k{i}")
-    assert append_batch(batches[0], root, "k0") is False
-    expected = corpus_from_reads(reads)
-    assert _rows(current_corpus(spark, root)) == _rows(expected)
+        maintenance_jobs.apply_reads(batches[i], root)
+    expected = _rows(corpus_from_reads(reads))
+    assert _rows(maintenance_jobs.apply_reads(batches[0], root)) == expected
+    assert _rows(maintenance_jobs.apply_reads(batches[-1], root)) == expected
 
 
 def test_upsert_job_equals_corpus(spark, odd_dir):
@@ -92,11 +91,16 @@ def test_stream_counts_follow_replaced_versions(spark, odd_dir, tmp_path):
     reads = wire_docs(spark, odd_dir)
     src = str(tmp_path / "src")
     _write_source_files(spark, reads, src, 6)
-    versions, deltas = str(tmp_path / "v"), str(tmp_path / "d")
-    stream = streaming.read_log_stream(spark, src, 2)
-    streaming._run_to_end(stream, streaming.count_handler(versions, deltas), str(tmp_path / "ck"))
-    expected = class_term_counts(training_documents(corpus_from_reads(reads)))
-    assert _rows(streaming.current_counts(spark, deltas)) == _rows(expected)
+    vectors, checkpoint = str(tmp_path / "vectors"), str(tmp_path / "ck")
+    counts = streaming.count_stream(streaming.read_log_stream(spark, src, 2), vectors, checkpoint)
+    expected = _rows(class_term_counts(training_documents(corpus_from_reads(reads))))
+    assert _rows(counts) == expected
+    # A stream that stopped before it noted its last batch as done repeats that batch.
+    last = max(int(name) for name in os.listdir(f"{checkpoint}/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    counts = streaming.count_stream(streaming.read_log_stream(spark, src, 2), vectors, checkpoint)
+    assert _rows(counts) == expected
 
 
 def test_stream_scores_equal_batch_scores(spark, sf_small):
@@ -140,25 +144,18 @@ def test_resume_rebuilds_partial_and_stale_stages(spark, sf_tiny, tmp_path, monk
 
 def test_daily_intake_emits_each_day_once_after_it_closes(spark, odd_dir, tmp_path):
     from doclabel.operators.quality import DAY_MICROS
-
-    reads = wire_docs(spark, odd_dir)
-    src = str(tmp_path / "src")
-    _write_source_files(spark, reads, src, 8)
-    root = str(tmp_path / "intake")
-    stream = streaming.read_log_stream(spark, src, 1)
-    streaming._run_to_end(stream, streaming.intake_handler(root), str(tmp_path / "ck"))
-    emitted = streaming.logged_rows(spark, f"{root}/daily")
-    per_batch = emitted.withColumn("batch", F.input_file_name()).select("day", "label").collect()
-    assert len(per_batch) == len(set(per_batch))
-    # Every day emitted during the stream had closed by the latest ingestion time seen then.
-    seen = spark.read.parquet(f"{root}/progress").agg(F.max("seen")).first()[0]
-    closes = [((r.day.toordinal() - 719163) + 4) * DAY_MICROS for r in emitted.select("day").distinct().collect()]
-    assert all(c < seen for c in closes)
-    final = streaming.daily_intake(spark, root)
-    from tests.oracle import duck_rows
     from doclabel.plans.reference_sql import STREAM_DAILY_INTAKE_SQL
+    from tests.oracle import duck_rows
 
+    reads = wire_docs(spark, odd_dir)
+    _write_source_files(spark, reads, str(tmp_path / "wire_docs.parquet"), 8)
+    out = str(tmp_path / "run")
+    final = streaming.stream_daily_intake(spark, str(tmp_path), out_dir=out, max_files_per_trigger=1)
     assert_same_rows(final, duck_rows(odd_dir, STREAM_DAILY_INTAKE_SQL))
+    # Exactly the days that had closed a day before the newest read are emitted, each once and complete.
+    newest = spark.read.parquet(f"{out}/on_time").agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    closed = [r for r in _rows(final) if (r[0].toordinal() - 719163 + 5) * DAY_MICROS <= newest - 1]
+    assert _rows(spark.read.parquet(f"{out}/closed_days")) == closed != []
 
 
 def test_saved_model_scores_new_documents_like_the_model_in_memory(spark, sf_small, tmp_path):
