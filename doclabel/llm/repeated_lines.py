@@ -8,7 +8,8 @@ fingerprint, so equal runs have equal fingerprints.  Neighbouring runs mostly sh
 theirs; together they form a zone, the unit of comparison.  A zone that occurred
 before is deleted as a whole.  Zones that agree in their fingerprint only, which is
 where a repeated passage begins or ends, are compared run by run, and only at the
-first place of each zone.  Whole copies of an earlier document are found by the
+first place of each zone.  What a document repeats of itself is found where its text is
+read, so only the first place of anything in a document is shuffled.  Whole copies of an earlier document are found by the
 text's hash and need no fingerprints.
 """
 
@@ -63,46 +64,85 @@ class Passages:
         return value[least[edge]], run[edge], run[last] + RUN_WORDS
 
 
+def _own_repeats(text: np.ndarray, key: np.ndarray, start: np.ndarray, end: np.ndarray):
+    """(whether each place is the first of its ``key`` in its text, (text, start, end) of the words that the others cover).
+
+    Places are counted over all texts.  The first run of RUN_WORDS words stays.
+    """
+    order = np.lexsort((start, key, text))
+    again = np.zeros(len(order), dtype=bool)
+    again[1:] = (np.diff(text[order]) == 0) & (key[order][1:] == key[order][:-1])
+    origin = start[order][np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))]
+    later = order[again]
+    first = np.ones(len(order), dtype=bool)
+    first[later] = False
+    text, start, end = text[later], np.maximum(start[later], origin[again] + RUN_WORDS), end[later]
+    order = np.lexsort((start, text))
+    text, start, reach = text[order], start[order], np.maximum.accumulate(end[order])
+    opens = np.ones(len(order), dtype=bool)
+    opens[1:] = (np.diff(text) != 0) | (start[1:] > reach[:-1])
+    closes = np.append(opens[1:], True)[: len(opens)]
+    return first, (text[opens], start[opens], reach[closes])
+
+
+def _lists(counts: list[np.ndarray], columns: list[tuple]) -> list[pa.ListArray]:
+    """One list column for each of ``columns``, which are given block by block; ``counts`` are the lists' sizes."""
+    offsets = pa.array(np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int32))
+    values = [np.concatenate(c) for c in zip(*columns)]
+    values = [v.view(np.int64) if v.dtype == np.uint64 else v.astype(np.int32) for v in values]
+    return [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in values]
+
+
 def _zones(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Number of words and zones of each document; places are counted in words."""
-    n_words, sizes, columns = [], [], []
+    """Number of words, distinct zones and own repeats of each document; places are counted in words."""
+    n_words, sizes, columns, own_sizes, own = [], [], [], [], []
     for block in W.scan(batch["text"].to_pylist(), lower=False):
         passages = Passages(block)
         prints, start, end = passages.zones()
-        text = block.text[start]
+        text, zones = block.text[start], passages.hashes(start, end)
+        first, (again, again_start, again_end) = _own_repeats(text, zones, start, end)
         n_words.append(np.diff(block.offsets))
+        own_sizes.append(np.bincount(again, minlength=block.n_texts))
+        own.append((again_start - block.offsets[again], again_end - block.offsets[again]))
+        text = text[first]
         sizes.append(np.bincount(text, minlength=block.n_texts))
-        begin = block.offsets[text]
-        columns.append((prints, passages.hashes(start, end), start - begin, end - begin))
-    prints, zones, start, end = (np.concatenate(c) for c in zip(*columns))
-    values = [prints.view(np.int64), zones.view(np.int64), start.astype(np.int32), end.astype(np.int32)]
-    offsets = pa.array(np.concatenate(([0], np.cumsum(np.concatenate(sizes)))).astype(np.int32))
+        columns.append((prints[first], zones[first], start[first] - block.offsets[text], end[first] - block.offsets[text]))
     return pa.RecordBatch.from_arrays(
         [
             batch["doc_id"],
             batch["version"],
             pa.array(np.concatenate(n_words).astype(np.int64)),
-            *(pa.ListArray.from_arrays(offsets, pa.array(v)) for v in values),
+            *_lists(sizes, columns),
+            *_lists(own_sizes, own),
         ],
-        names=["doc_id", "version", "n_words", "print", "zone", "from", "to"],
+        names=["doc_id", "version", "n_words", "print", "zone", "from", "to", "own_from", "own_to"],
     )
 
 
 def _runs(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Hash and place of every run of RUN_WORDS words in the listed zones."""
+    """Hash and first place of every run of RUN_WORDS words in the listed zones; own repeats have no hash."""
     listed, found = batch["zones"].to_pylist(), []
     for block in W.scan(batch["text"].to_pylist(), lower=False):
         passages = Passages(block)
-        for k in range(block.n_texts):
-            row, begin = block.first + k, block.offsets[k]
-            start = np.concatenate([np.arange(z["from"], z["to"] - RUN_WORDS + 1) for z in listed[row]])
-            run = passages.hashes(start + begin, start + begin + RUN_WORDS)
-            found.append((np.full(len(start), row), start.astype(np.int32), run.view(np.int64)))
-    row, start, run = (np.concatenate(c) for c in zip(*found))
+        starts = [
+            block.offsets[k] + np.arange(z["from"], z["to"] - RUN_WORDS + 1)
+            for k in range(block.n_texts)
+            for z in listed[block.first + k]
+        ]
+        start = np.concatenate(starts)
+        text, end = block.text[start], start + RUN_WORDS
+        run = passages.hashes(start, end)
+        first, own = _own_repeats(text, run, start, end)
+        for (text, start, end), run, known in (
+            ((text[first], start[first], end[first]), run[first], True),
+            (own, np.zeros(len(own[0]), np.uint64), False),
+        ):
+            begin = block.offsets[text]
+            found.append((block.first + text, start - begin, end - begin, run, np.full(len(text), not known)))
+    row, start, end, run, own = (np.concatenate(c) for c in zip(*found))
     ids = batch.select(["doc_id", "version"]).take(pa.array(row))
-    return pa.RecordBatch.from_arrays(
-        [*ids.columns, pa.array(start), pa.array(run)], names=["doc_id", "version", "from", "run"]
-    )
+    places = [pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(run.view(np.int64), mask=own)]
+    return pa.RecordBatch.from_arrays([*ids.columns, *places], names=["doc_id", "version", "from", "to", "run"])
 
 
 def _delete(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -164,7 +204,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         map_batches(
             texts,
             _zones,
-            "doc_id long, version long, n_words long, print array<long>, zone array<long>, from array<int>, to array<int>",
+            "doc_id long, version long, n_words long, print array<long>, zone array<long>, from array<int>, to array<int>, "
+            "own_from array<int>, own_to array<int>",
         )
         .where(F.col("n_words") >= RUN_WORDS)
         .withColumn("key", F.xxhash64("doc_id", "version")),
@@ -182,6 +223,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     copies = staged(copies, "copies")
     zones = without(zones, "key", copies.select(F.col("key").alias("copy_key")))
 
+    own = zones.select("doc_id", "version", F.explode(F.arrays_zip("own_from", "own_to")).alias("o"))
+    own = own.select("doc_id", "version", F.col("o.own_from").alias("from"), F.col("o.own_to").alias("to"))
+
     repeated = zones.select(F.explode("print").alias("print")).groupBy("print").agg(F.count("*").alias("n"))
     repeated = staged(repeated.where("n > 1").select("print"), "repeated-fingerprints")
     zones = zones.select("doc_id", "version", F.explode(F.arrays_zip("print", "zone", "from", "to")).alias("z"))
@@ -200,13 +244,15 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     runs = map_batches(
         possible_matches(texts, "doc_id", edges, "doc_id").join(edges, ["doc_id", "version"]),
         _runs,
-        "doc_id long, version long, from int, run long",
+        "doc_id long, version long, from int, to int, run long",
     )
     runs = staged(runs, "edge-runs")
+    own = own.unionByName(runs.where("run is null").drop("run"))
+    runs = runs.where("run is not null")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     first = staged(first, "first-runs")
-    runs = possible_matches(runs, "run", first, "run").withColumn("to", F.col("from") + RUN_WORDS)
-    found = whole.unionByName(_later(runs, first, ["run"])).unionByName(copies.drop("key"))
+    runs = possible_matches(runs, "run", first, "run")
+    found = whole.unionByName(_later(runs, first, ["run"])).unionByName(copies.drop("key")).unionByName(own)
     return staged(found.groupBy("doc_id", "version").agg(F.collect_set(F.struct("from", "to")).alias("runs")), "runs")
 
 
