@@ -26,10 +26,8 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="doclabel-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="doclabel-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
