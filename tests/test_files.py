@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from doclabel.sources.files import read_corpus_tree, read_model_tree, read_vector_tree
+from doclabel.sources.files import read_corpus_tree, read_document_folder, read_model_tree, read_vector_tree
 from doclabel.sources.stored import stored_counts, stored_mass, stored_vectors
 
 
@@ -66,3 +66,18 @@ def test_legacy_layout_round_trip(spark, sf_small, tmp_path):
     assert mass == stats
     table = spark.read.parquet(f"{tree}/lines")
     assert table.where("file_path like 'output/test/%'").count() > 0
+
+
+def test_document_folder_leaves_the_file_names_to_the_tasks(spark, tmp_path):
+    root = str(tmp_path / "folder")
+    for i in range(300):
+        _write(root, f"input/{'train' if i % 3 else 'test'}/L{i % 2}/document-{i:03}.txt", b"coal\n" * (i % 5))
+    _write(root, "input/unsorted/L0/x.txt", b"coal")
+    docs = read_document_folder(spark, root)
+    got = {r.doc_path: r.text for r in docs.collect()}
+    assert got == {
+        f"input/{'train' if i % 3 else 'test'}/L{i % 2}/document-{i:03}.txt": "coal\n" * (i % 5) for i in range(300)
+    }
+    # Neither the plan nor a file index of the driver holds the names of the files.
+    assert "document-" not in docs._jdf.queryExecution().toString()
+    assert len(docs.inputFiles()) == 0
