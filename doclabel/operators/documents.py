@@ -14,6 +14,19 @@ from pyspark.sql import functions as F
 from doclabel.functions.text import line_count, lines, split_pieces, strip_terminator, token_count, tokens
 
 
+# Bytes of text whose terms one task counts: it holds a row for each term of each document.
+COUNTED_AT_ONCE = 16 << 20
+
+
+def counting_tasks(docs: DataFrame, text: str = "text") -> int:
+    """How many tasks should count the terms of ``docs``, so that the memory of each stays the same as they grow.
+
+    This reads the lengths of the texts, so ``docs`` should be a table.
+    """
+    size = docs.agg(F.sum(F.octet_length(text)).alias("bytes")).first()["bytes"] or 0
+    return max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // COUNTED_AT_ONCE))
+
+
 def document_tokens(docs: DataFrame, keep: list[str]) -> DataFrame:
     """One row per token occurrence: columns ``keep`` plus ``term``.
 
@@ -24,8 +37,8 @@ def document_tokens(docs: DataFrame, keep: list[str]) -> DataFrame:
     return docs.select(*keep, F.explode(split_pieces("text")).alias("term")).where(F.col("term") != "")
 
 
-def by_document(docs: DataFrame) -> DataFrame:
-    """``docs`` hash-partitioned by ``doc_path``.
+def by_document(docs: DataFrame, tasks: int | None = None) -> DataFrame:
+    """``docs`` hash-partitioned by ``doc_path``, over ``tasks`` tasks if given (see :func:`counting_tasks`).
 
     Moving each document's text once is cheaper than moving its term vector,
     whose rows repeat the path for every distinct term; afterwards term
@@ -33,14 +46,14 @@ def by_document(docs: DataFrame) -> DataFrame:
     the input is already partitioned by path (the output of choosing
     versions), Spark drops this step.
     """
-    return docs.repartition("doc_path")
+    return docs.repartition(tasks, "doc_path") if tasks else docs.repartition("doc_path")
 
 
-def doc_terms(docs: DataFrame, keep: tuple[str, ...] = ("doc_path", "label")) -> DataFrame:
+def doc_terms(docs: DataFrame, keep: tuple[str, ...] = ("doc_path", "label"), tasks: int | None = None) -> DataFrame:
     """Term vectors: one row per (document, term) with ``tf`` occurrences."""
     keep = list(keep)
     if "doc_path" in keep:
-        docs = by_document(docs)
+        docs = by_document(docs, tasks)
     return (
         document_tokens(docs, keep)
         .groupBy(*keep, "term")

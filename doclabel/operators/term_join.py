@@ -14,7 +14,7 @@ is frequent in the scored documents but rare in training.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest model, in rows, that is shipped whole to every executor; a session
@@ -59,25 +59,24 @@ def join_terms(
     if model_rows <= broadcast_max_terms and table_bytes(model_terms) <= max_bytes:
         return doc_terms.join(F.broadcast(model_terms), "term", how)
 
-    threshold = max(1, -(-int(total_freq) // HOT_TERMS_MAX))
-    hot_terms = model_terms.where(F.col(freq_col) >= threshold).select(
-        "term", F.lit(True).alias("_hot")
-    )
-    salted_docs = (
-        doc_terms.join(F.broadcast(hot_terms), "term", "left")
-        .withColumn(
-            "_salt",
-            F.when(
-                F.col("_hot"), F.pmod(F.xxhash64("doc_path"), F.lit(HOT_TERM_SALTS))
-            ).otherwise(F.lit(0).cast("long")),
-        )
-        .drop("_hot")
-    )
+    return join_salted(salted(doc_terms, model_terms, freq_col, total_freq), model_terms, freq_col, total_freq, how)
+
+
+def _is_hot(freq_col: str, total_freq: int) -> Column:
+    return F.col(freq_col) >= max(1, -(-int(total_freq) // HOT_TERMS_MAX))
+
+
+def salted(doc_terms: DataFrame, model_terms: DataFrame, freq_col: str, total_freq: int) -> DataFrame:
+    """``doc_terms`` with ``_salt``, which spreads the rows of frequent terms over several tasks."""
+    hot_terms = model_terms.where(_is_hot(freq_col, total_freq)).select("term", F.lit(True).alias("_hot"))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("doc_path"), F.lit(HOT_TERM_SALTS))).otherwise(F.lit(0).cast("long"))
+    return doc_terms.join(F.broadcast(hot_terms), "term", "left").withColumn("_salt", salt).drop("_hot")
+
+
+def join_salted(salted_docs: DataFrame, model_terms: DataFrame, freq_col: str, total_freq: int,
+                how: str = "left") -> DataFrame:
+    """Join rows of :func:`salted` to ``model_terms`` on ``term``, copying the model rows of frequent terms."""
     salts = F.sequence(F.lit(0).cast("long"), F.lit(HOT_TERM_SALTS - 1).cast("long"))
-    salted_model = model_terms.withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col(freq_col) >= threshold, salts).otherwise(F.array(F.lit(0).cast("long")))
-        ),
-    )
+    copies = F.when(_is_hot(freq_col, total_freq), salts).otherwise(F.array(F.lit(0).cast("long")))
+    salted_model = model_terms.withColumn("_salt", F.explode(copies))
     return salted_docs.join(salted_model, ["term", "_salt"], how).drop("_salt")

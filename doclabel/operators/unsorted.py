@@ -3,7 +3,8 @@
 Expectation maximisation: every unsorted document counts in each class with its
 probability there, and the probabilities come from those counts.  Each round
 writes the added counts and the new probabilities, so a lost executor repeats at most one
-round; only one number per class reaches the Spark driver.
+round.  There can be many rounds, so their joins shuffle and broadcast nothing: only one
+number per class reaches the Spark driver.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doclabel.functions.text import token_count
-from doclabel.operators.documents import doc_terms
+from doclabel.operators.documents import counting_tasks, doc_terms
 from doclabel.operators.model import EmptyClassError
 from doclabel.operators.multiclass import fit_classes
-from doclabel.operators.term_join import join_terms
+from doclabel.operators.term_join import join_salted, salted
 from doclabel.sources.corpus_table import write_table
 
 # Probabilities that change by less than this are final.
@@ -25,18 +26,18 @@ SETTLED = 1e-6
 LEAST_COUNT = 0.5
 
 
-def _probabilities(docs: DataFrame, vectors: DataFrame, counts: DataFrame, n_terms: int, n_occurrences: int,
+def _probabilities(docs: DataFrame, vectors: DataFrame, counts: DataFrame, n_occurrences: int,
                    log_docs: list[float], log_mass: list[float]) -> DataFrame:
     """``docs`` (doc_path, n_tokens, p) with new ``p``, and the largest ``change`` of a document's probabilities."""
     k = range(len(log_docs))
     weights = counts.select("term", "total", F.transform("n", F.log1p).alias("w"))
-    joined = join_terms(vectors, weights, n_terms, "total", n_occurrences)
+    joined = join_salted(vectors, weights.hint("merge"), "total", n_occurrences)
     sums = joined.groupBy("doc_path").agg(*[F.sum(F.col("tf") * F.col("w")[i]).alias(f"sum{i}") for i in k])
     scores = [
         F.lit(log_docs[i]) + F.coalesce(F.col(f"sum{i}"), F.lit(0.0)) - F.col("n_tokens") * F.lit(log_mass[i]) for i in k
     ]
     return (
-        docs.join(sums, "doc_path", "left")
+        docs.join(sums.hint("merge"), "doc_path", "left")
         .select("doc_path", "n_tokens", F.col("p").alias("old"), F.array(*scores).alias("scores"))
         .withColumn("best", F.array_max("scores"))
         .withColumn("odds", F.expr("transform(scores, s -> exp(s - best))"))
@@ -55,19 +56,21 @@ def train_with_unsorted(train: DataFrame, unsorted: DataFrame, path: str) -> Dat
     spark = train.sparkSession
     table = fit_classes(train, f"{path}/labelled")
     k = range(len(table.labels))
-    vectors = write_table(doc_terms(unsorted, ("doc_path",)), f"{path}/vectors")
+    vectors = write_table(doc_terms(unsorted, ("doc_path",), counting_tasks(unsorted)), f"{path}/vectors")
     nothing = F.array(*[F.lit(0.0) for _ in k])
     labelled = table.weights.select("term", F.expr("transform(_w, w -> round(expm1(w)))").alias("labelled"))
     terms = write_table(
-        vectors.groupBy("term").agg(F.sum("tf").alias("total")).join(labelled, "term", "left"), f"{path}/terms"
+        vectors.groupBy("term").agg(F.sum("tf").alias("total")).join(labelled.hint("merge"), "term", "left"), f"{path}/terms"
     )
     found = terms.agg(
-        F.count(F.lit(1)).alias("terms"), F.count_if(F.col("labelled").isNull()).alias("new"), F.sum("total").alias("total")
+        F.count_if(F.col("labelled").isNull()).alias("new"), F.sum("total").alias("total")
     ).first()
     vocab_size = table.vocab_size + found["new"]
     if not table.labels or not vocab_size:
         raise EmptyClassError("no class has training documents, or no document has a token")
 
+    n_occurrences = found["total"] or 0
+    vectors = write_table(salted(vectors, terms.select("term", "total"), "total", n_occurrences), f"{path}/salted_vectors")
     base = F.coalesce("labelled", nothing)
     counts = terms.select("term", "total", base.alias("n"))
     docs = unsorted.select("doc_path", token_count("text").alias("n_tokens"), nothing.alias("p"))
@@ -76,12 +79,12 @@ def train_with_unsorted(train: DataFrame, unsorted: DataFrame, path: str) -> Dat
     while change > SETTLED:
         if step:
             added = write_table(
-                vectors.join(docs.select("doc_path", "p"), "doc_path").groupBy("term").agg(
+                vectors.join(docs.select("doc_path", "p").hint("merge"), "doc_path").groupBy("term").agg(
                     F.array(*[F.sum(F.col("tf") * F.col("p")[i]) for i in k]).alias("added")
                 ),
                 f"{path}/added-{step}",
             )
-            counts = terms.join(added, "term").select(
+            counts = terms.join(added.hint("merge"), "term").select(
                 "term", "total", F.zip_with(base, "added", lambda a, b: a + b).alias("n")
             )
             sums = docs.agg(
@@ -91,7 +94,7 @@ def train_with_unsorted(train: DataFrame, unsorted: DataFrame, path: str) -> Dat
             n_docs = [table.n_docs[i] + sums[f"docs{i}"] for i in k]
             n_tokens = [table.n_tokens[i] + sums[f"tokens{i}"] for i in k]
         new = _probabilities(
-            docs.select("doc_path", "n_tokens", "p"), vectors, counts, found["terms"], found["total"] or 0,
+            docs.select("doc_path", "n_tokens", "p"), vectors, counts, n_occurrences,
             [math.log(n) for n in n_docs], [math.log(n + vocab_size) for n in n_tokens],
         )
         docs = write_table(new, f"{path}/probabilities-{step}")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from doclabel.operators import unsorted as unsorted_module
 from doclabel.operators.leave_one_out import suspect_labels
 from doclabel.operators.model import EmptyClassError
 from doclabel.operators.multiclass import fit_classes
@@ -180,3 +181,17 @@ def test_new_split_has_no_leakage_and_is_stable(spark, odd_dir, tmp_path):
         assert pair_jobs.train_and_evaluate(spark, odd_dir).first().accuracy is not None
     finally:
         spark.conf.unset(CORPUS_TABLE_SETTING)
+
+
+def test_rounds_with_unsorted_documents_broadcast_nothing(spark, tmp_path, monkeypatch):
+    plans, write = {}, unsorted_module.write_table
+
+    def planned(df, path, *args, **kwargs):
+        plans[path.rpartition("/")[2]] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(unsorted_module, "write_table", planned)
+    others = spark.createDataFrame([("u1", "wool tea"), ("u2", "milk")], "doc_path string, text string")
+    train_with_unsorted(spark.createDataFrame(SMALL, DOCS), others, str(tmp_path / "m"))
+    rounds = {name: plan for name, plan in plans.items() if name.startswith(("added-", "probabilities-"))}
+    assert len(rounds) >= 3 and not any("Broadcast" in plan for plan in rounds.values())
