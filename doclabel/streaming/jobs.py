@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclabel.functions.text import tokens
+from doclabel.operators.documents import by_document, counting_tasks
 from doclabel.operators.model import BinaryModel, fit, load_model, log_odds_expr, predicted_expr, score_parts
 from doclabel.operators.quality import DAY_MICROS
 from doclabel.plans.common import Run, pair, training_corpus
@@ -111,7 +112,8 @@ def stream_batches(stream: DataFrame, compute, schema: str, folder: str, checkpo
 def term_vectors(batch: DataFrame) -> DataFrame:
     """Term counts of the newest version of each training document in ``batch``."""
     version = ["doc_path", "label", "modified_at", "ingested_at", "read_id"]
-    docs = batch_versions(batch.where(F.col("split") == "train"))
+    train = batch.where(F.col("split") == "train")
+    docs = by_document(batch_versions(train), counting_tasks(train, "body"))
     terms = docs.select(*version, F.explode_outer(tokens(F.coalesce("body", F.lit("")))).alias("term"))
     counts = terms.groupBy(*version, "term").agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy(*version).agg(F.collect_list(F.struct("term", "n")).alias("terms"))

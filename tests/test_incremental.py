@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from doclabel.operators import documents
 from doclabel.operators.counts import class_term_counts
 from doclabel.plans import corpus_jobs, maintenance_jobs, pair_jobs, resume
 from doclabel.sources.corpus import corpus_from_reads, training_documents
@@ -168,3 +170,12 @@ def test_saved_model_scores_new_documents_like_the_model_in_memory(spark, sf_sma
     unsorted = corpus_from_reads(wire_docs(spark, sf_small), ~F.col("split").isin("train", "test"))
     assert got.count() == unsorted.count() > 0
     assert_same_rows(got, score(model, unsorted).toPandas())
+
+
+def test_larger_batches_of_a_stream_are_counted_by_more_tasks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(documents, "COUNTED_AT_ONCE", 10)
+    batch = wire_docs(spark, odd_dir).limit(20).select(
+        "read_id", "doc_path", F.lit("train").alias("split"), "label", F.lit("wool tea " * 5).alias("body"), "modified_at", "ingested_at"
+    )
+    plan = streaming.term_vectors(batch)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(doc_path#\d+, 90\)", plan)
