@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from doclabel.operators import documents
 from doclabel.operators import unsorted as unsorted_module
 from doclabel.operators.leave_one_out import suspect_labels
 from doclabel.operators.model import EmptyClassError
@@ -195,3 +196,10 @@ def test_rounds_with_unsorted_documents_broadcast_nothing(spark, tmp_path, monke
     train_with_unsorted(spark.createDataFrame(SMALL, DOCS), others, str(tmp_path / "m"))
     rounds = {name: plan for name, plan in plans.items() if name.startswith(("added-", "probabilities-"))}
     assert len(rounds) >= 3 and not any("Broadcast" in plan for plan in rounds.values())
+
+
+def test_longer_training_texts_are_counted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "COUNTED_AT_ONCE", 10)
+    train = spark.createDataFrame([(f"d{i}", "AB"[i % 2], "wool tea " * 5) for i in range(10)], DOCS)
+    plan = suspect_labels(fit_classes(train, str(tmp_path / "m")), train)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(doc_path#\d+, 45\)", plan)
