@@ -9,12 +9,20 @@ No single task ever holds a whole class.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doclabel.functions.count_lines import count_line
 from doclabel.operators.ranking import positions
+from doclabel.sources.files import file_system
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -103,26 +111,36 @@ def legacy_layout_lines(pair_terms: DataFrame, positive: str, negative: str, lin
 def write_named_files(lines: DataFrame, root: str, staging: str) -> None:
     """Write each ``file_path`` of (file_path, line_no, line) as the text file of exactly that name under ``root``.
 
-    Spark chooses its own file names, so it writes every file into a folder of its
-    own under ``staging`` first; renaming them then commits the tree.  A file is
-    sorted and written by one task, which may spill.
+    Spark chooses its own file names, so the tasks write the files themselves: first under
+    ``staging``, then moved to their place, so that no file is ever seen half written.  A
+    file is sorted and written by one task, which may spill.
     """
-    spark = lines.sparkSession
-    rows = lines.withColumn("file_no", F.xxhash64("file_path"))
-    (
-        rows.repartition("file_no").sortWithinPartitions("file_no", "line_no")
-        .select("file_no", F.col("line").alias("value"))
-        .write.mode("errorifexists").partitionBy("file_no").text(staging)
-    )
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path
-    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for row in rows.select("file_no", "file_path").distinct().toLocalIterator():
-        written = [f.getPath() for f in fs.listStatus(path(f"{staging}/file_no={row['file_no']}"))]
-        target = path(path(root), row["file_path"])
-        fs.mkdirs(target.getParent())
-        if len(written) != 1 or not fs.rename(written[0], target):
-            raise OSError(f"could not put {row['file_path']} in its place under {root}")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = file_system(root)
+        written = f"{file_system(staging)[1]}/{uuid.uuid4().hex}"
+        system.create_dir(written)
+        runs = (run for batch in batches for run in _file_runs(batch))
+        for n, (path, parts) in enumerate(groupby(runs, itemgetter(0))):
+            with system.open_output_stream(f"{written}/{n}", compression=None) as file:
+                for _, part in parts:
+                    file.write(part)
+            target = f"{base}/{path}"
+            system.create_dir(target.rpartition("/")[0])
+            system.move(f"{written}/{n}", target)
+        yield pa.RecordBatch.from_pydict({"done": [True]})
+
+    rows = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    rows.select("file_path", F.col("line").cast("binary")).mapInArrow(write, "done boolean").count()
+
+
+def _file_runs(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """(file_path, text) of each run of lines of one file in ``batch``."""
+    runs = pc.run_end_encode(batch["file_path"])
+    lines, first = batch["line"].to_pylist(), 0
+    for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+        yield path, b"\n".join(lines[first:end]) + b"\n"
+        first = end
 
 
 def write_legacy_layout(lines: DataFrame, root: str, rank_path: str, partitions: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from doclabel.sources.export import write_named_files
 from doclabel.sources.files import read_corpus_tree, read_document_folder, read_model_tree, read_vector_tree
 from doclabel.sources.stored import stored_counts, stored_mass, stored_vectors
 
@@ -81,3 +82,16 @@ def test_document_folder_leaves_the_file_names_to_the_tasks(spark, tmp_path):
     # Neither the plan nor a file index of the driver holds the names of the files.
     assert "document-" not in docs._jdf.queryExecution().toString()
     assert len(docs.inputFiles()) == 0
+
+
+def test_files_of_exact_names_are_written_by_the_tasks(spark, tmp_path, monkeypatch):
+    rows = [(f"output/{'é 1+%20' if i % 2 else 'B'}/part-r-{i % 7:05}", i, f"t{i}\t{i}") for i in range(500)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+
+    def one_by_one(*_):
+        raise AssertionError("the files pass through the driver one by one")
+
+    monkeypatch.setattr(type(lines), "toLocalIterator", one_by_one)
+    write_named_files(lines, f"file://{tmp_path}/tree", f"file://{tmp_path}/staging")
+    found = {str(f.relative_to(tmp_path / "tree")): f.read_text() for f in (tmp_path / "tree").rglob("*") if f.is_file()}
+    assert found == {path: "".join(f"{line}\n" for p, _, line in rows if p == path) for path, _, _ in rows}
