@@ -12,6 +12,8 @@ from doclabel.workspace import new_run_dir
 
 # Bits of a key filter; its table has a row for each 64 bits, so its size never grows.
 FILTER_BITS = 1 << 23
+# Bytes of rows that a function on batches gets at a time; Spark's own batches may hold a whole partition.
+PART_BYTES = 4 << 20
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -29,15 +31,28 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in order, in parts of at most PART_BYTES; a longer row is a part of its own."""
+    if batch.num_rows > 1 and batch.nbytes > PART_BYTES:
+        half = batch.num_rows // 2
+        yield from _parts(batch.slice(0, half))
+        yield from _parts(batch.slice(half))
+    elif batch.num_rows:
+        yield batch
+
+
 def map_batches(
     df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to each Arrow batch of ``df``; None stands for no rows."""
+    """Apply ``function`` to the rows of ``df`` in Arrow batches of bounded size; None stands for no rows.
+
+    What ``function`` copies and returns is thus small, however much text a partition holds.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                out = function(batch)
+            for part in _parts(batch):
+                out = function(part)
                 if out is not None:
                     yield out
 
