@@ -97,7 +97,8 @@ def _sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, bounds = W.shingle_sets(block)
         sizes.append(np.diff(bounds))
         for out, values in ((high, W.mix(hashes)), (low, W.mix(hashes + np.uint64(1)))):
-            total = np.concatenate(([0], np.cumsum(values, dtype=np.uint64))).astype(np.uint64)
+            total = np.zeros(len(values) + 1, dtype=np.uint64)
+            np.cumsum(values, out=total[1:])
             out.append((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64))
         sketches.append(registers(hashes, bounds))
     sketch = np.concatenate(sketches)

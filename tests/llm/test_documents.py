@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from doclabel.llm import (
@@ -97,6 +98,13 @@ def test_registers_agree_as_often_as_sets_overlap():
         assert abs(np.mean(agree) - 0.6) < 0.04
 
 
+def test_equal_texts_have_equal_sketches_wherever_they_stand():
+    texts = [_prose(k, 90).encode() for k in range(20)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array(texts + texts[::-1])], names=["doc_id", "text"])
+    sketches = [{k: v for k, v in row.items() if k != "doc_id"} for row in near_duplicates._sketch(batch).to_pylist()]
+    assert sketches[:20] == sketches[:19:-1]
+
+
 def test_token_counts_equal_the_library(docs, rows, none):
     from tokenizers import Tokenizer
 
